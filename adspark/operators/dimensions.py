@@ -141,3 +141,17 @@ def campaign_interest_bridge(rows: DataFrame, interests: DataFrame) -> DataFrame
     """Distinct (campaign_id, interest_id) for the interests named in each campaign's targeting."""
     named = rows.select("campaign_id", F.explode("targeting_interests").alias("interest_name"))
     return lookup_join(named, interests, "interest_name", "inner").select("campaign_id", "interest_id").distinct()
+
+
+# The same tables stated in DuckDB SQL, as bodies over the model in relational_model.sql.
+PARSE_CAMPAIGN_TARGETING_SQL = "SELECT campaign_name, targeting_criteria, age_min, age_max, country, interests FROM cat"
+ADVERTISER_DIMENSION_SQL = "SELECT advertiser_id, advertiser_name FROM advertisers"
+LOCATION_DIMENSION_SQL = "SELECT location_id, location_name FROM locations"
+INTEREST_DIMENSION_SQL = "SELECT interest_id, interest_name FROM interests"
+USER_DIMENSION_SQL = "SELECT user_id, age, gender, location_id, signup_date FROM users"
+USER_INTEREST_BRIDGE_SQL = "SELECT user_id, interest_id FROM user_interests"
+CAMPAIGN_DIMENSION_SQL = """
+SELECT campaign_id, advertiser_id, campaign_name, start_date, end_date, budget, remaining_budget,
+       targeting_age_min, targeting_age_max, targeting_location_id, ad_slot_size
+FROM campaigns"""
+CAMPAIGN_INTEREST_BRIDGE_SQL = "SELECT campaign_id, interest_id FROM campaign_interests"

@@ -96,6 +96,8 @@ def rejected_ad_events(events: DataFrame, campaigns: DataFrame, users: DataFrame
 def duplicate_event_report(events: DataFrame) -> DataFrame:
     """Event ids delivered two or more times: copies (rows) and versions (distinct rows).
 
+    `events` holds the delivered values as they are (see read_ad_event_log_text),
+    so versions compare all twenty columns exactly, null equal to null.
     versions = 1 means every copy is an exact re-send.  Rows are clustered on
     event_id once; both aggregation levels reuse that partitioning.
     """
@@ -104,3 +106,12 @@ def duplicate_event_report(events: DataFrame) -> DataFrame:
     return (per_version.groupBy("event_id")
             .agg(F.sum("_n").cast("long").alias("copies"), F.count(F.lit(1)).cast("long").alias("versions"))
             .where(F.col("copies") >= 2))
+
+
+# The same results stated in DuckDB SQL, as bodies over the model in relational_model.sql.
+AD_EVENT_FACT_SQL = "SELECT * FROM ad_events"
+REJECTED_AD_EVENTS_SQL = "SELECT event_id, campaign_name, user_id, reason FROM rejected"
+DUPLICATE_EVENT_REPORT_SQL = """
+SELECT event_id, CAST(sum(n) AS BIGINT) AS copies, CAST(count(*) AS BIGINT) AS versions
+FROM (SELECT *, count(*) AS n FROM ad_event_log GROUP BY ALL) AS v
+GROUP BY event_id HAVING sum(n) >= 2"""

@@ -260,3 +260,132 @@ def click_latency_profile(fact: DataFrame) -> DataFrame:
         F.max("latency").cast("long").alias("max_latency"),
         F.sum(F.when(F.col("latency") < 0, F.col("_n")).otherwise(F.lit(0))).cast("long").alias("early_clicks"),
     )
+
+
+# The same reports stated in DuckDB SQL, as bodies over the model in relational_model.sql.
+# Half-up rounding is written in integer arithmetic: round(n / d, 2) = (2n + d) // 2d hundredths.
+_WINDOW_SQL = "event_time BETWEEN TIMESTAMP '2025-03-01 00:00:00' AND TIMESTAMP '2025-03-31 00:00:00'"
+_CTR_PERCENT_SQL = "CAST((20000 * clicks + impressions) // (2 * impressions) AS DOUBLE) / 100"
+
+TOP_CAMPAIGNS_BY_CTR_SQL = f"""
+SELECT t.campaign_id, c.campaign_name, a.advertiser_name, t.impressions, t.clicks, t.total_spend,
+       {_CTR_PERCENT_SQL} AS ctr_percent
+FROM (SELECT campaign_id, count(*) AS impressions, count(*) FILTER (WHERE was_clicked) AS clicks,
+             CAST(sum(ad_cost) AS DECIMAL(20,2)) AS total_spend
+      FROM ad_events WHERE {_WINDOW_SQL} GROUP BY campaign_id) t
+JOIN campaigns c ON c.campaign_id = t.campaign_id
+JOIN advertisers a ON a.advertiser_id = c.advertiser_id
+ORDER BY ctr_percent DESC, t.campaign_id LIMIT 5"""
+
+TOP_ADVERTISERS_BY_SPEND_SQL = f"""
+SELECT a.advertiser_name, count(*) AS impressions, count(*) FILTER (WHERE e.was_clicked) AS clicks,
+       CAST(sum(e.ad_cost) AS DECIMAL(20,2)) AS total_spend, CAST(sum(e.ad_cost) AS DECIMAL(20,2)) AS total_spent
+FROM ad_events e JOIN campaigns c ON c.campaign_id = e.campaign_id
+JOIN advertisers a ON a.advertiser_id = c.advertiser_id
+WHERE {_WINDOW_SQL}
+GROUP BY a.advertiser_name ORDER BY total_spend DESC NULLS LAST, a.advertiser_name LIMIT 10"""
+
+CAMPAIGN_COST_EFFICIENCY_SQL = f"""
+SELECT t.campaign_id, c.campaign_name,
+       CASE WHEN clicks > 0 THEN CAST((2 * cents + clicks) // (2 * clicks) AS DOUBLE) / 100 END AS cpc,
+       CAST((2000 * cents + impressions) // (2 * impressions) AS DOUBLE) / 100 AS cpm
+FROM (SELECT campaign_id, count(*) AS impressions, count(*) FILTER (WHERE was_clicked) AS clicks,
+             CAST(sum(ad_cost) * 100 AS BIGINT) AS cents
+      FROM ad_events WHERE {_WINDOW_SQL} GROUP BY campaign_id) t
+LEFT JOIN campaigns c ON c.campaign_id = t.campaign_id
+ORDER BY cpm, t.campaign_id"""
+
+TOP_REGIONS_BY_REVENUE_SQL = f"""
+SELECT location, CAST(sum(ad_revenue) AS DECIMAL(20,2)) AS total_revenue
+FROM ad_events WHERE {_WINDOW_SQL} AND was_clicked
+GROUP BY location ORDER BY total_revenue DESC NULLS LAST, location NULLS LAST LIMIT 10"""
+
+TOP_USERS_BY_CLICKS_SQL = """
+SELECT user_id, count(*) AS clicks FROM ad_events WHERE was_clicked
+GROUP BY user_id ORDER BY clicks DESC, user_id LIMIT 10"""
+
+BUDGET_CONSUMPTION_SQL = """
+SELECT campaign_id, campaign_name, budget, spent,
+       sign(spent_c) * sign(budget_c) * ((20000 * abs(spent_c) + abs(budget_c)) // (2 * abs(budget_c))) / 100.0
+         AS percent_spent
+FROM (SELECT campaign_id, campaign_name, budget, CAST(budget - remaining_budget AS DECIMAL(16,2)) AS spent,
+             CAST((budget - remaining_budget) * 100 AS BIGINT) AS spent_c, CAST(budget * 100 AS BIGINT) AS budget_c
+      FROM campaigns)
+WHERE budget_c <> 0 AND spent_c * 10 * sign(budget_c) > 8 * budget_c * sign(budget_c)
+ORDER BY percent_spent DESC, campaign_id"""
+
+DEVICE_CTR_SQL = f"""
+SELECT device, impressions, clicks, {_CTR_PERCENT_SQL} AS ctr_percent
+FROM (SELECT device, count(*) AS impressions, count(*) FILTER (WHERE was_clicked) AS clicks
+      FROM ad_events GROUP BY device)
+ORDER BY ctr_percent DESC, device"""
+
+BUDGET_PACING_SQL = """
+SELECT c.campaign_id, c.campaign_name, c.budget, CAST(c.budget - c.remaining_budget AS DECIMAL(16,2)) AS reported_spent,
+       CAST(coalesce(o.spend, 0) AS DECIMAL(20,2)) AS observed_spend,
+       CAST(c.budget - c.remaining_budget - coalesce(o.spend, 0) AS DECIMAL(21,2)) AS gap
+FROM campaigns c
+LEFT JOIN (SELECT campaign_id, sum(ad_cost) AS spend FROM ad_events GROUP BY campaign_id) o
+  ON o.campaign_id = c.campaign_id"""
+
+CAMPAIGN_RETURN_ON_SPEND_SQL = """
+SELECT campaign_id, CAST(sum(ad_revenue) AS DECIMAL(20,2)) AS total_revenue,
+       CAST(sum(ad_cost) AS DECIMAL(20,2)) AS total_spend,
+       CASE WHEN sum(ad_cost) <> 0 THEN CAST(sum(ad_revenue) AS DOUBLE) / CAST(sum(ad_cost) AS DOUBLE) END AS roas
+FROM ad_events GROUP BY campaign_id"""
+
+CAMPAIGN_FLIGHT_VIOLATIONS_SQL = """
+SELECT e.campaign_id, count(*) AS impressions_outside, CAST(sum(e.ad_cost) AS DECIMAL(20,2)) AS spend_outside,
+       min(e.event_time) AS first_outside, max(e.event_time) AS last_outside
+FROM ad_events e JOIN campaigns c ON c.campaign_id = e.campaign_id
+WHERE coalesce(CAST(e.event_time AS DATE) < c.start_date, false)
+   OR coalesce(CAST(e.event_time AS DATE) > c.end_date, false)
+GROUP BY e.campaign_id"""
+
+INTEREST_CTR_SQL = f"""
+SELECT interest_id, interest_name, impressions, clicks, {_CTR_PERCENT_SQL} AS ctr_percent
+FROM (SELECT i.interest_id, i.interest_name, count(*) AS impressions, count(*) FILTER (WHERE e.was_clicked) AS clicks
+      FROM ad_events e JOIN user_interests ui ON ui.user_id = e.user_id
+      JOIN interests i ON i.interest_id = ui.interest_id
+      GROUP BY i.interest_id, i.interest_name)"""
+
+AUDIENCE_DEMOGRAPHICS_CTR_SQL = f"""
+SELECT age_band, gender, impressions, clicks, {_CTR_PERCENT_SQL} AS ctr_percent
+FROM (SELECT CAST(floor(u.age / 10) * 10 AS INTEGER) AS age_band, u.gender, count(*) AS impressions,
+             count(*) FILTER (WHERE e.was_clicked) AS clicks
+      FROM ad_events e JOIN users u ON u.user_id = e.user_id GROUP BY ALL)"""
+
+TARGETING_MATCH_RATE_SQL = """
+SELECT campaign_id, count(*) AS impressions, count(*) FILTER (WHERE ok) AS matched,
+       CAST(count(*) FILTER (WHERE ok) AS DOUBLE) / count(*) AS match_rate
+FROM (SELECT e.campaign_id,
+             coalesce((c.targeting_age_min IS NULL OR u.age >= c.targeting_age_min)
+                  AND (c.targeting_age_max IS NULL OR u.age <= c.targeting_age_max)
+                  AND (c.targeting_location_id IS NULL OR u.location_id = c.targeting_location_id)
+                  AND (NOT EXISTS (SELECT 1 FROM campaign_interests ci WHERE ci.campaign_id = e.campaign_id)
+                       OR EXISTS (SELECT 1 FROM campaign_interests ci JOIN user_interests ui
+                                  ON ui.interest_id = ci.interest_id
+                                  WHERE ci.campaign_id = e.campaign_id AND ui.user_id = e.user_id)), false) AS ok
+      FROM ad_events e JOIN campaigns c ON c.campaign_id = e.campaign_id
+      LEFT JOIN users u ON u.user_id = e.user_id)
+GROUP BY campaign_id"""
+
+DAILY_KPIS_SQL = """
+SELECT CAST(event_time AS DATE) AS event_date, count(*) AS impressions, count(*) FILTER (WHERE was_clicked) AS clicks,
+       CAST(sum(ad_cost) AS DECIMAL(20,2)) AS spend, CAST(sum(ad_revenue) AS DECIMAL(20,2)) AS revenue,
+       count(DISTINCT user_id) AS active_users, count(DISTINCT campaign_id) AS active_campaigns
+FROM ad_events GROUP BY ALL"""
+
+USER_ACTIVITY_SUMMARY_SQL = """
+SELECT user_id, count(*) AS impressions, count(*) FILTER (WHERE was_clicked) AS clicks,
+       count(DISTINCT CASE WHEN device IS NOT NULL THEN device || '|' || CAST(CAST(event_time AS DATE) AS VARCHAR) END)
+         AS sessions,
+       min(event_time) AS first_seen, max(event_time) AS last_seen
+FROM ad_events GROUP BY user_id"""
+
+CLICK_LATENCY_PROFILE_SQL = """
+SELECT campaign_id, count(*) AS timed_clicks, CAST(median(latency) AS DOUBLE) AS median_latency,
+       max(latency) AS max_latency, count(*) FILTER (WHERE latency < 0) AS early_clicks
+FROM (SELECT campaign_id, date_diff('second', event_time, click_time) AS latency
+      FROM ad_events WHERE was_clicked AND click_time IS NOT NULL)
+GROUP BY campaign_id"""

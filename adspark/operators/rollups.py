@@ -123,3 +123,62 @@ def top_advertisers_in_region(region_spend: DataFrame, since=None, region: str |
         F.sum("total_spend").cast("decimal(30,2)").alias("total_spend"))
     return top_k_per_group(totals, ["region_name"],
                            [F.col("total_spend").desc_nulls_last(), F.col("advertiser_id").asc()], k)
+
+
+# The same rollups and queries stated in DuckDB SQL, as bodies over the model in relational_model.sql.
+CAMPAIGN_DAILY_PERFORMANCE_SQL = """
+SELECT campaign_id, CAST(event_time AS DATE) AS event_date, count(*) AS impressions,
+       count(*) FILTER (WHERE was_clicked) AS clicks,
+       CAST(count(*) FILTER (WHERE was_clicked) AS DOUBLE) / CAST(count(*) AS DOUBLE) * 100 AS ctr
+FROM ad_events GROUP BY ALL"""
+
+DAILY_CAMPAIGN_CTR_SQL = """
+SELECT campaign_id, CAST(event_time AS DATE) AS event_date,
+       CAST(count(*) FILTER (WHERE was_clicked) AS DOUBLE) / CAST(count(*) AS DOUBLE) * 100 AS ctr
+FROM ad_events GROUP BY ALL"""
+
+_ADVERTISER_DAILY_SQL = """(
+SELECT c.advertiser_id, CAST(e.event_time AS DATE) AS spend_date, CAST(sum(e.ad_cost) AS DECIMAL(20,2)) AS total_spend
+FROM ad_events e JOIN campaigns c ON c.campaign_id = e.campaign_id
+WHERE c.advertiser_id IS NOT NULL GROUP BY ALL)"""
+
+ADVERTISER_DAILY_SPEND_SQL = f"SELECT * FROM {_ADVERTISER_DAILY_SQL}"
+
+USER_ENGAGEMENT_HISTORY_SQL = """
+SELECT user_id, event_time, arg_max(campaign_id, event_id) AS campaign_id, arg_max(was_clicked, event_id) AS ad_clicked
+FROM ad_events GROUP BY user_id, event_time"""
+
+_USER_CLICKS_SQL = """(
+SELECT CAST(event_time AS DATE) AS click_date, user_id, count(*) FILTER (WHERE was_clicked) AS clicks
+FROM ad_events GROUP BY ALL)"""
+
+USER_CLICKS_DAILY_SQL = f"SELECT * FROM {_USER_CLICKS_SQL}"
+
+_REGION_SPEND_SQL = """(
+SELECT l.location_name AS region_name, CAST(e.event_time AS DATE) AS spend_date, c.advertiser_id,
+       CAST(sum(e.ad_cost) AS DECIMAL(20,2)) AS total_spend
+FROM ad_events e JOIN campaigns c ON c.campaign_id = e.campaign_id
+JOIN locations l ON l.location_id = c.targeting_location_id
+WHERE c.advertiser_id IS NOT NULL GROUP BY ALL)"""
+
+ADVERTISER_REGION_SPEND_SQL = f"SELECT * FROM {_REGION_SPEND_SQL}"
+
+TOP_ADVERTISERS_SINCE_SQL = f"""
+SELECT advertiser_id, CAST(sum(total_spend) AS DECIMAL(30,2)) AS total_spend
+FROM {_ADVERTISER_DAILY_SQL} WHERE spend_date >= DATE '2025-04-01'
+GROUP BY advertiser_id ORDER BY total_spend DESC NULLS LAST, advertiser_id LIMIT 5"""
+
+RECENT_USER_IMPRESSIONS_SQL = f"""
+SELECT user_id, event_time, campaign_id, ad_clicked FROM ({USER_ENGAGEMENT_HISTORY_SQL}) h
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY event_time DESC) <= 10"""
+
+TOP_USERS_SINCE_SQL = f"""
+SELECT user_id, CAST(sum(clicks) AS BIGINT) AS clicks FROM {_USER_CLICKS_SQL}
+WHERE click_date >= DATE '2025-04-01' GROUP BY user_id ORDER BY clicks DESC, user_id LIMIT 10"""
+
+TOP_ADVERTISERS_IN_REGION_SQL = f"""
+SELECT region_name, advertiser_id, total_spend FROM (
+  SELECT region_name, advertiser_id, CAST(sum(total_spend) AS DECIMAL(30,2)) AS total_spend
+  FROM {_REGION_SPEND_SQL} WHERE spend_date >= DATE '2025-04-01' AND region_name = 'USA'
+  GROUP BY region_name, advertiser_id) t
+QUALIFY row_number() OVER (PARTITION BY region_name ORDER BY total_spend DESC NULLS LAST, advertiser_id) <= 5"""

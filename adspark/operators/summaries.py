@@ -62,3 +62,26 @@ def user_recent_clicks(fact: DataFrame, user_id=None, n: int = 10) -> DataFrame:
     return grouped.select("user_id", F.transform("_items", lambda x: F.struct(
         x["campaign_id"].alias("campaign_id"), x["was_clicked"].alias("was_clicked"),
         x["event_time"].alias("event_time"))).alias("engagements"))
+
+
+# The same summaries stated in DuckDB SQL, as bodies over the model in relational_model.sql.
+# Half-even rounding of clicks / impressions at 4 places, in integer arithmetic.
+CAMPAIGN_SUMMARY_SQL = """
+SELECT c.campaign_id, coalesce(t.clicks, 0) AS clicks, coalesce(t.impressions, 0) AS impressions,
+       CASE WHEN coalesce(t.impressions, 0) = 0 THEN 0.0
+            ELSE CAST((10000 * t.clicks) // t.impressions
+                      + CASE WHEN 2 * ((10000 * t.clicks) % t.impressions) > t.impressions THEN 1
+                             WHEN 2 * ((10000 * t.clicks) % t.impressions) = t.impressions
+                               THEN ((10000 * t.clicks) // t.impressions) % 2
+                             ELSE 0 END AS DOUBLE) / 10000 END AS ctr,
+       CAST(coalesce(t.spend, 0) AS DECIMAL(20,2)) AS spend
+FROM campaigns c
+LEFT JOIN (SELECT campaign_id, count(*) FILTER (WHERE was_clicked) AS clicks, count(*) AS impressions,
+                  sum(ad_cost) AS spend FROM ad_events GROUP BY campaign_id) t ON t.campaign_id = c.campaign_id"""
+
+ADVERTISER_SUMMARY_SQL = """
+SELECT a.advertiser_id, CAST(coalesce(s.spend, 0) AS DECIMAL(20,2)) AS total_spend
+FROM advertisers a
+LEFT JOIN (SELECT c.advertiser_id, sum(e.ad_cost) AS spend FROM ad_events e
+           JOIN campaigns c ON c.campaign_id = e.campaign_id GROUP BY c.advertiser_id) s
+  ON s.advertiser_id = a.advertiser_id"""

@@ -86,7 +86,8 @@ def rejected_ad_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_event_report(spark: SparkSession, folder: str) -> DataFrame:
-    return events.duplicate_event_report(read_ad_event_log(spark, folder))
+    d = Deliveries.in_folder(folder)
+    return events.duplicate_event_report(readers.read_ad_event_log_text(spark, d.events))
 
 
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:

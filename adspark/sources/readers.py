@@ -65,6 +65,22 @@ def read_ad_event_log(spark: SparkSession, path: str, fmt: str = "parquet") -> D
     return df.select(*cols)
 
 
+def read_ad_event_log_text(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The impression delivery bound by position with its delivered values untouched.
+
+    Same twenty columns as `read_ad_event_log`, but click_timestamp stays text
+    and the targeting fragments keep their white space, for checks that
+    compare rows exactly as delivered.
+    """
+    raw_fields = schemas.AD_EVENT_LOG_RAW.fields
+    if fmt == "csv":
+        df = _load(spark, path, fmt, T.StructType([T.StructField(f.name, T.StringType()) for f in raw_fields]))
+    else:
+        df = _load(spark, path, fmt, None)
+    return df.select(*[_typed(F.col(f"`{df.columns[i]}`"), f.dataType).alias(f.name)
+                       for i, f in enumerate(raw_fields)])
+
+
 def _read_by_name(spark: SparkSession, path: str, fmt: str, schema: T.StructType) -> DataFrame:
     if fmt == "csv":
         # Every column is read as text so that a bad value is nulled by try_cast.
