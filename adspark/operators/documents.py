@@ -142,4 +142,40 @@ def top_clicked_campaigns_per_user(impressions: DataFrame, user_id=None, k: int
     if user_id is not None:
         rows = rows.where(F.col("user_id") == F.lit(user_id))
     per_campaign = rows.groupBy("user_id", "campaign_name").agg(F.count(F.lit(1)).alias("clicks"))
-    return top_k_per_group(per_campaign, ["user_id"], [F.col("clicks").desc(), F.col("campaign_name").asc()], k)
+    return top_k_per_group(per_campaign, ["user_id"], [F.col("clicks").desc(), F.col("campaign_name").asc_nulls_last()], k)
+
+
+# The same queries stated in DuckDB SQL, as bodies over the model in relational_model.sql
+# (its typed impression rows `ev`).
+_IMPRESSIONS_SQL = """(
+SELECT user_id, device || '_' || strftime(CAST(event_timestamp AS DATE), '%Y-%m-%d') AS session_id, event_id,
+       event_timestamp AS timestamp, campaign_name, device, location, advertiser_name,
+       coalesce(lower(was_clicked) = 'true', false) AS was_clicked, click_timestamp, ad_cost, ad_revenue
+FROM ev
+WHERE user_id IS NOT NULL AND device IS NOT NULL AND event_timestamp IS NOT NULL
+  AND user_id IN (SELECT user_id FROM user_profiles WHERE user_id IS NOT NULL))"""
+
+USER_INTERACTIONS_SQL = f"SELECT * FROM {_IMPRESSIONS_SQL} AS i"
+
+LAST_USER_SESSIONS_SQL = f"""
+SELECT user_id, session_id, start_time, clicks FROM (
+  SELECT user_id, session_id, min(timestamp) AS start_time, count(*) FILTER (WHERE was_clicked) AS clicks
+  FROM {_IMPRESSIONS_SQL} AS i GROUP BY user_id, session_id) s
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY start_time DESC, session_id) <= 5"""
+
+HOURLY_CAMPAIGN_CLICKS_SQL = f"""
+SELECT advertiser_name, campaign_name, CAST(hour(timestamp) AS INTEGER) AS hour, count(*) AS clicks
+FROM {_IMPRESSIONS_SQL} AS i
+WHERE was_clicked AND timestamp >= TIMESTAMP '2025-04-30 00:00:00' - INTERVAL 24 HOUR
+GROUP BY ALL"""
+
+AD_FATIGUE_PAIRS_SQL = f"""
+SELECT user_id, campaign_name, count(*) AS total_impressions, count(*) FILTER (WHERE was_clicked) AS total_clicks
+FROM {_IMPRESSIONS_SQL} AS i GROUP BY user_id, campaign_name
+HAVING count(*) >= 5 AND count(*) FILTER (WHERE was_clicked) = 0"""
+
+TOP_CLICKED_CAMPAIGNS_PER_USER_SQL = f"""
+SELECT user_id, campaign_name, clicks FROM (
+  SELECT user_id, campaign_name, count(*) AS clicks FROM {_IMPRESSIONS_SQL} AS i
+  WHERE was_clicked GROUP BY user_id, campaign_name) c
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY clicks DESC, campaign_name) <= 3"""

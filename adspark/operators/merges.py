@@ -37,20 +37,21 @@ def incoming_users(updates: DataFrame, locations: DataFrame) -> DataFrame:
     return lookup_join(rows, locations, "location_name", "left").select(*USER_COLUMNS, "received_at")
 
 
-_TIE_ORDER = [F.col(c).asc_nulls_first() for c in ("age", "gender", "location_id", "signup_date")]
+def _tie_order() -> list:
+    return [F.col(c).asc_nulls_first() for c in ("age", "gender", "location_id", "signup_date")]
 
 
 def upsert_user_profiles(users: DataFrame, updates: DataFrame, locations: DataFrame) -> DataFrame:
     """Users table after a later delivery: per user the latest received valid row replaces the old one."""
     incoming = incoming_users(updates, locations)
-    order = [F.col("received_at").desc()] + _TIE_ORDER
+    order = [F.col("received_at").desc()] + _tie_order()
     return upsert_by_key(users.select(*USER_COLUMNS), incoming, ["user_id"], order).select(*USER_COLUMNS)
 
 
 def insert_new_user_profiles(users: DataFrame, updates: DataFrame, locations: DataFrame) -> DataFrame:
     """Users table plus users first seen in a later delivery (their earliest received valid row)."""
     incoming = incoming_users(updates, locations)
-    order = [F.col("received_at").asc()] + _TIE_ORDER
+    order = [F.col("received_at").asc()] + _tie_order()
     return insert_missing(users.select(*USER_COLUMNS), incoming.select(*USER_COLUMNS, "received_at"),
                           ["user_id"], order).select(*USER_COLUMNS)
 
@@ -64,3 +65,27 @@ def merge_event_backfill(existing_fact: DataFrame, incoming_fact: DataFrame) ->
 def new_backfill_events(existing_fact: DataFrame, incoming_fact: DataFrame) -> DataFrame:
     """Incoming fact rows that the merge adds."""
     return incoming_fact.join(existing_fact.select("event_id"), "event_id", "left_anti")
+
+
+# The same merges stated in DuckDB SQL, as bodies over the model in relational_model.sql.
+_INCOMING_USERS_SQL = """(
+SELECT u.user_id, u.age, CASE WHEN u.gender IN ('Male', 'Female', 'Non-Binary') THEN u.gender END AS gender,
+       l.location_id, u.signup_date, u.received_at
+FROM user_profile_updates u LEFT JOIN locations l ON l.location_name = u.location
+WHERE u.age IS NULL OR u.age BETWEEN 1 AND 119)"""
+
+UPSERT_USER_PROFILES_SQL = f"""
+SELECT user_id, age, gender, location_id, signup_date FROM users
+WHERE user_id NOT IN (SELECT user_id FROM {_INCOMING_USERS_SQL} AS i)
+UNION ALL
+SELECT user_id, age, gender, location_id, signup_date FROM {_INCOMING_USERS_SQL} AS i
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY received_at DESC, age NULLS FIRST, gender NULLS FIRST,
+                           location_id NULLS FIRST, signup_date NULLS FIRST) = 1"""
+
+INSERT_NEW_USER_PROFILES_SQL = f"""
+SELECT user_id, age, gender, location_id, signup_date FROM users
+UNION ALL
+SELECT user_id, age, gender, location_id, signup_date FROM {_INCOMING_USERS_SQL} AS i
+WHERE user_id NOT IN (SELECT user_id FROM users)
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY received_at, age NULLS FIRST, gender NULLS FIRST,
+                           location_id NULLS FIRST, signup_date NULLS FIRST) = 1"""

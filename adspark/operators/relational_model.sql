@@ -25,7 +25,7 @@ cat AS (
            list_transform(string_split(coalesce(targeting_criteria, ''), ','),
                           lambda x: regexp_replace(x, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g')),
            lambda x: x <> '' AND NOT list_contains(['USA', 'UK', 'Germany', 'India', 'Australia'], x)
-                     AND NOT starts_with(x, 'Age')) AS interests
+                     AND NOT regexp_matches(x, '^Age([^A-Za-z]|$)')) AS interests
   FROM campaign_catalog
 ),
 adv_names AS (

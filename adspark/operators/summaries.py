@@ -12,7 +12,8 @@ from adspark.functions.metrics import count_true, ctr_fraction_half_even, money_
 from adspark.operators.lookup import lookup_join
 from adspark.operators.ranking import top_k_per_group
 
-_ZERO_MONEY = F.lit(0).cast("decimal(20,2)")
+def _zero_money():
+    return F.lit(0).cast("decimal(20,2)")
 
 
 def campaign_summary(fact: DataFrame, campaigns: DataFrame, campaign_id=None) -> DataFrame:
@@ -33,7 +34,7 @@ def campaign_summary(fact: DataFrame, campaigns: DataFrame, campaign_id=None) ->
     impressions = F.coalesce(F.col("_impressions"), F.lit(0)).cast("long")
     ctr = F.when(impressions > 0, ctr_fraction_half_even(clicks, impressions)).otherwise(F.lit(0.0))
     return joined.select("campaign_id", clicks.alias("clicks"), impressions.alias("impressions"), ctr.alias("ctr"),
-                         F.coalesce(F.col("_spend"), _ZERO_MONEY).cast("decimal(20,2)").alias("spend"))
+                         F.coalesce(F.col("_spend"), _zero_money()).cast("decimal(20,2)").alias("spend"))
 
 
 def advertiser_summary(fact: DataFrame, campaigns: DataFrame, advertisers: DataFrame, advertiser_id=None) -> DataFrame:
@@ -47,7 +48,7 @@ def advertiser_summary(fact: DataFrame, campaigns: DataFrame, advertisers: DataF
     per_adv = (lookup_join(per_campaign, owners, "campaign_id", "inner")
                .groupBy("advertiser_id").agg(F.sum("_spend").alias("_total")))
     return known.join(per_adv, "advertiser_id", "left").select(
-        "advertiser_id", F.coalesce(F.col("_total"), _ZERO_MONEY).cast("decimal(20,2)").alias("total_spend"))
+        "advertiser_id", F.coalesce(F.col("_total"), _zero_money()).cast("decimal(20,2)").alias("total_spend"))
 
 
 def user_recent_clicks(fact: DataFrame, user_id=None, n: int = 10) -> DataFrame:
@@ -85,3 +86,11 @@ FROM advertisers a
 LEFT JOIN (SELECT c.advertiser_id, sum(e.ad_cost) AS spend FROM ad_events e
            JOIN campaigns c ON c.campaign_id = e.campaign_id GROUP BY c.advertiser_id) s
   ON s.advertiser_id = a.advertiser_id"""
+
+
+USER_RECENT_CLICKS_SQL = """
+SELECT user_id, list({'campaign_id': campaign_id, 'was_clicked': was_clicked, 'event_time': event_time}
+                     ORDER BY event_time DESC, event_id) AS engagements
+FROM (SELECT * FROM ad_events WHERE was_clicked
+      QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY event_time DESC, event_id) <= 10)
+GROUP BY user_id"""

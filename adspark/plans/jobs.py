@@ -28,14 +28,15 @@ MODEL = "model"
 ROLLUPS = "rollups"
 DOCUMENTS = "documents"
 
-ROLLUP_LAYOUT = {
-    # name: (partition columns, sort columns within a partition)
-    "campaign_daily_performance": (["event_date"], ["campaign_id"]),
-    "advertiser_daily_spend": (["spend_date"], ["advertiser_id"]),
-    "user_engagement_history": (["event_date"], ["user_id", F.col("event_time").desc()]),
-    "user_clicks_daily": (["click_date"], [F.col("clicks").desc(), "user_id"]),
-    "advertiser_region_spend": (["region_name", "spend_date"], [F.col("total_spend").desc(), "advertiser_id"]),
-}
+def rollup_layout(name: str) -> tuple[list[str], list]:
+    """(partition columns, sort order within a partition) of a stored rollup."""
+    return {
+        "campaign_daily_performance": (["event_date"], ["campaign_id"]),
+        "advertiser_daily_spend": (["spend_date"], ["advertiser_id"]),
+        "user_engagement_history": (["event_date"], ["user_id", F.col("event_time").desc()]),
+        "user_clicks_daily": (["click_date"], [F.col("clicks").desc(), "user_id"]),
+        "advertiser_region_spend": (["region_name", "spend_date"], [F.col("total_spend").desc(), "advertiser_id"]),
+    }[name]
 
 
 class StoredModel:
@@ -89,7 +90,7 @@ def compute_rollups(fact: DataFrame, campaigns: DataFrame, locations: DataFrame)
 def store_rollups(rollup_frames: dict[str, DataFrame], warehouse: str) -> None:
     """Write rollups partition by partition; dates (and regions) present are replaced whole."""
     for name, df in rollup_frames.items():
-        parts, order = ROLLUP_LAYOUT[name]
+        parts, order = rollup_layout(name)
         write_partitioned(df, f"{warehouse.rstrip('/')}/{ROLLUPS}/{name}", parts, order)
 
 

@@ -368,3 +368,55 @@ def write_result_text(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(path)
 
 
+
+
+# Streams (run until the delivered log is consumed) ---------------------------
+
+def _ingested(spark: SparkSession, folder: str) -> tuple[str, str]:
+    from adspark.streaming import ingest
+    from adspark.session import materialize
+
+    work = work_folder(spark, "stream")
+    m = _model(spark, folder)
+    campaigns, users = materialize(m.campaigns), materialize(m.users)
+    changelog = f"{work}/changelog"
+    query = ingest.start_event_ingest(spark, ingest.stream_glob(Deliveries.in_folder(folder).events), campaigns,
+                                      users, changelog, f"{work}/checkpoints/ingest")
+    query.awaitTermination()
+    return work, changelog
+
+
+def stream_ingest_ad_events(spark: SparkSession, folder: str) -> DataFrame:
+    from adspark.streaming import ingest
+
+    _, changelog = _ingested(spark, folder)
+    return ingest.fact_from_changes(ingest.read_changes(spark, changelog))
+
+
+def _stream_rollup(spark: SparkSession, folder: str, name: str, partitioned: bool = True) -> DataFrame:
+    from adspark.streaming import aggregates
+
+    work, changelog = _ingested(spark, folder)
+    start = getattr(aggregates, f"start_{name}")
+    query = start(spark, changelog, f"{work}/{name}", f"{work}/checkpoints/{name}")
+    query.awaitTermination()
+    return aggregates.read_table(spark, f"{work}/{name}", partitioned)
+
+
+def stream_campaign_daily_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return _stream_rollup(spark, folder, "campaign_daily_performance").select(
+        "campaign_id", "event_date", "impressions", "clicks", "ctr")
+
+
+def stream_device_ctr(spark: SparkSession, folder: str) -> DataFrame:
+    return _stream_rollup(spark, folder, "device_ctr", partitioned=False).select(
+        "device", "impressions", "clicks", "ctr_percent")
+
+
+def stream_user_clicks_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return _stream_rollup(spark, folder, "user_clicks_daily").select("click_date", "user_id", "clicks")
+
+
+def stream_rejection_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    return _stream_rollup(spark, folder, "rejection_monitor", partitioned=False).select(
+        "reason", "hour_start", "rejections")

@@ -6,7 +6,7 @@ table names and is independent of the Spark plans; tests compare the two.
 
 from __future__ import annotations
 
-from adspark.operators import dimensions, events, reports, rollups, summaries
+from adspark.operators import dimensions, documents, events, merges, reports, rollups, summaries
 from adspark.operators.model_sql import with_relational_model
 
 
@@ -51,6 +51,14 @@ def statements() -> dict[str, str]:
         "top_advertisers_in_region": rollups.TOP_ADVERTISERS_IN_REGION_SQL,
         "campaign_summary": summaries.CAMPAIGN_SUMMARY_SQL,
         "advertiser_summary": summaries.ADVERTISER_SUMMARY_SQL,
+        "user_recent_clicks": summaries.USER_RECENT_CLICKS_SQL,
+        "user_interactions": documents.USER_INTERACTIONS_SQL,
+        "last_user_sessions": documents.LAST_USER_SESSIONS_SQL,
+        "hourly_campaign_clicks": documents.HOURLY_CAMPAIGN_CLICKS_SQL,
+        "ad_fatigue_pairs": documents.AD_FATIGUE_PAIRS_SQL,
+        "top_clicked_campaigns_per_user": documents.TOP_CLICKED_CAMPAIGNS_PER_USER_SQL,
+        "upsert_user_profiles": merges.UPSERT_USER_PROFILES_SQL,
+        "insert_new_user_profiles": merges.INSERT_NEW_USER_PROFILES_SQL,
     }
     out = {name: with_relational_model(body) for name, body in bodies.items()}
     out["duplicate_event_report"] = events.DUPLICATE_EVENT_REPORT_SQL

@@ -36,20 +36,14 @@ def _load(spark: SparkSession, path: str, fmt: str, schema: T.StructType | None)
     raise ValueError(f"unsupported format: {fmt}")
 
 
-def read_ad_event_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read an impression delivery with its fixed twenty-column schema.
+def type_event_rows(df: DataFrame) -> DataFrame:
+    """Bind twenty delivered columns by position and type them as the impression log.
 
-    Columns are bound by position, whatever the header calls them.  The click
-    time text becomes a timestamp ('yyyy-MM-dd HH:mm:ss'; anything else is
-    null), the three spilled targeting fragments lose edge white space and
-    was_clicked stays text.  Every input row is kept, repeats included.
+    The click time text becomes a timestamp ('yyyy-MM-dd HH:mm:ss'; anything
+    else is null), the three spilled targeting fragments lose edge white
+    space and was_clicked stays text.
     """
     raw_fields = schemas.AD_EVENT_LOG_RAW.fields
-    if fmt == "csv":
-        strings = T.StructType([T.StructField(f.name, T.StringType()) for f in raw_fields])
-        df = _load(spark, path, fmt, strings)
-    else:
-        df = _load(spark, path, fmt, None)
     if len(df.columns) < len(raw_fields):
         raise ValueError(f"impression delivery has {len(df.columns)} columns, expected {len(raw_fields)}")
     cols = []
@@ -65,6 +59,21 @@ def read_ad_event_log(spark: SparkSession, path: str, fmt: str = "parquet") -> D
     return df.select(*cols)
 
 
+def read_ad_event_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Read an impression delivery with its fixed twenty-column schema.
+
+    Columns are bound by position, whatever the header calls them (see
+    `type_event_rows`).  Every input row is kept, repeats included.
+    """
+    raw_fields = schemas.AD_EVENT_LOG_RAW.fields
+    if fmt == "csv":
+        strings = T.StructType([T.StructField(f.name, T.StringType()) for f in raw_fields])
+        df = _load(spark, path, fmt, strings)
+    else:
+        df = _load(spark, path, fmt, None)
+    return type_event_rows(df)
+
+
 def read_ad_event_log_text(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The impression delivery bound by position with its delivered values untouched.
 
