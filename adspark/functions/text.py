@@ -3,9 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space: space, tab, line feed, carriage return,
-# form feed and vertical tab.  Spark's trim() only removes spaces.
-_EDGE_SPACE = r"^[ \t\n\r\f\x0B]+|[ \t\n\r\f\x0B]+$"
+# White space removed at the edges: space, tab, line feed, carriage return,
+# form feed and vertical tab.  Spark's one-argument trim() only removes spaces.
+_EDGE_SPACE = " \t\n\r\f\x0b"
 
 # Click times are delivered as 'yyyy-MM-dd HH:mm:ss' text.
 _CLICK_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
@@ -13,7 +13,7 @@ _CLICK_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 def strip_edges(col: Column) -> Column:
     """Remove edge white space, tabs included; null stays null."""
-    return F.regexp_replace(col, _EDGE_SPACE, "")
+    return F.btrim(col, F.lit(_EDGE_SPACE))
 
 
 def split_tokens(col: Column) -> Column:

@@ -29,6 +29,41 @@ def _numbered_names(names: DataFrame, name_col: str, id_col: str) -> DataFrame:
     return number_rows(keyed, ["_len", name_col], id_col).select(id_col, name_col)
 
 
+def name_dimensions(events: DataFrame, profiles: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Advertiser, location and interest names numbered together: (dimension, id, name).
+
+    Each dimension is numbered from 1 by (length, name).  The impression log,
+    the largest input, is scanned once for both its advertiser and location
+    names, and one numbering job serves all three dimensions.
+    """
+    from_events = events.select(
+        F.explode(F.array(
+            F.struct(F.lit("advertiser").alias("dimension"), F.col("advertiser_name").alias("name")),
+            F.struct(F.lit("location").alias("dimension"), F.col("location").alias("name")))).alias("n")
+    ).select("n.*")
+    from_profiles = profiles.select(
+        F.explode(F.array_union(
+            F.array(F.struct(F.lit("location").alias("dimension"), F.col("location").alias("name"))),
+            F.transform(split_tokens(F.col("interests")),
+                        lambda t: F.struct(F.lit("interest").alias("dimension"), t.alias("name"))))).alias("n")
+    ).select("n.*")
+    from_catalog = catalog.select(
+        F.explode(F.array_union(
+            F.array(F.struct(F.lit("advertiser").alias("dimension"), F.col("advertiser_name").alias("name"))),
+            F.transform(target_interests(F.col("targeting_criteria")),
+                        lambda t: F.struct(F.lit("interest").alias("dimension"), t.alias("name"))))).alias("n")
+    ).select("n.*")
+    names = (from_events.unionByName(from_profiles).unionByName(from_catalog)
+             .where(F.col("name").isNotNull()).distinct().withColumn("_len", F.length("name")))
+    return number_rows(names, ["_len", "name"], "id", group_col="dimension").select("dimension", "id", "name")
+
+
+def pick_dimension(names: DataFrame, dimension: str, id_col: str, name_col: str) -> DataFrame:
+    """One dimension out of `name_dimensions`."""
+    return names.where(F.col("dimension") == F.lit(dimension)).select(
+        F.col("id").alias(id_col), F.col("name").alias(name_col))
+
+
 def parse_campaign_targeting(catalog: DataFrame) -> DataFrame:
     """Split each catalog row's targeting text into an age range, a country and interests.
 

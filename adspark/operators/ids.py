@@ -10,28 +10,40 @@ whatever the table size.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adspark.session import materialize, shuffle_partitions
 
 
-def number_rows(df: DataFrame, order_by: list, id_col: str, num_partitions: int | None = None) -> DataFrame:
+def number_rows(df: DataFrame, order_by: list, id_col: str, num_partitions: int | None = None,
+                group_col: str | None = None) -> DataFrame:
     """Add `id_col` numbering the rows 1, 2, ... in `order_by` order (ascending, nulls first).
 
-    Rows equal on every ordering key take consecutive ids in arbitrary order.
+    With `group_col` the numbering restarts at 1 in every group, so several
+    small dimensions can be numbered by one job.  Rows equal on every
+    ordering key take consecutive ids in arbitrary order.  The numbered rows
+    are materialised (see `adspark.session.materialize`), so later plans scan
+    them instead of repeating the numbering.
     """
     n = num_partitions or shuffle_partitions(df.sparkSession)
-    keyed = (df.repartitionByRange(n, *order_by)
-               .sortWithinPartitions(*order_by)
+    keys = ([group_col] if group_col else []) + list(order_by)
+    groups = [group_col] if group_col else []
+    keyed = (df.repartitionByRange(n, *keys)
+               .sortWithinPartitions(*keys)
                .withColumn("_part", F.spark_partition_id())
                .withColumn("_pos", F.monotonically_increasing_id()))
-    # Both uses below must see the same partitioning, so compute it once.
-    keyed = materialize(keyed)
-    sizes = keyed.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first"))
-    # One row per partition: a tiny frame, so an unpartitioned running sum is fine.
-    running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # The partition sizes and the rows must come from the same partitioning:
+    # both branches below read this one persisted copy.
+    keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
+    sizes = keyed.groupBy("_part", *groups).agg(F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first"))
+    # At most one row per (partition, group): a tiny frame, so the running sum's window is cheap.
+    running = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_rows").over(running), F.lit(0)))
-    return (keyed.join(F.broadcast(offsets.select("_part", "_offset", "_first")), "_part")
-                 .withColumn(id_col, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("int"))
-                 .drop("_part", "_pos", "_offset", "_first"))
+    numbered = (keyed.join(F.broadcast(offsets.select("_part", *groups, "_offset", "_first")), ["_part", *groups])
+                     .withColumn(id_col, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("int"))
+                     .drop("_part", "_pos", "_offset", "_first"))
+    result = materialize(numbered, eager=True)
+    keyed.unpersist()
+    return result

@@ -69,17 +69,21 @@ class RelationalModel:
             materialize_events,
         )
 
+    @cached_property
+    def names(self) -> DataFrame:
+        return dims.name_dimensions(self.raw_events, self.raw_profiles, self.raw_catalog)
+
     @cached_property
     def advertisers(self) -> DataFrame:
-        return dims.advertiser_dimension(self.raw_events, self.raw_catalog)
+        return dims.pick_dimension(self.names, "advertiser", "advertiser_id", "advertiser_name")
 
     @cached_property
     def locations(self) -> DataFrame:
-        return dims.location_dimension(self.raw_profiles, self.raw_events)
+        return dims.pick_dimension(self.names, "location", "location_id", "location_name")
 
     @cached_property
     def interests(self) -> DataFrame:
-        return dims.interest_dimension(self.raw_profiles, self.raw_catalog)
+        return dims.pick_dimension(self.names, "interest", "interest_id", "interest_name")
 
     @cached_property
     def campaign_rows(self) -> DataFrame:
@@ -91,7 +95,8 @@ class RelationalModel:
 
     @cached_property
     def users(self) -> DataFrame:
-        return dims.user_dimension(self.raw_profiles, self.locations)
+        # Shared by the fact's user check, the interest bridge and audience reports.
+        return materialize(dims.user_dimension(self.raw_profiles, self.locations))
 
     @cached_property
     def user_interests(self) -> DataFrame:

@@ -17,16 +17,20 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
         return None
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, eager: bool = True) -> DataFrame:
     """Compute `df` once and cut its lineage.
 
     With a checkpoint folder configured the rows are written there (reliable
     checkpoint, survives executor loss); otherwise they are persisted to memory
-    and disk, and lost blocks are recomputed from the plan.
+    and disk (computed now when `eager`), and lost blocks are recomputed from
+    the plan.
     """
     if checkpoint_dir(df.sparkSession):
         return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if eager:
+        kept.count()
+    return kept
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
