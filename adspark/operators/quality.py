@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adspark.operators.lookup import lookup_join
 from adspark.schemas import GENDERS
 
 VIOLATION_COLUMNS = ["table_name", "rule", "key"]
@@ -26,8 +27,9 @@ def _key(cols: list[str]) -> Column:
 def _row_rules(df: DataFrame, table: str, key_cols: list[str], rules: dict[str, Column]) -> DataFrame:
     """Rows breaking any row-local rule: one output row per broken rule.
 
-    All rules are evaluated in one pass: an array of rule names that fail is
-    built per row and exploded.
+    All rules of a table are evaluated in one pass: an array of the names of
+    the rules a row fails is built and exploded.  A rule whose condition is
+    null (a check on a null value) passes.
     """
     flags = [F.when(F.coalesce(~cond, F.lit(False)), F.lit(name)) for name, cond in rules.items()]
     broken = F.filter(F.array(*flags), lambda x: x.isNotNull())
@@ -35,11 +37,6 @@ def _row_rules(df: DataFrame, table: str, key_cols: list[str], rules: dict[str,
                      _key(key_cols).alias("key"))
 
 
-def _not_null(df: DataFrame, table: str, key_cols: list[str], cols: list[str]) -> DataFrame:
-    rules = {f"not_null:{c}": F.col(c).isNotNull() for c in cols}
-    return _row_rules(df, table, key_cols, rules)
-
-
 def _unique(df: DataFrame, table: str, cols: list[str], rule: str) -> DataFrame:
     """Keys held by more than one row (rows with a null key part are left to the not-null rules)."""
     present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
@@ -47,77 +44,87 @@ def _unique(df: DataFrame, table: str, cols: list[str], rule: str) -> DataFrame:
     return repeated.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), _key(cols).alias("key"))
 
 
-def _foreign_key(df: DataFrame, table: str, key_cols: list[str], col: str, parent: DataFrame,
-                 parent_col: str, rule: str) -> DataFrame:
-    dangling = df.where(F.col(col).isNotNull()).join(
-        parent.select(F.col(parent_col).alias(col)).distinct(), col, "left_anti")
-    return dangling.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), _key(key_cols).alias("key"))
+def _with_parent_flags(df: DataFrame, refs: dict[str, tuple[DataFrame, str]]) -> tuple[DataFrame, dict[str, Column]]:
+    """Attach, per foreign key column, whether its parent row exists; returns the frame and FK rules."""
+    rules = {}
+    for col, (parent, parent_col) in refs.items():
+        flag = f"_has_{col}"
+        keys = parent.select(F.col(parent_col).alias(col)).distinct().withColumn(flag, F.lit(True))
+        df = lookup_join(df, keys, col, "left")
+        rules[f"foreign_key:{col}"] = F.col(col).isNull() | F.col(flag).isNotNull()
+    return df, rules
+
+
+def _not_null(cols: list[str]) -> dict[str, Column]:
+    return {f"not_null:{c}": F.col(c).isNotNull() for c in cols}
 
 
 def _length(col: str, limit: int) -> Column:
     return F.length(F.col(col)) <= limit
 
 
+def _table_rules(df: DataFrame, table: str, key_cols: list[str], rules: dict[str, Column],
+                 refs: dict[str, tuple[DataFrame, str]] | None = None) -> DataFrame:
+    flagged, fk_rules = _with_parent_flags(df, refs or {})
+    return _row_rules(flagged, table, key_cols, {**rules, **fk_rules})
+
+
 def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """Every violated rule of the eight relational tables: table_name, rule, key."""
+    """Every violated rule of the eight relational tables: table_name, rule, key.
+
+    Per table: one pass for all row-local rules (not-null, check, enumeration,
+    length and foreign keys, the parents joined as size-checked lookups) and
+    one aggregation per primary-key or unique rule.
+    """
     adv, loc, intr = tables["advertisers"], tables["locations"], tables["interests"]
     camp, users, ev = tables["campaigns"], tables["users"], tables["ad_events"]
     ui, ci = tables["user_interests"], tables["campaign_interests"]
     parts = [
         _unique(adv, "advertisers", ["advertiser_id"], "primary_key"),
         _unique(adv, "advertisers", ["advertiser_name"], "unique:advertiser_name"),
-        _not_null(adv, "advertisers", ["advertiser_id"], ["advertiser_id", "advertiser_name"]),
-        _row_rules(adv, "advertisers", ["advertiser_id"], {"length:advertiser_name": _length("advertiser_name", 100)}),
+        _table_rules(adv, "advertisers", ["advertiser_id"], {
+            **_not_null(["advertiser_id", "advertiser_name"]),
+            "length:advertiser_name": _length("advertiser_name", 100)}),
         _unique(loc, "locations", ["location_id"], "primary_key"),
         _unique(loc, "locations", ["location_name"], "unique:location_name"),
-        _not_null(loc, "locations", ["location_id"], ["location_id", "location_name"]),
-        _row_rules(loc, "locations", ["location_id"], {"length:location_name": _length("location_name", 100)}),
+        _table_rules(loc, "locations", ["location_id"], {
+            **_not_null(["location_id", "location_name"]),
+            "length:location_name": _length("location_name", 100)}),
         _unique(intr, "interests", ["interest_id"], "primary_key"),
         _unique(intr, "interests", ["interest_name"], "unique:interest_name"),
-        _not_null(intr, "interests", ["interest_id"], ["interest_id"]),
-        _row_rules(intr, "interests", ["interest_id"], {"length:interest_name": _length("interest_name", 50)}),
+        _table_rules(intr, "interests", ["interest_id"], {
+            **_not_null(["interest_id"]), "length:interest_name": _length("interest_name", 50)}),
         _unique(camp, "campaigns", ["campaign_id"], "primary_key"),
-        _not_null(camp, "campaigns", ["campaign_id"], ["campaign_id", "campaign_name"]),
-        _row_rules(camp, "campaigns", ["campaign_id"], {
+        _table_rules(camp, "campaigns", ["campaign_id"], {
+            **_not_null(["campaign_id", "campaign_name"]),
             "length:campaign_name": _length("campaign_name", 100),
             "check:budget_non_negative": F.col("budget") >= 0,
             "check:remaining_budget_non_negative": F.col("remaining_budget") >= 0,
             "check:targeting_age_min_non_negative": F.col("targeting_age_min") >= 0,
             "check:targeting_age_max_at_most_120": F.col("targeting_age_max") <= 120,
             "length:ad_slot_size": _length("ad_slot_size", 50),
-        }),
-        _foreign_key(camp, "campaigns", ["campaign_id"], "advertiser_id", adv, "advertiser_id",
-                     "foreign_key:advertiser_id"),
-        _foreign_key(camp, "campaigns", ["campaign_id"], "targeting_location_id", loc, "location_id",
-                     "foreign_key:targeting_location_id"),
+        }, {"advertiser_id": (adv, "advertiser_id"), "targeting_location_id": (loc, "location_id")}),
         _unique(users, "users", ["user_id"], "primary_key"),
-        _not_null(users, "users", ["user_id"], ["user_id", "gender"]),
-        _row_rules(users, "users", ["user_id"], {
+        _table_rules(users, "users", ["user_id"], {
+            **_not_null(["user_id", "gender"]),
             "check:age_between_1_and_119": (F.col("age") > 0) & (F.col("age") < 120),
             "enum:gender": F.col("gender").isin(*GENDERS),
-        }),
-        _foreign_key(users, "users", ["user_id"], "location_id", loc, "location_id", "foreign_key:location_id"),
+        }, {"location_id": (loc, "location_id")}),
         _unique(ev, "ad_events", ["event_id"], "primary_key"),
-        _not_null(ev, "ad_events", ["event_id"], ["event_id", "campaign_id", "user_id", "was_clicked"]),
-        _row_rules(ev, "ad_events", ["event_id"], {
+        _table_rules(ev, "ad_events", ["event_id"], {
+            **_not_null(["event_id", "campaign_id", "user_id", "was_clicked"]),
             "length:event_id": _length("event_id", 36),
             "length:device": _length("device", 50),
             "check:bid_amount_non_negative": F.col("bid_amount") >= 0,
             "check:ad_cost_non_negative": F.col("ad_cost") >= 0,
             "check:ad_revenue_non_negative": F.col("ad_revenue") >= 0,
-        }),
-        _foreign_key(ev, "ad_events", ["event_id"], "campaign_id", camp, "campaign_id", "foreign_key:campaign_id"),
-        _foreign_key(ev, "ad_events", ["event_id"], "user_id", users, "user_id", "foreign_key:user_id"),
+        }, {"campaign_id": (camp, "campaign_id"), "user_id": (users, "user_id")}),
         _unique(ui, "user_interests", ["user_id", "interest_id"], "primary_key"),
-        _foreign_key(ui, "user_interests", ["user_id", "interest_id"], "user_id", users, "user_id",
-                     "foreign_key:user_id"),
-        _foreign_key(ui, "user_interests", ["user_id", "interest_id"], "interest_id", intr, "interest_id",
-                     "foreign_key:interest_id"),
+        _table_rules(ui, "user_interests", ["user_id", "interest_id"], {},
+                     {"user_id": (users, "user_id"), "interest_id": (intr, "interest_id")}),
         _unique(ci, "campaign_interests", ["campaign_id", "interest_id"], "primary_key"),
-        _foreign_key(ci, "campaign_interests", ["campaign_id", "interest_id"], "campaign_id", camp, "campaign_id",
-                     "foreign_key:campaign_id"),
-        _foreign_key(ci, "campaign_interests", ["campaign_id", "interest_id"], "interest_id", intr, "interest_id",
-                     "foreign_key:interest_id"),
+        _table_rules(ci, "campaign_interests", ["campaign_id", "interest_id"], {},
+                     {"campaign_id": (camp, "campaign_id"), "interest_id": (intr, "interest_id")}),
     ]
     return reduce(DataFrame.unionByName, parts)
 

@@ -262,6 +262,34 @@ def click_latency_profile(fact: DataFrame) -> DataFrame:
     )
 
 
+
+def campaign_frequency_profile(fact: DataFrame, heavy_frequency: int = 10) -> DataFrame:
+    """How often each reached user saw a campaign: the input to frequency capping.
+
+    Per campaign: users reached, impressions, mean and largest impressions per
+    user, and the share of impressions that went to users who saw the
+    campaign at least `heavy_frequency` times.  Impressions are reduced to
+    (campaign, user) pairs first, so a heavy viewer is one row per campaign.
+    """
+    pairs = fact.groupBy("campaign_id", "user_id").agg(F.count(F.lit(1)).alias("_n"))
+    per_campaign = pairs.groupBy("campaign_id").agg(
+        F.count(F.lit(1)).alias("users_reached"),
+        F.sum("_n").cast("long").alias("impressions"),
+        F.max("_n").cast("long").alias("max_frequency"),
+        F.sum(F.when(F.col("_n") >= heavy_frequency, F.col("_n")).otherwise(F.lit(0))).cast("long").alias("_heavy"))
+    return per_campaign.select(
+        "campaign_id", "users_reached", "impressions",
+        (F.col("impressions").cast("double") / F.col("users_reached").cast("double")).alias("mean_frequency"),
+        "max_frequency",
+        (F.col("_heavy").cast("double") / F.col("impressions").cast("double")).alias("heavy_share"))
+
+
+def hourly_ctr_profile(fact: DataFrame) -> DataFrame:
+    """Impressions, clicks and CTR percent by hour of day (0-23) and device, over all days."""
+    per_hour = fact.groupBy(F.hour("event_time").alias("hour"), "device").agg(
+        F.count(F.lit(1)).alias("impressions"), count_true(F.col("was_clicked")).alias("clicks"))
+    return per_hour.withColumn("ctr_percent", ctr_percent_half_up(F.col("clicks"), F.col("impressions")))
+
 # The same reports stated in DuckDB SQL, as bodies over the model in relational_model.sql.
 # Half-up rounding is written in integer arithmetic: round(n / d, 2) = (2n + d) // 2d hundredths.
 _WINDOW_SQL = "event_time BETWEEN TIMESTAMP '2025-03-01 00:00:00' AND TIMESTAMP '2025-03-31 00:00:00'"
@@ -389,3 +417,16 @@ SELECT campaign_id, count(*) AS timed_clicks, CAST(median(latency) AS DOUBLE) AS
 FROM (SELECT campaign_id, date_diff('second', event_time, click_time) AS latency
       FROM ad_events WHERE was_clicked AND click_time IS NOT NULL)
 GROUP BY campaign_id"""
+
+CAMPAIGN_FREQUENCY_PROFILE_SQL = """
+SELECT campaign_id, count(*) AS users_reached, CAST(sum(n) AS BIGINT) AS impressions,
+       CAST(sum(n) AS DOUBLE) / CAST(count(*) AS DOUBLE) AS mean_frequency, CAST(max(n) AS BIGINT) AS max_frequency,
+       CAST(sum(CASE WHEN n >= 10 THEN n ELSE 0 END) AS DOUBLE) / CAST(sum(n) AS DOUBLE) AS heavy_share
+FROM (SELECT campaign_id, user_id, count(*) AS n FROM ad_events GROUP BY campaign_id, user_id)
+GROUP BY campaign_id"""
+
+HOURLY_CTR_PROFILE_SQL = f"""
+SELECT hour, device, impressions, clicks, {_CTR_PERCENT_SQL} AS ctr_percent
+FROM (SELECT CAST(hour(event_time) AS INTEGER) AS hour, device, count(*) AS impressions,
+             count(*) FILTER (WHERE was_clicked) AS clicks
+      FROM ad_events GROUP BY ALL)"""

@@ -94,10 +94,19 @@ def store_rollups(rollup_frames: dict[str, DataFrame], warehouse: str) -> None:
         write_partitioned(df, f"{warehouse.rstrip('/')}/{ROLLUPS}/{name}", parts, order)
 
 
+ROLLUP_COLUMNS = {
+    "campaign_daily_performance": ["campaign_id", "event_date", "impressions", "clicks", "ctr"],
+    "advertiser_daily_spend": ["advertiser_id", "spend_date", "total_spend"],
+    "user_engagement_history": ["user_id", "event_time", "campaign_id", "ad_clicked"],
+    "user_clicks_daily": ["click_date", "user_id", "clicks"],
+    "advertiser_region_spend": ["region_name", "spend_date", "advertiser_id", "total_spend"],
+}
+
+
 def read_rollup(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
-    """A stored rollup in its logical shape (partition columns included, helper columns dropped)."""
+    """A stored rollup in its logical shape and column order (helper partition columns dropped)."""
     df = spark.read.parquet(f"{warehouse.rstrip('/')}/{ROLLUPS}/{name}")
-    return df.drop("event_date") if name == "user_engagement_history" else df
+    return df.select(*ROLLUP_COLUMNS[name])
 
 
 def load_daily_rollups(spark: SparkSession, warehouse: str) -> DataFrame:

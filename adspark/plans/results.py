@@ -180,6 +180,14 @@ def click_latency_profile(spark: SparkSession, folder: str) -> DataFrame:
     return reports.click_latency_profile(_model(spark, folder).fact)
 
 
+def campaign_frequency_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.campaign_frequency_profile(_model(spark, folder).fact)
+
+
+def hourly_ctr_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.hourly_ctr_profile(_model(spark, folder).fact)
+
+
 def run_campaign_reports(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = work_folder(spark, "warehouse")
     jobs.load_relational_model(spark, Deliveries.in_folder(folder), warehouse).collect()

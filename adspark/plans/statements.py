@@ -39,6 +39,8 @@ def statements() -> dict[str, str]:
         "daily_kpis": reports.DAILY_KPIS_SQL,
         "user_activity_summary": reports.USER_ACTIVITY_SUMMARY_SQL,
         "click_latency_profile": reports.CLICK_LATENCY_PROFILE_SQL,
+        "campaign_frequency_profile": reports.CAMPAIGN_FREQUENCY_PROFILE_SQL,
+        "hourly_ctr_profile": reports.HOURLY_CTR_PROFILE_SQL,
         "campaign_daily_performance": rollups.CAMPAIGN_DAILY_PERFORMANCE_SQL,
         "advertiser_daily_spend": rollups.ADVERTISER_DAILY_SPEND_SQL,
         "user_engagement_history": rollups.USER_ENGAGEMENT_HISTORY_SQL,

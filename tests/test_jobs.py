@@ -5,11 +5,9 @@ import glob
 import json
 import os
 
-from pyspark.sql import functions as F
-
 from adspark.operators import rollups
 from adspark.plans import jobs, reporting
-from adspark.plans.model import Deliveries, RelationalModel, read_backfill
+from adspark.plans.model import Deliveries, read_backfill
 from adspark.sources import tables, writers
 from conftest import data_folder
 
@@ -36,8 +34,8 @@ def test_json_keeps_nulls_and_formats_time(spark, scratch):
     import datetime as dt
     df = spark.createDataFrame([(1, dt.datetime(2025, 3, 1, 10, 0, 5), None)], "u int, t timestamp_ntz, s string")
     writers.write_result_json(df, f"{scratch}/j")
-    line = open(glob.glob(f"{scratch}/j/part-*")[0]).readline()
-    assert json.loads(line) == {"u": 1, "t": "2025-03-01 10:00:05", "s": None}
+    lines = [ln for p in sorted(glob.glob(f"{scratch}/j/part-*")) for ln in open(p).read().splitlines() if ln]
+    assert [json.loads(ln) for ln in lines] == [{"u": 1, "t": "2025-03-01 10:00:05", "s": None}]
 
 
 def test_text_lines(spark, scratch):
@@ -46,7 +44,8 @@ def test_text_lines(spark, scratch):
     df = spark.createDataFrame([(5, dt.date(2025, 4, 1), Decimal("12.50"), None)],
                                "a int, d date, m decimal(20,2), n string")
     writers.write_result_text(df, f"{scratch}/t")
-    assert open(glob.glob(f"{scratch}/t/part-*")[0]).read().strip() == "(5, 2025-04-01, 12.50, null)"
+    lines = [ln for p in sorted(glob.glob(f"{scratch}/t/part-*")) for ln in open(p).read().splitlines() if ln]
+    assert lines == ["(5, 2025-04-01, 12.50, null)"]
 
 
 def test_load_is_repeatable_and_counts_add_up(spark, scratch):
@@ -57,7 +56,7 @@ def test_load_is_repeatable_and_counts_add_up(spark, scratch):
     raw = spark.read.parquet(d.events).count()
     assert first == second and first.inserted + first.skipped == raw
     stored = jobs.StoredModel(spark, scratch)
-    assert sorted(os.path.basename(p) for p in glob.glob(f"{stored.version}/*")) == sorted(
+    assert sorted(os.path.basename(p) for p in glob.glob(f"{stored.version}/[!_]*")) == sorted(
         ["advertisers", "locations", "interests", "campaigns", "users", "user_interests", "campaign_interests",
          "ad_events", "rejected_ad_events"])
 
@@ -77,12 +76,10 @@ def test_backfill_merge_and_refresh(spark, scratch):
     assert again == [] and jobs.StoredModel(spark, scratch).table("ad_events").count() == merged.count()
     after = {(r.campaign_id, r.event_date): tuple(r)
              for r in jobs.read_rollup(spark, scratch, "campaign_daily_performance").collect()}
-    model = RelationalModel.read(spark, d)
     expected = rollups.campaign_daily_performance(jobs.StoredModel(spark, scratch).table("ad_events"))
     assert after == {(r.campaign_id, r.event_date): tuple(r) for r in expected.collect()}
     untouched = {k: v for k, v in before_rows.items() if k[1] not in dates}
     assert all(after[k] == v for k, v in untouched.items())
-    del model
 
 
 def test_report_sets_write_every_file(spark, scratch):
@@ -96,4 +93,3 @@ def test_report_sets_write_every_file(spark, scratch):
     assert len(got) == 5
     reporting.load_user_documents(spark, d.events, d.profiles, scratch)
     assert reporting.run_engagement_queries(spark, scratch, f"{scratch}/json").count() == 5
-    del F

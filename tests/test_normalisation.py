@@ -119,3 +119,37 @@ def test_duplicate_report_tells_resends_from_versions(spark, scratch):
     log = read_ad_event_log_text(spark, f"{scratch}/log")
     got = sorted(tuple(r) for r in events.duplicate_event_report(log).collect())
     assert got == [("a", 2, 1), ("b", 2, 2), ("d", 2, 2)]
+
+
+def test_constraint_violations_report_each_broken_rule(spark):
+    from adspark.operators.quality import constraint_violations
+    from rows import T0
+    adv = spark.createDataFrame([(1, "A"), (1, "B"), (2, None)], "advertiser_id int, advertiser_name string")
+    loc = spark.createDataFrame([(1, "USA")], "location_id int, location_name string")
+    intr = spark.createDataFrame([(1, "x" * 51)], "interest_id int, interest_name string")
+    camp = spark.createDataFrame([(1, 9, "C1", None, None, -1, 5, 10, 130, 1, "300x250")],
+                                 "campaign_id int, advertiser_id int, campaign_name string, start_date date, "
+                                 "end_date date, budget decimal(15,2), remaining_budget decimal(15,2), "
+                                 "targeting_age_min int, targeting_age_max int, targeting_location_id int, "
+                                 "ad_slot_size string")
+    users = spark.createDataFrame([(1, 0, "Other", 2, None)],
+                                  "user_id bigint, age int, gender string, location_id int, signup_date date")
+    ev = spark.createDataFrame([("e", 7, 1, "Mobile", T0, None, None, None, True, None, "USA")],
+                               "event_id string, campaign_id int, user_id bigint, device string, "
+                               "event_time timestamp_ntz, bid_amount decimal(10,2), ad_cost decimal(10,2), "
+                               "ad_revenue decimal(10,2), was_clicked boolean, click_time timestamp_ntz, "
+                               "location string")
+    ui = spark.createDataFrame([(1, 1), (1, 1)], "user_id bigint, interest_id int")
+    ci = spark.createDataFrame([(1, 5)], "campaign_id int, interest_id int")
+    got = {(r.table_name, r.rule) for r in constraint_violations({
+        "advertisers": adv, "locations": loc, "interests": intr, "campaigns": camp, "users": users,
+        "ad_events": ev, "user_interests": ui, "campaign_interests": ci}).collect()}
+    assert got == {
+        ("advertisers", "primary_key"), ("advertisers", "not_null:advertiser_name"),
+        ("interests", "length:interest_name"),
+        ("campaigns", "check:budget_non_negative"), ("campaigns", "check:targeting_age_max_at_most_120"),
+        ("campaigns", "foreign_key:advertiser_id"),
+        ("users", "check:age_between_1_and_119"), ("users", "enum:gender"), ("users", "foreign_key:location_id"),
+        ("ad_events", "foreign_key:campaign_id"),
+        ("user_interests", "primary_key"), ("campaign_interests", "foreign_key:interest_id"),
+    }
