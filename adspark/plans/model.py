@@ -138,6 +138,38 @@ class RelationalModel:
         }
 
 
+_LOADED: dict = {}
+
+
+def _fingerprint(spark: SparkSession, deliveries: Deliveries) -> tuple:
+    """(path, length, modification time) of each delivery, so a changed delivery is never served stale."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    marks = []
+    for path in (deliveries.events, deliveries.profiles, deliveries.catalog):
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        status = p.getFileSystem(conf).getFileStatus(p)
+        marks.append((path, status.getLen(), status.getModificationTime()))
+    return tuple(marks)
+
+
+def loaded_model(spark: SparkSession, deliveries: Deliveries) -> RelationalModel:
+    """The relational model of a delivery, built once per application and reused by later results.
+
+    The classified impression rows are materialised on first use, so every
+    result over the fact scans the stored rows instead of re-running the
+    load.  The cache holds the most recent delivery only and is keyed by
+    the deliveries' sizes and modification times.
+    """
+    key = (id(spark.sparkContext), deliveries, _fingerprint(spark, deliveries))
+    model = _LOADED.get(key)
+    if model is None:
+        _LOADED.clear()
+        model = RelationalModel.read(spark, deliveries, materialize_events=True)
+        _LOADED[key] = model
+    return model
+
+
 def read_profile_updates(spark: SparkSession, deliveries: Deliveries) -> DataFrame:
     return read_user_profile_updates(spark, deliveries.profile_updates, deliveries.fmt)
 

@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from adspark.operators import approx, click_model, documents, events, merges, quality, reports, rollups, summaries
 from adspark.operators.dimensions import parse_campaign_targeting as _parse_targeting
 from adspark.plans import jobs, reporting
-from adspark.plans.model import Deliveries, RelationalModel, read_backfill, read_profile_updates
+from adspark.plans.model import Deliveries, RelationalModel, loaded_model, read_backfill, read_profile_updates
 from adspark.session import work_folder
 from adspark.sources import readers, writers
 
 
-def _model(spark: SparkSession, folder: str, materialize_events: bool = False) -> RelationalModel:
-    return RelationalModel.read(spark, Deliveries.in_folder(folder), materialize_events)
+def _model(spark: SparkSession, folder: str) -> RelationalModel:
+    return loaded_model(spark, Deliveries.in_folder(folder))
 
 
 def _impressions(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,7 +99,7 @@ def load_relational_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    m = _model(spark, folder, materialize_events=True)
+    m = _model(spark, folder)
     return quality.load_reconciliation(
         m.raw_events, m.fact, m.rejected, rollups.campaign_daily_performance(m.fact), rollups.user_clicks_daily(m.fact),
         rollups.advertiser_daily_spend(m.fact, m.campaigns), summaries.advertiser_summary(m.fact, m.campaigns,
@@ -345,11 +345,11 @@ def approx_cost_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_top_users_by_impressions(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_top_users_by_impressions(_model(spark, folder, materialize_events=True).fact)
+    return approx.approx_top_users_by_impressions(_model(spark, folder).fact)
 
 
 def click_probability_model(spark: SparkSession, folder: str) -> DataFrame:
-    m = _model(spark, folder, materialize_events=True)
+    m = _model(spark, folder)
     return click_model.click_probability_model(m.fact, m.users)
 
 

@@ -38,7 +38,7 @@ def test_constraint_violations_find_catalog_breaks(spark):
     m = model(spark)
     got = quality.constraint_violations(m.tables())
     rules = {r.rule for r in got.select("rule").distinct().collect()}
-    assert "check:budget_non_negative" in rules or "check:remaining_budget_non_negative" in rules
+    assert {"check:targeting_age_max_at_most_120", "length:campaign_name"} <= rules
     assert got.where(F.col("table_name") == "ad_events").where(F.col("rule") == "primary_key").count() == 0
 
 

@@ -127,7 +127,8 @@ def test_constraint_violations_report_each_broken_rule(spark):
     adv = spark.createDataFrame([(1, "A"), (1, "B"), (2, None)], "advertiser_id int, advertiser_name string")
     loc = spark.createDataFrame([(1, "USA")], "location_id int, location_name string")
     intr = spark.createDataFrame([(1, "x" * 51)], "interest_id int, interest_name string")
-    camp = spark.createDataFrame([(1, 9, "C1", None, None, -1, 5, 10, 130, 1, "300x250")],
+    from decimal import Decimal
+    camp = spark.createDataFrame([(1, 9, "C1", None, None, Decimal("-1.00"), Decimal("5.00"), 10, 130, 1, "300x250")],
                                  "campaign_id int, advertiser_id int, campaign_name string, start_date date, "
                                  "end_date date, budget decimal(15,2), remaining_budget decimal(15,2), "
                                  "targeting_age_min int, targeting_age_max int, targeting_location_id int, "

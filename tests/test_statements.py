@@ -14,7 +14,7 @@ _models = {}
 @pytest.fixture(autouse=True)
 def shared_model(monkeypatch, spark):
     """Build each folder's relational model once for the whole module."""
-    def cached(session, folder, materialize_events=False):
+    def cached(session, folder):
         if folder not in _models:
             _models[folder] = RelationalModel.read(session, Deliveries.in_folder(folder), materialize_events=True)
         return _models[folder]
