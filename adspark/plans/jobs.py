@@ -6,7 +6,7 @@ Stored layout under a warehouse folder:
   ``rejected_ad_events``, replaced together (one commit per load).  The fact
   ``ad_events`` is partitioned by ``event_date`` so date-bounded reads prune.
 * ``<warehouse>/rollups/<rollup>``: the five day-keyed rollups, partitioned by
-  date (and region), refreshed date by date with dynamic partition overwrite.
+  date, refreshed date by date with dynamic partition overwrite.
 * ``<warehouse>/documents/version=<v>/{users,sessions}``: engagement documents.
 """
 
@@ -22,7 +22,7 @@ from adspark.operators.events import classify_events, fact_rows, rejected_rows
 from adspark.plans.model import Deliveries, RelationalModel
 from adspark.schemas import FACT_COLUMNS
 from adspark.session import materialize
-from adspark.sources.tables import current_version, replace_tables, write_partitioned
+from adspark.sources.tables import clustered, current_version, replace_tables, write_partitioned
 
 MODEL = "model"
 ROLLUPS = "rollups"
@@ -35,7 +35,9 @@ def rollup_layout(name: str) -> tuple[list[str], list]:
         "advertiser_daily_spend": (["spend_date"], ["advertiser_id"]),
         "user_engagement_history": (["event_date"], ["user_id", F.col("event_time").desc()]),
         "user_clicks_daily": (["click_date"], [F.col("clicks").desc(), "user_id"]),
-        "advertiser_region_spend": (["region_name", "spend_date"], [F.col("total_spend").desc(), "advertiser_id"]),
+        # Date folders only: region-by-day folders would be many and tiny; rows sorted by
+        # region let a region lookup skip row groups inside a date.
+        "advertiser_region_spend": (["spend_date"], ["region_name", F.col("total_spend").desc(), "advertiser_id"]),
     }[name]
 
 
@@ -88,7 +90,7 @@ def compute_rollups(fact: DataFrame, campaigns: DataFrame, locations: DataFrame)
 
 
 def store_rollups(rollup_frames: dict[str, DataFrame], warehouse: str) -> None:
-    """Write rollups partition by partition; dates (and regions) present are replaced whole."""
+    """Write rollups partition by partition; dates present are replaced whole."""
     for name, df in rollup_frames.items():
         parts, order = rollup_layout(name)
         write_partitioned(df, f"{warehouse.rstrip('/')}/{ROLLUPS}/{name}", parts, order)
@@ -137,8 +139,8 @@ def apply_event_backfill(spark: SparkSession, warehouse: str, backfill: DataFram
     dates = [r["event_date"] for r in
              fresh.select(F.to_date("event_time").alias("event_date")).distinct().collect()]
     rejected_rows(classified).write.mode("append").parquet(f"{stored.version}/rejected_ad_events")
-    (fresh.withColumn("event_date", F.to_date("event_time"))
-          .write.mode("append").partitionBy("event_date").parquet(f"{stored.version}/ad_events"))
+    (clustered(fresh.withColumn("event_date", F.to_date("event_time")), ["event_date"])
+        .write.mode("append").partitionBy("event_date").parquet(f"{stored.version}/ad_events"))
     if dates:
         # Static filter on the partition column: only the touched dates are scanned.
         touched = (spark.read.parquet(f"{stored.version}/ad_events")

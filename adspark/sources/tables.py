@@ -59,6 +59,18 @@ def _commit(spark: SparkSession, version: str) -> None:
     fs.create(jvm.org.apache.hadoop.fs.Path(root, _MARKER), False).close()
 
 
+def clustered(df: DataFrame, partition_cols: list[str], sort_cols: list | None = None) -> DataFrame:
+    """`df` arranged for a write partitioned by `partition_cols`.
+
+    The rebalance hint hash-clusters rows on the partition columns, so a task
+    writes few partition folders and each folder gets few files; adaptive
+    execution splits a partition value holding a large share of the rows over
+    several tasks and merges small ones, so no task writes an outsized file.
+    """
+    out = df.hint("rebalance", *partition_cols)
+    return out.sortWithinPartitions(*partition_cols, *(sort_cols or []))
+
+
 def replace_table(df: DataFrame, location: str, partition_by: list[str] | None = None) -> str:
     """Write `df` as the new contents of the table at `location`; returns the version path.
 
@@ -82,9 +94,12 @@ def replace_tables(tables: dict[str, DataFrame], location: str,
     spark = None
     for name, df in tables.items():
         spark = df.sparkSession
+        parts = partition_by.get(name)
+        if parts:
+            df = clustered(df, parts)
         writer = df.write.mode("errorifexists")
-        if partition_by.get(name):
-            writer = writer.partitionBy(*partition_by[name])
+        if parts:
+            writer = writer.partitionBy(*parts)
         writer.parquet(f"{target}/{name}")
     if spark is not None:
         _commit(spark, target)
@@ -112,12 +127,10 @@ def write_partitioned(df: DataFrame, location: str, partition_cols: list[str],
                       sort_cols: list | None = None) -> None:
     """Store `df` partitioned by `partition_cols`, replacing only the partitions it contains.
 
-    Rows are clustered so that each partition value is written by one task,
-    sorted by `sort_cols` within it (the key order lookups scan in).
+    Rows are clustered by partition value (see `clustered`) and sorted by
+    `sort_cols` within it (the key order lookups scan in).
     """
-    out = df.repartition(*partition_cols)
-    if sort_cols:
-        out = out.sortWithinPartitions(*partition_cols, *sort_cols)
+    out = clustered(df, partition_cols, sort_cols)
     (out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)

@@ -17,8 +17,8 @@ def write_report_csv(df: DataFrame, path: str, order_by: list | None = None, ind
 
     The file has a header and, with `index`, a leading unnamed zero-based row
     index in `order_by` order; nulls are empty fields.  Reports are small
-    (top-k lists and per-campaign rows), so the rows are gathered into a single
-    writer task; the numbering itself is distributed.
+    (top-k lists and per-campaign rows), so the finished rows are gathered into a
+    single writer task; computing and numbering them stays distributed.
     """
     order_by = order_by or df.columns
     if index:
@@ -32,7 +32,8 @@ def write_report_csv(df: DataFrame, path: str, order_by: list | None = None, ind
     if fs.exists(target_path):
         raise FileExistsError(f"{path} already exists")
     staging = f"{path.rstrip('/')}.parts-{uuid.uuid4().hex}"
-    (out.coalesce(1).sortWithinPartitions(*sort_key).write
+    # A shuffle to one partition (not coalesce) keeps the plan feeding the report parallel.
+    (out.repartition(1).sortWithinPartitions(*sort_key).write
         .option("header", True).option("nullValue", "").option("emptyValue", "")
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
         .mode("errorifexists").csv(staging))
