@@ -15,7 +15,7 @@ Hence fact rows + rejected rows = raw rows, repeated rows counted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adspark.functions.text import click_flag
@@ -26,6 +26,9 @@ RAW_COLUMNS = [f.name for f in AD_EVENT_LOG.fields]
 
 REASONS = ["unknown_campaign", "unknown_user", "invalid_value", "duplicate_event_id"]
 
+# Largest number of copies of one repeated row that a single output row expands into.
+COPY_CHUNK = 10_000
+
 
 def campaign_lookup(campaigns: DataFrame) -> DataFrame:
     """campaign_name -> highest campaign_id carrying it, so a repeated name cannot fan out a join."""
@@ -54,16 +57,53 @@ def winner_order() -> list:
 def classify_events(events: DataFrame, campaigns: DataFrame, users: DataFrame) -> DataFrame:
     """Every raw row with its campaign_id and `reason` (null when it becomes a fact row).
 
-    The only shuffle is the one on event_id that resolves repeated ids; event
-    ids are near-unique, so it carries no hot key.  Campaign and user checks
-    are lookups (broadcast when their checked size allows).
+    Campaign and user checks are lookups (broadcast when their checked size
+    allows).  Repeated ids are found by an aggregate over the event_id column
+    alone, combined map-side, so a hot id is reduced before its shuffle.  Rows
+    of other ids are final after the lookups and move through no row shuffle;
+    only rows of repeated ids are resolved (see `_resolve_repeats`).
     """
     checked = precheck_reason(events, campaigns, users)
-    by_id = Window.partitionBy("event_id").orderBy(F.col("reason").isNotNull(), *winner_order())
-    ranked = checked.withColumn("_rank", F.row_number().over(by_id))
-    reason = F.when(F.col("reason").isNull() & (F.col("_rank") > 1), F.lit("duplicate_event_id")) \
-        .otherwise(F.col("reason"))
-    return ranked.withColumn("reason", reason).drop("_rank")
+    repeated = (events.groupBy("event_id").agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") >= 2).select(F.col("event_id").alias("_rid"), F.lit(True).alias("_rep")))
+    # Null-safe, so rows without an event_id compete as one id.
+    marked = lookup_join(checked, repeated, F.col("event_id").eqNullSafe(F.col("_rid")), "left")
+    once = marked.where(F.col("_rep").isNull()).drop("_rid", "_rep")
+    again = marked.where(F.col("_rep").isNotNull()).drop("_rid", "_rep")
+    return once.unionByName(_resolve_repeats(again))
+
+
+def _resolve_repeats(rows: DataFrame) -> DataFrame:
+    """Classify the rows of repeated event ids: one winner per id among the rows passing 1-3.
+
+    Identical rows are first counted as one version (combined map-side, so a
+    hot group of copies is reduced before it moves); each id's winner is the
+    smallest valid version in `winner_order`, a min over a struct that is also
+    combined map-side.  Versions then meet their id's winner and are expanded
+    back to their copies: the first copy of the winning version is the fact
+    row and every other valid copy is a `duplicate_event_id` rejection.
+    """
+    cols = rows.columns
+    versions = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    rank_key = F.struct(F.col("event_timestamp").alias("_t"), *[F.col(c) for c in RAW_COLUMNS])
+    winners = (versions.where(F.col("reason").isNull()).groupBy("event_id")
+               .agg(F.min(rank_key).alias("_win")).withColumnRenamed("event_id", "_wid"))
+    labelled = lookup_join(versions, winners, F.col("event_id").eqNullSafe(F.col("_wid")), "left")
+    wins = (F.col("reason").isNull() & rank_key.eqNullSafe(F.col("_win"))).alias("_wins")
+    # Copies are expanded in chunks of at most COPY_CHUNK rows spread over tasks, so a
+    # version sent very many times builds no large array and is not expanded by one task.
+    chunks = (labelled.select(*cols, wins, "_copies",
+                              F.explode(F.sequence(F.lit(0).cast("long"),
+                                                   F.floor((F.col("_copies") - 1) / COPY_CHUNK))).alias("_chunk"))
+              .repartition("event_id", "_chunk"))
+    first = F.col("_chunk") * COPY_CHUNK
+    copies = chunks.select(
+        *cols, "_wins",
+        F.explode(F.sequence(first + 1, F.least(first + COPY_CHUNK, F.col("_copies")))).alias("_copy"))
+    reason = (F.when(F.col("reason").isNull() & ~(F.col("_wins") & (F.col("_copy") == 1)),
+                     F.lit("duplicate_event_id"))
+              .otherwise(F.col("reason")))
+    return copies.withColumn("reason", reason).select(*cols)
 
 
 def fact_rows(classified: DataFrame) -> DataFrame:

@@ -101,6 +101,34 @@ def test_fact_rules_and_reasons(spark):
     assert len(fact) + len(rejected) == len(raw)
 
 
+def test_hot_event_id_resolves_like_a_full_ranking(spark, monkeypatch):
+    # A small expansion chunk so the copies of one version span several chunks.
+    monkeypatch.setattr(events, "COPY_CHUNK", 4)
+    early, late = T0 - dt.timedelta(minutes=5), T0 + dt.timedelta(minutes=5)
+    raw = ([event("hot", ts=late)] * 25 + [event("hot", ts=early, cost="2.00")] * 7
+           + [event("hot", ts=early, cost="1.00")] * 9 + [event("hot", ts=T0 - dt.timedelta(hours=1), cost="-1.00")] * 3
+           + [event(None, ts=late), event(None, ts=early), event(None, ts=early)]
+           + [event(f"u{i}", ts=T0 + dt.timedelta(seconds=i)) for i in range(5)])
+    model = RelationalModel(events_df(spark, raw), profiles_df(spark, [profile(1)]),
+                            catalog_df(spark, [campaign()]))
+    got = sorted(((r.event_id or ""), r.reason or "") for r in model.classified_events.collect())
+    fact = {r.event_id: r for r in model.fact.collect()}
+
+    # Brute force: per id, rows passing the row rules ranked by (time, whole row); the first wins.
+    expected = []
+    by_id = {}
+    for row in raw:
+        by_id.setdefault(row[0], []).append(row)
+    for event_id, rows in by_id.items():
+        valid = sorted((r for r in rows if r[14] >= 0), key=lambda r: (r[12], tuple("" if v is None else v for v in r)))
+        expected += [((event_id or ""), "invalid_value") for r in rows if r[14] < 0]
+        expected += [((event_id or ""), "")] + [((event_id or ""), "duplicate_event_id")] * (len(valid) - 1)
+    assert got == sorted(expected)
+    assert fact["hot"].event_time == early and str(fact["hot"].ad_cost) == "1.00"
+    assert fact[None].event_time == early
+    assert len(got) == len(raw)
+
+
 def test_repeated_campaign_name_resolves_to_highest_id(spark):
     cat = catalog_df(spark, [campaign(budget="100.00"), campaign(budget="200.00")])
     model = RelationalModel(events_df(spark, [event("x")]), profiles_df(spark, [profile(1)]), cat)
