@@ -138,11 +138,12 @@ def duplicate_event_report(events: DataFrame) -> DataFrame:
 
     `events` holds the delivered values as they are (see read_ad_event_log_text),
     so versions compare all twenty columns exactly, null equal to null.
-    versions = 1 means every copy is an exact re-send.  Rows are clustered on
-    event_id once; both aggregation levels reuse that partitioning.
+    versions = 1 means every copy is an exact re-send.  Both aggregation levels
+    combine map-side: copies collapse into versions before the first shuffle
+    (keyed on whole rows), and versions into ids before the second, so an id
+    sent a great many times never lands in one task.
     """
-    clustered = events.repartition("event_id")
-    per_version = clustered.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    per_version = events.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     return (per_version.groupBy("event_id")
             .agg(F.sum("_n").cast("long").alias("copies"), F.count(F.lit(1)).cast("long").alias("versions"))
             .where(F.col("copies") >= 2))
