@@ -11,8 +11,13 @@ BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when `df` has at most `max_rows` rows (counts at most max_rows + 1 rows)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when `df` has at most `max_rows` rows.
+
+    A plain count: every task counts its own rows and only the counts move,
+    whereas a global limit would first funnel rows of every partition into
+    one task.
+    """
+    return df.count() <= max_rows
 
 
 def lookup_join(left: DataFrame, lookup: DataFrame, on, how: str = "left",

@@ -182,3 +182,14 @@ def test_constraint_violations_report_each_broken_rule(spark):
         ("ad_events", "foreign_key:campaign_id"),
         ("user_interests", "primary_key"), ("campaign_interests", "foreign_key:interest_id"),
     }
+
+
+def test_lookup_join_same_rows_with_or_without_broadcast(spark):
+    from adspark.operators.lookup import fits_broadcast, lookup_join
+    left = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (None, "d")], "k int, v string")
+    lookup = spark.createDataFrame([(1, "one"), (2, "two"), (3, "three")], "k int, name string")
+    assert fits_broadcast(lookup, 3) and not fits_broadcast(lookup, 2)
+    small = sorted(lookup_join(left, lookup, "k", "left", max_rows=3).collect(), key=lambda r: r.v)
+    large = sorted(lookup_join(left, lookup, "k", "left", max_rows=2).collect(), key=lambda r: r.v)
+    assert small == large
+    assert [(r.v, r.name) for r in small] == [("a", "one"), ("b", "two"), ("c", "two"), ("d", None)]
