@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
@@ -17,16 +20,29 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
         return None
 
 
+def _parquet_can_hold(schema: T.StructType) -> bool:
+    names = [f.name.lower() for f in schema.fields]
+    text = schema.simpleString()
+    return len(set(names)) == len(names) and "void" not in text and "interval" not in text
+
+
 def materialize(df: DataFrame, eager: bool = True) -> DataFrame:
     """Compute `df` once and cut its lineage.
 
-    With a checkpoint folder configured the rows are written there (reliable
-    checkpoint, survives executor loss); otherwise they are persisted to memory
-    and disk (computed now when `eager`), and lost blocks are recomputed from
-    the plan.
+    With a checkpoint folder configured the rows are written there as a
+    Parquet table and read back, so they survive executor loss and later
+    plans scan only the columns they use, with their filters pushed into the
+    scan (a schema Parquet cannot hold is checkpointed instead).  Without one
+    they are persisted to memory and disk (computed now when `eager`), and
+    lost blocks are recomputed from the plan.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+    base = checkpoint_dir(df.sparkSession)
+    if base:
+        if not _parquet_can_hold(df.schema):
+            return df.checkpoint(eager=True)
+        location = f"{base.rstrip('/')}/materialized-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(location)
+        return df.sparkSession.read.schema(df.schema).parquet(location)
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     if eager:
         kept.count()
@@ -44,8 +60,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def work_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for job outputs under the cluster's shared checkpoint folder."""
-    import uuid
-
     base = checkpoint_dir(spark)
     if not base:
         raise RuntimeError("no shared folder: set spark.checkpoint.dir for the session")
