@@ -21,6 +21,8 @@ from adspark.llm.batches import batch
 from adspark.session import materialize, shuffle_partitions
 
 SLOTS = 4
+# Stands for a null id, and sorts before every other.
+NO_ID = -(1 << 63)
 MAX_KICKS = 200
 DIGEST_BYTES = 32
 
@@ -185,9 +187,10 @@ def live_index(rows: DataFrame, index: DataFrame | None = None, withdrawn: DataF
 
 
 def digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """`id` and the SHA-256 `digest` of each text, unchanged; null counts as empty."""
+    """`id` (NO_ID for null) and the SHA-256 `digest` of each text, unchanged; a null text counts as empty."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    return docs.select(F.col(id_col).alias("id"), F.unhex(F.sha2(text, 256)).alias("digest"))
+    known = F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID))
+    return docs.select(known.alias("id"), F.unhex(F.sha2(text, 256)).alias("digest"))
 
 
 def duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -201,13 +204,24 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     groups = live_index(rows)
     # A text with very many copies makes a skewed join, which adaptive execution splits.
     return rows.join(groups, "digest").select(
-        F.col("id").alias("doc_id"), "keep_id", F.col("n").alias("group_size"),
+        F.nullif("id", F.lit(NO_ID)).alias("doc_id"), F.nullif("keep_id", F.lit(NO_ID)).alias("keep_id"),
+        F.col("n").alias("group_size"),
         (F.col("id") == F.col("keep_id")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
     """The documents that stay, with all their columns; of rows that repeat a kept id and text, one stays."""
-    keep = (duplicate_groups(docs).where("kept").select(F.col("doc_id").alias("_keep"), "text_sha256").distinct())
-    text = F.sha2(F.coalesce(F.col("text"), F.lit("")), 256)
-    kept = docs.join(keep, (F.col("doc_id") == F.col("_keep")) & (text == F.col("text_sha256")), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    groups = materialize(duplicate_groups(docs)).select(
+        F.col("doc_id").alias("_id"), F.unhex("text_sha256").alias("_digest"), "kept")
+    repeated = groups.where("kept").groupBy("_id", "_digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    dropped, repeated = groups.where("not kept").select("_id", "_digest"), repeated.select("_id", "_digest")
+    digest = F.unhex(F.sha2(F.coalesce(docs["text"], F.lit("")), 256))
+
+    def same(other: DataFrame):
+        return docs["doc_id"].eqNullSafe(other["_id"]) & (digest == other["_digest"])
+
+    gone = dropped.unionByName(repeated)
+    once = docs.join(gone, same(gone), "left_anti")
+    # Only rows that repeat both id and text are compared with one another.
+    again = docs.join(repeated, same(repeated), "left_semi").dropDuplicates(["doc_id", "text"])
+    return once.unionByName(again)

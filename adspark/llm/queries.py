@@ -6,7 +6,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adspark.llm import exact_dedup, language, line_quality, mixing, packing, secret_scan, sharding, toxicity
+from adspark.llm import (
+    exact_dedup,
+    language,
+    line_quality,
+    mixing,
+    near_dedup,
+    packing,
+    passages,
+    secret_scan,
+    sharding,
+    toxicity,
+)
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,3 +71,13 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 def training_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How often and when a mix by source takes every document."""
     return mixing.mix_report(documents(spark, folder))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of near duplicates."""
+    return near_dedup.near_duplicates(documents(spark, folder))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without passages of 200 bytes that occur elsewhere."""
+    return passages.passage_report(documents(spark, folder))

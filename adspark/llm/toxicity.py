@@ -148,29 +148,46 @@ class _Known(dict):
         return found
 
 
-def score(docs: DataFrame, models: list[Linear], categories: list[str]) -> DataFrame:
-    """`id` and the probability `p_<category>` of each category."""
+def _predictor(models: list[Linear]):
+    """A function that gives many texts' probabilities, one list per text."""
     used = {f for m in models for f in m.weights}
+    known = _Known(used)
+
+    def predict(texts: list[bytes | None]) -> list[list[float]]:
+        if len(known) > REMEMBERED:
+            known.clear()
+        rows = []
+        for text in texts:
+            features, found = set().union(*map(known.__getitem__, (text or b"").split())), []
+            for model in models:
+                found.append(model.probability(features, found))
+            rows.append(found)
+        return rows
+
+    return predict
+
 
+def score(docs: DataFrame, models: list[Linear], categories: list[str]) -> DataFrame:
+    """`id` and the probability `p_<category>` of each category."""
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Known(used)
+        of = _predictor(models)
         for part in by_bytes(batches, "text", SLICE_BYTES):
-            if len(known) > REMEMBERED:
-                known = _Known(used)
-            rows = []
-            for text in part.column("text").to_pylist():
-                features, found = set().union(*map(known.__getitem__, (text or b"").split())), []
-                for model in models:
-                    found.append(model.probability(features, found))
-                rows.append(found)
             schema = pa.schema([part.schema.field("id"), *[(f"p_{c}", pa.float64()) for c in categories]])
-            yield batch(schema, part.column("id"), *map(list, zip(*rows)))
+            yield batch(schema, part.column("id"), *map(list, zip(*of(part.column("text").to_pylist()))))
 
     shape = ", ".join(f"`p_{c}` double" for c in categories)
     source = docs.select("id", F.col("text").cast("binary").alias("text"))
     return source.mapInArrow(predict, f"id {docs.schema['id'].dataType.simpleString()}, {shape}")
 
 
+CATEGORIES = ["low_quality", "toxic"]
+
+
+def _train_on(docs: DataFrame, labels: DataFrame) -> list[Linear]:
+    known = labels.select(F.col("doc_id").alias("id"), (1 - F.col("quality")).alias("low_quality"), "toxic")
+    return train(docs.select(F.col("doc_id").alias("id"), "text"), known, CATEGORIES)
+
+
 def toxic_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per document: doc_id, p_low_quality, p_toxic and whether it is rejected as toxic.
 
@@ -178,13 +195,23 @@ def toxic_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     judged by the absence of words.  Without any labels nothing is rejected
     and the probabilities are null.
     """
-    texts = docs.select(F.col("doc_id").alias("id"), "text")
-    known = labels.select(F.col("doc_id").alias("id"), (1 - F.col("quality")).alias("low_quality"), "toxic")
-    categories = ["low_quality", "toxic"]
-    models = train(texts, known, categories)
+    texts, models = docs.select(F.col("doc_id").alias("id"), "text"), _train_on(docs, labels)
     if models:
-        scored = score(texts, models, categories)
+        scored = score(texts, models, CATEGORIES)
     else:
-        scored = texts.select("id", *[F.lit(None).cast("double").alias(f"p_{c}") for c in categories])
+        scored = texts.select("id", *[F.lit(None).cast("double").alias(f"p_{c}") for c in CATEGORIES])
     return scored.select(F.col("id").alias("doc_id"), "p_low_quality", "p_toxic",
                          F.coalesce(F.col("p_toxic") >= REJECT_AT, F.lit(False)).alias("rejected"))
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that are not rejected, with all their columns; their texts are judged where they are read."""
+    models = _train_on(docs, labels)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        of = _predictor(models)
+        for part in by_bytes(batches, "text", SLICE_BYTES):
+            texts = part.column("text").cast(pa.binary()).to_pylist()
+            yield part.filter(pa.array([p[-1] < REJECT_AT for p in of(texts)]))
+
+    return docs.mapInArrow(keep, docs.schema) if models else docs
