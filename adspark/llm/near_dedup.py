@@ -29,7 +29,9 @@ BANDS, ROWS = 24, 4
 # A register keeps a six-bit count of leading zeros and the ten bits after the first one.
 MANTISSA = 10
 # An estimate from all registers strays from the truth by less than this, but for one pair in thousands.
-MARGIN = 0.2
+MARGIN = 0.15
+# Sets of a band with which the unconnected ones are compared in each turn after the first.
+LEADERS = 12
 SLICE_BYTES = 2 << 20
 
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 62, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -158,25 +160,34 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.select("a", "b", "ta", "tb").mapInArrow(verify, "a long, b long")
 
 
+def _leaders(members: DataFrame, turn: int) -> DataFrame:
+    """Per band with unconnected members: some of its members, drawn anew in each band and turn."""
+    # At first the smallest id leads in every band, which gives a group the same leader in most of them.
+    draws = [F.xxhash64("doc_id", "band", F.lit(turn * LEADERS + n)) for n in range(LEADERS)] if turn else [F.col("doc_id")]
+    first = [F.min(F.struct(draw.alias("draw"), "doc_id", "part")) for draw in draws]
+    found = members.groupBy("band").agg(F.min("part").alias("p"), F.max("part").alias("q"), F.array(*first).alias("l"))
+    return (found.where("p <> q").select("band", F.explode("l").alias("l"))
+            .select("band", F.col("l.doc_id").alias("leader"), F.col("l.part").alias("of")))
+
+
 def near_links(sets: DataFrame, texts: DataFrame) -> DataFrame:
     """Verified links a, b that connect the near duplicates among different sets.
 
     In each band that several sets share, all are compared with one of them,
-    the leader.  What is not yet connected is compared again with another
-    leader, drawn anew in each band and turn, until a turn finds no link: so
-    a large group costs a few comparisons for each member instead of all pairs.
+    the leader.  What is not yet connected is compared again with other
+    leaders, until a turn finds no link: so a large group costs a few
+    comparisons for each member instead of all pairs.
     """
     entries = materialize(sets.select("doc_id", F.explode("bands").alias("band")))
     shared = entries.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
     entries = materialize(entries.join(shared, "band"))
-    marks = sets.select("doc_id", "registers")
+    # Only texts that meet another one anywhere take part in what follows.
+    meeting = entries.select("doc_id").distinct()
+    marks = materialize(sets.select("doc_id", "registers").join(meeting, "doc_id"))
+    texts = materialize(texts.join(meeting, "doc_id", "left_semi"))
     members, links, tried, turn = entries.withColumn("part", F.col("doc_id")), None, None, 0
     while True:
-        order = F.xxhash64("doc_id", "band", F.lit(turn)) if turn else F.col("doc_id")
-        leaders = members.groupBy("band").agg(F.min(F.struct(order.alias("o"), "doc_id", "part")).alias("l"),
-                                              F.min("part").alias("p"), F.max("part").alias("q"))
-        leaders = leaders.where("p <> q").select("band", F.col("l.doc_id").alias("leader"), F.col("l.part").alias("of"))
-        pairs = (members.join(leaders, "band").where(F.col("part") != F.col("of"))
+        pairs = (members.join(_leaders(members, turn), "band").where(F.col("part") != F.col("of"))
                  .select(F.greatest("doc_id", "leader").alias("a"), F.least("doc_id", "leader").alias("b")).distinct())
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
@@ -189,7 +200,7 @@ def near_links(sets: DataFrame, texts: DataFrame) -> DataFrame:
         if found.isEmpty():
             return links
         turn += 1
-        parts = materialize(connected(links))
+        parts = connected(links)
         members = (entries.join(parts, entries["doc_id"] == parts["node"], "left")
                    .select("band", "doc_id", F.coalesce("component", "doc_id").alias("part")))
 
