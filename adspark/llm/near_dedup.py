@@ -31,7 +31,7 @@ MANTISSA = 10
 # An estimate from all registers strays from the truth by less than this, but for one pair in thousands.
 MARGIN = 0.15
 # Sets of a band with which the unconnected ones are compared in each turn after the first.
-LEADERS = 12
+LEADERS = 2
 SLICE_BYTES = 2 << 20
 
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 62, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
