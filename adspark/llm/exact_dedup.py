@@ -159,13 +159,14 @@ def live_index(rows: DataFrame, index: DataFrame | None = None, withdrawn: DataF
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket = LiveDigests()
         for part in batches:
-            n = part.column("n").to_numpy()
-            gone = np.flatnonzero(n == 0)
-            if len(gone):
-                bucket.delete(part.column("digest").take(pa.array(gone)).to_pylist())
-            merged = _combined(part.filter(pa.array(n > 0)))
-            if len(merged):
-                bucket.insert(merged["digest"].tolist(), merged["keep_id"].to_numpy(), merged["n"].to_numpy())
+            # A batch may hold all three steps: the earlier index, what is withdrawn, and the new rows.
+            for step in (0, 1, 2):
+                own = part.filter(pa.array(part.column("step").to_numpy() == step))
+                if own.num_rows and step == 1:
+                    bucket.delete(own.column("digest").to_pylist())
+                elif own.num_rows:
+                    merged = _combined(own)
+                    bucket.insert(merged["digest"].tolist(), merged["keep_id"].to_numpy(), merged["n"].to_numpy())
         stored = list(bucket.at.items())
         for start in range(0, len(stored), 50_000):
             digests, at = zip(*stored[start:start + 50_000])
@@ -183,7 +184,7 @@ def live_index(rows: DataFrame, index: DataFrame | None = None, withdrawn: DataF
     spread = entries.repartition(shuffle_partitions(rows.sparkSession), "digest")
     if index is not None or withdrawn is not None:
         spread = spread.sortWithinPartitions("step")
-    return spread.drop("step").mapInArrow(resolve, shape)
+    return spread.mapInArrow(resolve, shape)
 
 
 def digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
