@@ -1,6 +1,6 @@
 """Approximate statistics over the full impression fact.
 
-Distinct counts use HyperLogLog++ sketches and quantiles use Greenwald-Khanna
+Distinct counts use one HyperLogLog sketch per group and quantiles use Greenwald-Khanna
 summaries, both merged map-side, so state per group is bounded whatever the
 group's size.  Heavy viewers are found with a per-partition frequency pass
 that needs no shuffle of the impressions.
@@ -11,56 +11,32 @@ from __future__ import annotations
 from typing import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adspark.operators.lookup import lookup_join
-from adspark.session import materialize
 
-# Relative standard deviation of the distinct-count sketches: 1%, so the
-# 5% tolerance is five standard deviations.
-DISTINCT_RSD = 0.01
+# Size of the distinct-count sketches as a power of two: 2^14 registers stray by
+# less than 1%, and sketches of up to a few thousand values are all but exact.
+SKETCH_SIZE = 14
 
 # Rank accuracy of the quantile sketches: rank error at most costs / 10,000.
 QUANTILE_ACCURACY = 10_000
 
 
-# Groups whose sketch estimate is at most this many distinct values are counted
-# exactly: at small counts a single sketch collision is already a large relative error.
-EXACT_UP_TO = 1_000
+def _distinct(value_col: str) -> Column:
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(value_col, F.lit(SKETCH_SIZE))), F.lit(0)).cast("double")
 
 
-def _distinct_per_group(df: DataFrame, group_col: str, value_col: str, out_col: str, rsd: float,
-                        extra: list | None = None) -> DataFrame:
-    """Estimated distinct `value_col` per group, exact for groups estimated at most EXACT_UP_TO.
+def approx_campaign_reach(fact: DataFrame) -> DataFrame:
+    """Exact impressions and estimated distinct users per campaign."""
+    return fact.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("impressions"), _distinct("user_id").alias("reach"))
 
-    The sketch pass covers every group.  Only rows of the small groups (their
-    ids a bounded, size-checked lookup) are read again, reduced map-side to
-    distinct (group, value) pairs and counted exactly.
-    """
-    estimates = df.groupBy(group_col).agg(
-        *(extra or []), F.approx_count_distinct(value_col, rsd).cast("double").alias("_estimate"))
-    estimates = materialize(estimates)
-    small = estimates.where(F.col("_estimate") <= F.lit(EXACT_UP_TO * 1.05)).select(group_col)
-    exact = (lookup_join(df.select(group_col, value_col).where(F.col(value_col).isNotNull()), small, group_col,
-                         "left_semi")
-             .distinct().groupBy(group_col).agg(F.count(F.lit(1)).cast("double").alias("_exact")))
-    joined = estimates.join(exact, group_col, "left")
-    return joined.withColumn(out_col, F.coalesce(F.col("_exact"), F.col("_estimate"))).drop("_estimate", "_exact")
-
-
-def approx_campaign_reach(fact: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Exact impressions and estimated distinct users per campaign (exact for small campaigns)."""
-    return _distinct_per_group(fact, "campaign_id", "user_id", "reach", rsd,
-                               [F.count(F.lit(1)).alias("impressions")]).select("campaign_id", "impressions", "reach")
-
-
-def approx_daily_active_users(fact: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct active users per calendar day (exact for small days)."""
-    days = fact.select(F.to_date("event_time").alias("event_date"), "user_id")
-    return _distinct_per_group(days, "event_date", "user_id", "active_users", rsd).select(
-        "event_date", "active_users")
+
+def approx_daily_active_users(fact: DataFrame) -> DataFrame:
+    """Estimated distinct active users per calendar day."""
+    return fact.groupBy(F.to_date("event_time").alias("event_date")).agg(_distinct("user_id").alias("active_users"))
 
 
 def approx_cost_quantiles(fact: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -8,7 +8,8 @@ fact row or a rejection carrying the first rule it breaks, in this order:
 3. ``invalid_value`` - event_timestamp null, or a negative bid, cost or revenue;
 4. ``duplicate_event_id`` - another row with this event_id passing 1-3 won,
    the winner having the smallest event_timestamp, ties going to the smallest
-   row by all raw columns in order (nulls first).
+   row by all raw columns in order (nulls first).  Columns compare as they were
+   delivered; the click time is read from its text once the winner is known.
 
 Hence fact rows + rejected rows = raw rows, repeated rows counted.
 """
@@ -18,12 +19,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adspark.functions.text import click_flag
+from adspark.functions.text import click_flag, parse_click_time
 from adspark.operators.lookup import lookup_join
 from adspark.schemas import AD_EVENT_LOG, FACT_COLUMNS
 
 RAW_COLUMNS = [f.name for f in AD_EVENT_LOG.fields]
 
+# What the fact and the quarantine need of a classified row.
+USED_COLUMNS = ["event_id", "campaign_name", "campaign_id", "user_id", "device", "location", "event_timestamp",
+                "bid_amount", "ad_cost", "ad_revenue", "was_clicked", "click_timestamp", "reason"]
+
 REASONS = ["unknown_campaign", "unknown_user", "invalid_value", "duplicate_event_id"]
 
 # Largest number of copies of one repeated row that a single output row expands into.
@@ -57,8 +62,7 @@ def winner_order() -> list:
 def classify_events(events: DataFrame, campaigns: DataFrame, users: DataFrame) -> DataFrame:
     """Every raw row with its campaign_id and `reason` (null when it becomes a fact row).
 
-    Campaign and user checks are lookups (broadcast when their checked size
-    allows).  Repeated ids are found by an aggregate over the event_id column
+    Campaign and user checks are lookups (see `lookup_join`).  Repeated ids are found by an aggregate over the event_id column
     alone, combined map-side, so a hot id is reduced before its shuffle.  Rows
     of other ids are final after the lookups and move through no row shuffle;
     only rows of repeated ids are resolved (see `_resolve_repeats`).
@@ -113,7 +117,7 @@ def fact_rows(classified: DataFrame) -> DataFrame:
         F.col("event_timestamp").alias("event_time"),
         "bid_amount", "ad_cost", "ad_revenue",
         click_flag(F.col("was_clicked")).alias("was_clicked"),
-        F.col("click_timestamp").alias("click_time"),
+        parse_click_time(F.col("click_timestamp").cast("string")).alias("click_time"),
         "location",
     ).select(*FACT_COLUMNS)
 

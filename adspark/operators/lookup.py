@@ -1,32 +1,15 @@
-"""Joins against dimension-like tables with a size-checked broadcast."""
+"""Joins of impressions with dimension-like tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest number of rows a lookup side may have to be broadcast.  Lookup rows
-# are a key and an id or two (tens of bytes), so this stays within tens of MB.
-BROADCAST_ROW_LIMIT = 1_000_000
 
+def lookup_join(left: DataFrame, lookup: DataFrame, on, how: str = "left") -> DataFrame:
+    """Join `left` to a lookup table whose size is not known beforehand.
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when `df` has at most `max_rows` rows.
-
-    A plain count: every task counts its own rows and only the counts move,
-    whereas a global limit would first funnel rows of every partition into
-    one task.
-    """
-    return df.count() <= max_rows
-
-
-def lookup_join(left: DataFrame, lookup: DataFrame, on, how: str = "left",
-                max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join `left` to `lookup`, broadcasting the lookup only when its row count is checked small.
-
-    Beyond the limit the join is left to the planner (sort-merge with adaptive
-    skew splitting), so a lookup that grows with the data never overloads
-    executor memory.
+    There is no hint: adaptive execution measures the lookup in bytes while the
+    query runs, broadcasts it when it fits the session's threshold, and
+    otherwise splits skewed partitions of a sort-merge join.
     """
-    side = F.broadcast(lookup) if fits_broadcast(lookup, max_rows) else lookup
-    return left.join(side, on, how)
+    return left.join(lookup, on, how)

@@ -9,7 +9,8 @@ ev AS (
          ad_slot_size, user_id, device, location, event_timestamp, bid_amount, ad_cost, was_clicked,
          CASE WHEN regexp_full_match(click_timestamp, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
               THEN TRY_CAST(click_timestamp AS TIMESTAMP) END AS click_timestamp,
-         ad_revenue, budget, remaining_budget
+         ad_revenue, budget, remaining_budget, targeting_age AS raw_age, targeting_interest AS raw_interest,
+         targeting_country AS raw_country, click_timestamp AS raw_click
   FROM ad_event_log
 ),
 cat AS (
@@ -115,10 +116,10 @@ classified AS (
          CASE WHEN reason0 IS NULL AND row_number() OVER (PARTITION BY event_id ORDER BY reason0 IS NOT NULL,
                 event_timestamp NULLS FIRST, event_id NULLS FIRST, advertiser_name NULLS FIRST,
                 campaign_name NULLS FIRST, campaign_start_date NULLS FIRST, campaign_end_date NULLS FIRST,
-                targeting_age NULLS FIRST, targeting_interest NULLS FIRST, targeting_country NULLS FIRST,
+                raw_age NULLS FIRST, raw_interest NULLS FIRST, raw_country NULLS FIRST,
                 ad_slot_size NULLS FIRST, user_id NULLS FIRST, device NULLS FIRST, location NULLS FIRST,
                 event_timestamp NULLS FIRST, bid_amount NULLS FIRST, ad_cost NULLS FIRST, was_clicked NULLS FIRST,
-                click_timestamp NULLS FIRST, ad_revenue NULLS FIRST, budget NULLS FIRST,
+                raw_click NULLS FIRST, ad_revenue NULLS FIRST, budget NULLS FIRST,
                 remaining_budget NULLS FIRST) > 1
               THEN 'duplicate_event_id' ELSE reason0 END AS reason
   FROM prechecked

@@ -189,22 +189,17 @@ def targeting_match_rate(fact: DataFrame, campaigns: DataFrame, users: DataFrame
     per campaign it saw.
     """
     pairs = fact.groupBy("campaign_id", "user_id").agg(F.count(F.lit(1)).alias("_n"))
-    shared = (pairs.select("campaign_id", "user_id")
-              .join(campaign_interests, "campaign_id", "inner")
-              .join(user_interests, ["user_id", "interest_id"], "left_semi")
-              .select("campaign_id", "user_id").distinct()
-              .withColumn("_shares_interest", F.lit(True)))
-    wants_interest = campaign_interests.select("campaign_id").distinct().withColumn("_wants_interest", F.lit(True))
+    wanted = campaign_interests.groupBy("campaign_id").agg(F.collect_set("interest_id").alias("_wanted"))
+    liked = user_interests.groupBy("user_id").agg(F.collect_set("interest_id").alias("_liked"))
     targets = campaigns.select("campaign_id", "targeting_age_min", "targeting_age_max", "targeting_location_id")
     viewers = users.select("user_id", "age", "location_id")
     joined = lookup_join(pairs, targets, "campaign_id", "left")
-    joined = lookup_join(joined, wants_interest, "campaign_id", "left")
-    joined = lookup_join(joined, viewers, "user_id", "left")
-    joined = joined.join(shared, ["campaign_id", "user_id"], "left")
+    joined = lookup_join(joined, wanted, "campaign_id", "left")
+    joined = lookup_join(joined, lookup_join(viewers, liked, "user_id", "left"), "user_id", "left")
     age_ok = ((F.col("targeting_age_min").isNull() | (F.col("age") >= F.col("targeting_age_min")))
               & (F.col("targeting_age_max").isNull() | (F.col("age") <= F.col("targeting_age_max"))))
     loc_ok = F.col("targeting_location_id").isNull() | (F.col("location_id") == F.col("targeting_location_id"))
-    interest_ok = F.col("_wants_interest").isNull() | F.col("_shares_interest").isNotNull()
+    interest_ok = F.col("_wanted").isNull() | F.arrays_overlap("_wanted", "_liked")
     matched = F.coalesce(age_ok & loc_ok & interest_ok, F.lit(False))
     per_campaign = joined.groupBy("campaign_id").agg(
         F.sum("_n").cast("long").alias("impressions"),

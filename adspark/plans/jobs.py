@@ -12,6 +12,7 @@ Stored layout under a warehouse folder:
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from adspark.operators.events import classify_events, fact_rows, rejected_rows
 from adspark.plans.model import Deliveries, RelationalModel
 from adspark.schemas import FACT_COLUMNS
 from adspark.session import materialize
-from adspark.sources.tables import clustered, current_version, replace_tables, write_partitioned
+from adspark.sources.tables import _fs, clustered, current_version, replace_tables, write_partitioned
 
 MODEL = "model"
 ROLLUPS = "rollups"
@@ -53,8 +54,25 @@ class StoredModel:
 
     def table(self, name: str) -> DataFrame:
         df = self.spark.read.parquet(f"{self.version}/{name}")
+        if name == "rejected_ad_events":
+            later = [p for paths in self.finished_deliveries().values() for p in paths]
+            return df.unionByName(self.spark.read.schema(df.schema).parquet(*later)) if later else df
         return df.select(*FACT_COLUMNS) if name == "ad_events" else df
 
+    def new_rejections(self, delivery: str) -> str:
+        """A fresh folder for the rejections of a later delivery; one left by a stopped run is never reused."""
+        return f"{self.version}/rejected_later/{delivery}/{uuid.uuid4().hex}"
+
+    def finished_deliveries(self) -> dict[str, list[str]]:
+        """Later deliveries by name, with the folder of their rejections, once these are completely written."""
+        fs, _, jvm = _fs(self.spark, self.version)
+        done = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{self.version}/rejected_later/*/*/_SUCCESS")) or []
+        finished: dict[str, list[str]] = {}
+        for status in done:
+            folder = status.getPath().getParent()
+            finished.setdefault(folder.getParent().getName(), []).append(folder.toString())
+        return finished
+
 
 def load_relational_model(spark: SparkSession, deliveries: Deliveries, warehouse: str) -> DataFrame:
     """Read the raw deliveries, write the eight tables and the rejected events, report the counts.
@@ -121,24 +139,27 @@ def load_daily_rollups(spark: SparkSession, warehouse: str) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-def apply_event_backfill(spark: SparkSession, warehouse: str, backfill: DataFrame) -> list:
+def apply_event_backfill(spark: SparkSession, warehouse: str, backfill: DataFrame, delivery: str = "backfill") -> list:
     """Merge a late impression delivery into the stored fact and refresh the affected rollup dates.
 
     Incoming rows go through the fact rules with the loaded campaigns and
-    users; their rejections are appended to the quarantine with reasons;
-    valid rows with unseen event ids are appended to the fact; and every
-    rollup date that gained events is recomputed from the merged fact and
-    replaced whole.  Loaded events keep their first version, so re-sent
-    events change nothing and applying the same delivery again adds nothing.
-    Returns the refreshed dates (a calendar-bounded list).
+    users.  Valid rows with unseen event ids are appended to the fact, so
+    loaded events keep their first version.  Then every rollup date that the
+    delivery touches is recomputed from the merged fact and replaced whole.
+    The delivery's rejections are stored last, under its name, and mark it as
+    finished: applying it again changes nothing, and after a stop at any point
+    a rerun completes what is missing.  Returns the refreshed dates (a
+    calendar-bounded list).
     """
     stored = StoredModel(spark, warehouse)
+    if delivery in stored.finished_deliveries():
+        return []
     existing = stored.table("ad_events")
     classified = materialize(classify_events(backfill, stored.table("campaigns"), stored.table("users")))
-    fresh = materialize(merges.new_backfill_events(existing, fact_rows(classified)))
+    incoming = fact_rows(classified)
     dates = [r["event_date"] for r in
-             fresh.select(F.to_date("event_time").alias("event_date")).distinct().collect()]
-    rejected_rows(classified).write.mode("append").parquet(f"{stored.version}/rejected_ad_events")
+             incoming.select(F.to_date("event_time").alias("event_date")).distinct().collect()]
+    fresh = materialize(merges.new_backfill_events(existing, incoming))
     (clustered(fresh.withColumn("event_date", F.to_date("event_time")), ["event_date"])
         .write.mode("append").partitionBy("event_date").parquet(f"{stored.version}/ad_events"))
     if dates:
@@ -146,4 +167,5 @@ def apply_event_backfill(spark: SparkSession, warehouse: str, backfill: DataFram
         touched = (spark.read.parquet(f"{stored.version}/ad_events")
                    .where(F.col("event_date").isin(dates)).select(*FACT_COLUMNS))
         store_rollups(compute_rollups(touched, stored.table("campaigns"), stored.table("locations")), warehouse)
+    rejected_rows(classified).write.parquet(stored.new_rejections(delivery))
     return sorted(dates)

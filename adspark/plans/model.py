@@ -18,7 +18,7 @@ from adspark.operators import dimensions as dims
 from adspark.operators import events as ev
 from adspark.session import materialize
 from adspark.sources.readers import (
-    read_ad_event_log,
+    read_ad_event_log_text,
     read_campaign_catalog,
     read_user_profile_updates,
     read_user_profiles,
@@ -63,7 +63,7 @@ class RelationalModel:
     @staticmethod
     def read(spark: SparkSession, deliveries: Deliveries, materialize_events: bool = False) -> "RelationalModel":
         return RelationalModel(
-            read_ad_event_log(spark, deliveries.events, deliveries.fmt),
+            read_ad_event_log_text(spark, deliveries.events, deliveries.fmt),
             read_user_profiles(spark, deliveries.profiles, deliveries.fmt),
             read_campaign_catalog(spark, deliveries.catalog, deliveries.fmt),
             materialize_events,
@@ -109,7 +109,7 @@ class RelationalModel:
     @cached_property
     def classified_events(self) -> DataFrame:
         classified = ev.classify_events(self.raw_events, self.campaigns, self.users)
-        return materialize(classified) if self._materialize_events else classified
+        return materialize(classified.select(*ev.USED_COLUMNS)) if self._materialize_events else classified
 
     @cached_property
     def fact(self) -> DataFrame:
@@ -175,4 +175,4 @@ def read_profile_updates(spark: SparkSession, deliveries: Deliveries) -> DataFra
 
 
 def read_backfill(spark: SparkSession, deliveries: Deliveries) -> DataFrame:
-    return read_ad_event_log(spark, deliveries.backfill, deliveries.fmt)
+    return read_ad_event_log_text(spark, deliveries.backfill, deliveries.fmt)

@@ -70,14 +70,18 @@ def stored_impressions(spark: SparkSession, warehouse: str) -> DataFrame:
     return docs.flatten_session_documents(spark.read.parquet(f"{version}/sessions"))
 
 
+def nested_interactions(impressions: DataFrame, user_id=None) -> DataFrame:
+    """Each impression as a struct beside its user and session."""
+    return docs.user_interactions(impressions, user_id).select(
+        "user_id", "session_id", F.struct(*docs.IMPRESSION_FIELDS).alias("impression"))
+
+
 def run_engagement_queries(spark: SparkSession, warehouse: str, out_folder: str, user_id=None,
                            advertiser_name=None, as_of=docs.DEFAULT_AS_OF) -> DataFrame:
     """Run the five engagement queries over the stored documents; each result is written as JSON lines."""
     imp = stored_impressions(spark, warehouse)
-    interactions = docs.user_interactions(imp, user_id).select(
-        "user_id", "session_id", F.struct(*docs.IMPRESSION_FIELDS).alias("impression"))
     results = {
-        "all_interactions": interactions,
+        "all_interactions": nested_interactions(imp, user_id),
         "last_sessions": docs.last_user_sessions(imp, user_id),
         "clicks_last_24h": docs.hourly_campaign_clicks(imp, as_of, 24, advertiser_name),
         "ad_fatigue_users": docs.ad_fatigue_pairs(imp),

@@ -216,6 +216,13 @@ def top_clicked_campaigns_per_user(spark: SparkSession, folder: str) -> DataFram
     return documents.top_clicked_campaigns_per_user(_impressions(spark, folder))
 
 
+def load_user_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and store the engagement documents; returns the users' documents read back."""
+    d = Deliveries.in_folder(folder)
+    return spark.read.parquet(
+        f"{reporting.load_user_documents(spark, d.events, d.profiles, work_folder(spark, 'warehouse'))}/users")
+
+
 def run_engagement_queries(spark: SparkSession, folder: str) -> DataFrame:
     d = Deliveries.in_folder(folder)
     warehouse = work_folder(spark, "warehouse")
@@ -225,26 +232,31 @@ def run_engagement_queries(spark: SparkSession, folder: str) -> DataFrame:
 
 # Rollups ---------------------------------------------------------------------
 
+def _stored_rollup(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Store one rollup by date and return it as read back, so that a date filter skips the other dates."""
+    m, warehouse = _model(spark, folder), work_folder(spark, "warehouse")
+    jobs.store_rollups({name: jobs.compute_rollups(m.fact, m.campaigns, m.locations)[name]}, warehouse)
+    return jobs.read_rollup(spark, warehouse, name)
+
+
 def campaign_daily_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return rollups.campaign_daily_performance(_model(spark, folder).fact)
+    return _stored_rollup(spark, folder, "campaign_daily_performance")
 
 
 def advertiser_daily_spend(spark: SparkSession, folder: str) -> DataFrame:
-    m = _model(spark, folder)
-    return rollups.advertiser_daily_spend(m.fact, m.campaigns)
+    return _stored_rollup(spark, folder, "advertiser_daily_spend")
 
 
 def user_engagement_history(spark: SparkSession, folder: str) -> DataFrame:
-    return rollups.user_engagement_history(_model(spark, folder).fact)
+    return _stored_rollup(spark, folder, "user_engagement_history")
 
 
 def user_clicks_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return rollups.user_clicks_daily(_model(spark, folder).fact)
+    return _stored_rollup(spark, folder, "user_clicks_daily")
 
 
 def advertiser_region_spend(spark: SparkSession, folder: str) -> DataFrame:
-    m = _model(spark, folder)
-    return rollups.advertiser_region_spend(m.fact, m.campaigns, m.locations)
+    return _stored_rollup(spark, folder, "advertiser_region_spend")
 
 
 def daily_campaign_ctr(spark: SparkSession, folder: str) -> DataFrame:
@@ -363,9 +375,9 @@ def write_report_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_result_json(spark: SparkSession, folder: str) -> DataFrame:
-    """Each user's last sessions written as JSON lines and read back."""
-    path = f"{work_folder(spark, 'results')}/last_sessions"
-    writers.write_result_json(last_user_sessions(spark, folder), path)
+    """Every impression, nested under its user and session, written as JSON lines and read back."""
+    path = f"{work_folder(spark, 'results')}/all_interactions"
+    writers.write_result_json(reporting.nested_interactions(_impressions(spark, folder)), path)
     return spark.read.json(path)
 
 

@@ -86,6 +86,14 @@ def read_ad_event_log_text(spark: SparkSession, path: str, fmt: str = "parquet")
         df = _load(spark, path, fmt, T.StructType([T.StructField(f.name, T.StringType()) for f in raw_fields]))
     else:
         df = _load(spark, path, fmt, None)
+    return bind_event_rows(df)
+
+
+def bind_event_rows(df: DataFrame) -> DataFrame:
+    """Bind twenty delivered columns by position, their values untouched."""
+    raw_fields = schemas.AD_EVENT_LOG_RAW.fields
+    if len(df.columns) < len(raw_fields):
+        raise ValueError(f"impression delivery has {len(df.columns)} columns, expected {len(raw_fields)}")
     return df.select(*[_typed(F.col(f"`{df.columns[i]}`"), f.dataType).alias(f.name)
                        for i, f in enumerate(raw_fields)])
 

@@ -57,7 +57,9 @@ def write_result_json(df: DataFrame, path: str) -> None:
 
 def _as_text(field: T.StructField) -> Column:
     col = F.col(f"`{field.name}`")
-    if isinstance(field.dataType, (T.TimestampType, T.TimestampNTZType)):
+    if isinstance(field.dataType, T.TimestampNTZType):
+        text = F.left(col.cast("string"), F.lit(19))
+    elif isinstance(field.dataType, T.TimestampType):
         text = F.date_format(col, "yyyy-MM-dd HH:mm:ss")
     elif isinstance(field.dataType, (T.ArrayType, T.StructType, T.MapType)):
         text = F.to_json(col)

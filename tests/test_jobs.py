@@ -5,9 +5,12 @@ import glob
 import json
 import os
 
+import pytest
+
 from adspark.operators import rollups
 from adspark.plans import jobs, reporting
 from adspark.plans.model import Deliveries, read_backfill
+from adspark.session import materialize
 from adspark.sources import tables, writers
 from conftest import data_folder
 
@@ -61,7 +64,11 @@ def test_load_is_repeatable_and_counts_add_up(spark, scratch):
          "ad_events", "rejected_ad_events"])
 
 
-def test_backfill_merge_and_refresh(spark, scratch):
+def _stop(*_):
+    raise InterruptedError
+
+
+def test_backfill_merge_and_refresh(spark, scratch, monkeypatch):
     folder = data_folder("sf0.001")
     d = Deliveries.in_folder(folder)
     jobs.load_relational_model(spark, d, scratch).collect()
@@ -69,10 +76,20 @@ def test_backfill_merge_and_refresh(spark, scratch):
     before = jobs.read_rollup(spark, scratch, "campaign_daily_performance")
     before_rows = {(r.campaign_id, r.event_date): tuple(r) for r in before.collect()}
     backfill = read_backfill(spark, d)
+    loaded = materialize(jobs.StoredModel(spark, scratch).table("ad_events"))
+    # A run that stops once the fact is written leaves the rest to the next one.
+    store = jobs.store_rollups
+    monkeypatch.setattr(jobs, "store_rollups", _stop)
+    with pytest.raises(InterruptedError):
+        jobs.apply_event_backfill(spark, scratch, backfill)
+    monkeypatch.setattr(jobs, "store_rollups", store)
     dates = jobs.apply_event_backfill(spark, scratch, backfill)
     merged = jobs.StoredModel(spark, scratch).table("ad_events")
     assert merged.count() == merged.select("event_id").distinct().count()
+    rejected = jobs.StoredModel(spark, scratch).table("rejected_ad_events").count()
     again = jobs.apply_event_backfill(spark, scratch, backfill)
+    assert jobs.StoredModel(spark, scratch).table("rejected_ad_events").count() == rejected
+    assert loaded.exceptAll(merged).isEmpty()
     assert again == [] and jobs.StoredModel(spark, scratch).table("ad_events").count() == merged.count()
     after = {(r.campaign_id, r.event_date): tuple(r)
              for r in jobs.read_rollup(spark, scratch, "campaign_daily_performance").collect()}

@@ -184,12 +184,13 @@ def test_constraint_violations_report_each_broken_rule(spark):
     }
 
 
-def test_lookup_join_same_rows_with_or_without_broadcast(spark):
-    from adspark.operators.lookup import fits_broadcast, lookup_join
-    left = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (None, "d")], "k int, v string")
-    lookup = spark.createDataFrame([(1, "one"), (2, "two"), (3, "three")], "k int, name string")
-    assert fits_broadcast(lookup, 3) and not fits_broadcast(lookup, 2)
-    small = sorted(lookup_join(left, lookup, "k", "left", max_rows=3).collect(), key=lambda r: r.v)
-    large = sorted(lookup_join(left, lookup, "k", "left", max_rows=2).collect(), key=lambda r: r.v)
-    assert small == large
-    assert [(r.v, r.name) for r in small] == [("a", "one"), ("b", "two"), ("c", "two"), ("d", None)]
+def test_ties_compare_delivered_values(spark):
+    """Two copies at one time: the delivered click text decides, not the time read from it."""
+    from adspark import schemas
+    from adspark.operators.events import ad_event_fact
+    rows = [event(click_ts=text, clicked="True", device=device)
+            for text, device in (("N/A", "Mobile"), ("2025-03-10 12:00:00", "Mobile"))]
+    log = spark.createDataFrame(rows, schemas.AD_EVENT_LOG_RAW)
+    campaigns = spark.createDataFrame([(1, "Campaign_1")], "campaign_id int, campaign_name string")
+    fact = ad_event_fact(log, campaigns, spark.createDataFrame([(1,)], "user_id long")).collect()
+    assert [str(r.click_time) for r in fact] == ["2025-03-10 12:00:00"]
