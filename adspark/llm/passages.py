@@ -17,7 +17,6 @@ corpus by name would move many times its size; instead:
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
