@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 FEATURES = ["campaign", "device", "location", "hour", "weekday", "age_band", "gender", "home_location"]
 
-# Width of the hashed feature vector.
-HASH_WIDTH = 1 << 14
+# Width of the hashed feature vector: many times the number of campaigns, so that few share a slot.
+HASH_WIDTH = 1 << 20
 
 # Share of impressions held out for evaluation (by event id hash).
 HOLDOUT_SHARE = 0.2
@@ -55,8 +55,10 @@ def train_click_model(features: DataFrame, reg: float = 0.01, max_iter: int = 50
     """Fit the hashed-feature logistic regression on the non-held-out rows."""
     hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=HASH_WIDTH,
                            categoricalCols=FEATURES)
+    # Without standardization a rare value, such as a small campaign, is held as close to zero as a common one;
+    # with it, the few clicks of rare values would be learnt by heart.
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=max_iter,
-                            elasticNetParam=0.0)
+                            elasticNetParam=0.0, standardization=False)
     return Pipeline(stages=[hasher, lr]).fit(features.where(~F.col("holdout")))
 
 

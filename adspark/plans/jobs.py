@@ -5,6 +5,8 @@ Stored layout under a warehouse folder:
 * ``<warehouse>/model/version=<v>/<table>``: the eight relational tables and
   ``rejected_ad_events``, replaced together (one commit per load).  The fact
   ``ad_events`` is partitioned by ``event_date`` so date-bounded reads prune.
+* ``<warehouse>/model/version=<v>/updated_users``: the users after later profile
+  deliveries, once there are any.
 * ``<warehouse>/rollups/<rollup>``: the five day-keyed rollups, partitioned by
   date, refreshed date by date with dynamic partition overwrite.
 * ``<warehouse>/documents/version=<v>/{users,sessions}``: engagement documents.
@@ -23,7 +25,7 @@ from adspark.operators.events import classify_events, fact_rows, rejected_rows
 from adspark.plans.model import Deliveries, RelationalModel
 from adspark.schemas import FACT_COLUMNS
 from adspark.session import materialize
-from adspark.sources.tables import _fs, clustered, current_version, replace_tables, write_partitioned
+from adspark.sources.tables import _fs, clustered, current_version, replace_table, replace_tables, write_partitioned
 
 MODEL = "model"
 ROLLUPS = "rollups"
@@ -51,9 +53,12 @@ class StoredModel:
         self.version = current_version(spark, self.location)
         if self.version is None:
             raise FileNotFoundError(f"no committed relational load in {warehouse}")
+        # Users as later profile deliveries left them; they belong to this load and end with it.
+        self.updated_users = f"{self.version}/updated_users"
 
     def table(self, name: str) -> DataFrame:
-        df = self.spark.read.parquet(f"{self.version}/{name}")
+        updated = current_version(self.spark, self.updated_users) if name == "users" else None
+        df = self.spark.read.parquet(updated or f"{self.version}/{name}")
         if name == "rejected_ad_events":
             later = [p for paths in self.finished_deliveries().values() for p in paths]
             return df.unionByName(self.spark.read.schema(df.schema).parquet(*later)) if later else df
@@ -139,6 +144,19 @@ def load_daily_rollups(spark: SparkSession, warehouse: str) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+def apply_profile_updates(spark: SparkSession, warehouse: str, updates: DataFrame) -> DataFrame:
+    """Merge a later profile delivery into the stored users; returns the users now stored.
+
+    The merged table is written beside the old one and takes its place once it
+    is complete, so a stopped run leaves the old users, and applying a delivery
+    again gives the same table.
+    """
+    stored = StoredModel(spark, warehouse)
+    merged = merges.upsert_user_profiles(stored.table("users"), updates, stored.table("locations"))
+    replace_table(merged, stored.updated_users)
+    return stored.table("users")
+
+
 def apply_event_backfill(spark: SparkSession, warehouse: str, backfill: DataFrame, delivery: str = "backfill") -> list:
     """Merge a late impression delivery into the stored fact and refresh the affected rollup dates.
 

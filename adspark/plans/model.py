@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adspark.operators import dimensions as dims
 from adspark.operators import events as ev
@@ -142,14 +143,23 @@ _LOADED: dict = {}
 
 
 def _fingerprint(spark: SparkSession, deliveries: Deliveries) -> tuple:
-    """(path, length, modification time) of each delivery, so a changed delivery is never served stale."""
+    """Length and modification time of each delivery, so a changed delivery is never served stale.
+
+    A folder's own time need not change when a file inside it does, so Spark
+    lists its files and combines their names, lengths and times.
+    """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     marks = []
     for path in (deliveries.events, deliveries.profiles, deliveries.catalog):
         p = jvm.org.apache.hadoop.fs.Path(path)
         status = p.getFileSystem(conf).getFileStatus(p)
-        marks.append((path, status.getLen(), status.getModificationTime()))
+        if status.isDirectory():
+            files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+            marks.append((path, *files.agg(F.count(F.lit(1)), F.bit_xor(
+                F.xxhash64("path", "length", "modificationTime"))).first()))
+        else:
+            marks.append((path, status.getLen(), status.getModificationTime()))
     return tuple(marks)
 
 

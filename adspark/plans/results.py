@@ -17,6 +17,7 @@ from adspark.plans import jobs, reporting
 from adspark.plans.model import Deliveries, RelationalModel, loaded_model, read_backfill, read_profile_updates
 from adspark.session import work_folder
 from adspark.sources import readers, writers
+from adspark.sources.tables import replace_tables
 
 
 def _model(spark: SparkSession, folder: str) -> RelationalModel:
@@ -315,9 +316,9 @@ def refresh_campaign_daily_after_backfill(spark: SparkSession, folder: str) -> D
 
 
 def upsert_user_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    m = _model(spark, folder)
-    updates = read_profile_updates(spark, Deliveries.in_folder(folder))
-    return merges.upsert_user_profiles(m.users, updates, m.locations)
+    m, warehouse = _model(spark, folder), work_folder(spark, "warehouse")
+    replace_tables({"users": m.users, "locations": m.locations}, f"{warehouse}/{jobs.MODEL}")
+    return jobs.apply_profile_updates(spark, warehouse, read_profile_updates(spark, Deliveries.in_folder(folder)))
 
 
 def insert_new_user_profiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,6 +36,8 @@ def write_report_csv(df: DataFrame, path: str, order_by: list | None = None, ind
     (out.repartition(1).sortWithinPartitions(*sort_key).write
         .option("header", True).option("nullValue", "").option("emptyValue", "")
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+        # The report is one file, also where the session splits files by number of rows.
+        .option("maxRecordsPerFile", 0)
         .mode("errorifexists").csv(staging))
     fs, staging_path, jvm = _fs(spark, staging)
     parts = [s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-")]

@@ -1,14 +1,15 @@
 """Stored tables, writers and the batch jobs on a small delivery."""
 
 import csv
+import dataclasses
 import glob
 import json
 import os
 
 import pytest
 
-from adspark.operators import rollups
-from adspark.plans import jobs, reporting
+from adspark.operators import merges, rollups
+from adspark.plans import jobs, model, reporting
 from adspark.plans.model import Deliveries, read_backfill
 from adspark.session import materialize
 from adspark.sources import tables, writers
@@ -33,6 +34,16 @@ def test_report_csv_has_unnamed_zero_based_index(spark, scratch):
     assert lines == [["", "id", "name", "x"], ["0", "1", "a", "1.5"], ["1", "2", "b", ""]]
 
 
+def test_report_csv_keeps_all_rows_where_files_are_split(spark, scratch):
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 2)
+    try:
+        writers.write_report_csv(spark.range(7), f"{scratch}/r.csv", ["id"])
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    with open(f"{scratch}/r.csv") as fh:
+        assert list(csv.reader(fh)) == [["", "id"]] + [[str(k), str(k)] for k in range(7)]
+
+
 def test_json_keeps_nulls_and_formats_time(spark, scratch):
     import datetime as dt
     df = spark.createDataFrame([(1, dt.datetime(2025, 3, 1, 10, 0, 5), None)], "u int, t timestamp_ntz, s string")
@@ -64,6 +75,32 @@ def test_load_is_repeatable_and_counts_add_up(spark, scratch):
          "ad_events", "rejected_ad_events"])
 
 
+def test_changed_file_in_a_delivery_folder_is_noticed(spark, scratch):
+    paths = {}
+    for name in ("events", "profiles", "catalog"):
+        paths[name] = f"{scratch}/{name}"
+        spark.range(3).coalesce(1).write.parquet(paths[name])
+    d = dataclasses.replace(Deliveries.in_folder(scratch), **paths)
+    before = model._fingerprint(spark, d)
+    assert model._fingerprint(spark, d) == before
+    part = glob.glob(f"{paths['profiles']}/part-*")[0]
+    os.utime(part, (1_000_000_000, 1_000_000_000))
+    assert model._fingerprint(spark, d) != before
+
+
+def test_profile_updates_are_stored_and_repeatable(spark, scratch):
+    d = Deliveries.in_folder(data_folder("odd"))
+    jobs.load_relational_model(spark, d, scratch).collect()
+    stored, updates = jobs.StoredModel(spark, scratch), model.read_profile_updates(spark, d)
+    old = stored.table("users")
+    expected = merges.upsert_user_profiles(old, updates, stored.table("locations"))
+    once = jobs.apply_profile_updates(spark, scratch, updates)
+    assert once.exceptAll(expected).isEmpty() and expected.exceptAll(once).isEmpty()
+    assert not once.exceptAll(old).isEmpty()
+    twice = jobs.apply_profile_updates(spark, scratch, updates)
+    assert twice.exceptAll(once).isEmpty() and once.exceptAll(twice).isEmpty()
+
+
 def _stop(*_):
     raise InterruptedError
 

@@ -87,7 +87,7 @@ def test_click_model_beats_base_rate_on_holdout(spark):
         return -(math.log(p) if y else math.log(1 - p))
     model_loss = sum(logloss(r.click_probability, r.was_clicked) for r in scored) / len(scored)
     base_loss = sum(logloss(base, r.was_clicked) for r in scored) / len(scored)
-    assert model_loss <= base_loss * 1.05
+    assert model_loss < base_loss
 
 
 def test_report_plans_stay_in_the_jvm(spark):
