@@ -34,11 +34,16 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 
 @dataclass(frozen=True)
 class Model:
-    """Log frequencies per language of words and, by length, of character runs; words are marked at both ends."""
+    """What is known of words and of character runs; in runs, words are marked at both ends.
+
+    Both name a row of `table`: the log frequency in each language, less the
+    mean of the row.  Row 0 is zero and stands for what is unknown.
+    """
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    runs: dict[str, np.ndarray]
+    words: dict[str, int]
+    runs: dict[str, int]
+    table: np.ndarray
 
 
 def train(docs: DataFrame) -> Model:
@@ -58,19 +63,22 @@ def train(docs: DataFrame) -> Model:
     counted = every.groupBy("word", "lang").agg(F.sum("n").alias("n"))
     languages = sorted(r["lang"] for r in words.select("lang").distinct().collect())
     # The sample is bounded, and with it both tables of frequencies.
-    model = Model(languages, _frequencies(words, languages), _frequencies(counted, languages))
+    known, of_words = _frequencies(words, languages)
+    shorter, of_runs = _frequencies(counted, languages)
     words.unpersist()
-    return model
+    table = np.concatenate([np.zeros((1, len(languages))), of_words, of_runs])
+    return Model(languages, {w: 1 + k for k, w in enumerate(known)},
+                 {r: 1 + len(known) + k for k, r in enumerate(shorter)}, table)
 
 
 def _run(text, n: int, start):
     return F.substring(text, start, F.lit(n))
 
 
-def _frequencies(counts: DataFrame, languages: list[str]) -> dict[str, np.ndarray]:
-    wide = counts.groupBy("word").pivot("lang", languages).agg(F.sum("n")) if languages else None
-    if wide is None:
-        return {}
+def _frequencies(counts: DataFrame, languages: list[str]) -> tuple[list[str], np.ndarray]:
+    if not languages:
+        return [], np.zeros((0, 0))
+    wide = counts.groupBy("word").pivot("lang", languages).agg(F.sum("n"))
     total = sum((F.coalesce(F.col(f"`{x}`"), F.lit(0)) for x in languages), F.lit(0))
     table = wide.where(total >= LEAST_COUNT).toArrow()
     found = np.column_stack([np.nan_to_num(table.column(1 + k).to_numpy().astype(float))
@@ -80,35 +88,54 @@ def _frequencies(counts: DataFrame, languages: list[str]) -> dict[str, np.ndarra
     length = np.array([len(k) for k in keys], np.int64)
     for n in np.unique(length):
         found[length == n] /= found[length == n].sum(axis=0)
-    return dict(zip(keys, np.log(found)))
+    found = np.log(found)
+    return keys, found - found.mean(axis=1, keepdims=True)
 
 
 class _Scores(dict):
-    """Row of `table` with the scores of a word by its UTF-8 bytes; row 0 is for words without letters."""
+    """Row of `table()` with the scores of a word by its UTF-8 bytes; row 0 is for words without letters.
+
+    A new word only notes the rows of the model that it is made of; `table`
+    adds up all new words at once.
+    """
 
     def __init__(self, model: Model):
         super().__init__()
-        self.model, self.none = model, np.zeros(len(model.languages))
-        self.table = [self.none]
+        self.model = model
+        self.scored = np.zeros((1, len(model.languages)))
+        self.starts: list[int] = []
+        self.rows: list[int] = []
+        self.shares: list[float] = []
 
     def __missing__(self, raw: bytes) -> int:
         parts = _LETTERS.findall(raw.decode().lower())
-        at = self[raw] = len(self.table) if parts else 0
+        at = self[raw] = len(self.scored) + len(self.starts) if parts else 0
         if parts:
-            self.table.append(sum(map(self.word, parts)))
+            self.starts.append(len(self.rows))
+            for part in parts:
+                rows = self.known(part)
+                self.rows += rows
+                self.shares += [1 / len(rows)] * len(rows)
         return at
 
-    def word(self, word: str) -> np.ndarray:
-        known = self.model.words.get(word)
-        if known is not None:
-            return known - known.mean()
+    def known(self, word: str) -> list[int]:
+        """The word's own row, or those of its longest known runs."""
+        row = self.model.words.get(word)
+        if row is not None:
+            return [row]
         marked, runs = f"<{word}>", self.model.runs
         for n in range(min(LONGEST_RUN, len(marked)), 0, -1):
-            found = [r for k in range(len(marked) + 1 - n) if (r := runs.get(marked[k:k + n])) is not None]
-            if found:
-                score = sum(found) / len(found)
-                return score - score.mean()
-        return self.none
+            rows = [r for k in range(len(marked) + 1 - n) if (r := runs.get(marked[k:k + n]))]
+            if rows:
+                return rows
+        return [0]
+
+    def table(self) -> np.ndarray:
+        if self.starts:
+            parts = self.model.table[self.rows] * np.array(self.shares)[:, None]
+            self.scored = np.concatenate([self.scored, np.add.reduceat(parts, self.starts)])
+            self.starts, self.rows, self.shares = [], [], []
+        return self.scored
 
 
 def identify(docs: DataFrame, model: Model) -> DataFrame:
@@ -129,7 +156,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
                 scores = _Scores(shared.value)
             rows = [np.array([*map(scores.__getitem__, (t or b"").split())], np.int64)
                     for t in part.column("text").to_pylist()]
-            table = np.array(scores.table)
+            table = scores.table()
             for at in rows:
                 if not at.any() or len(languages) == 1:
                     names.append(UNKNOWN)
