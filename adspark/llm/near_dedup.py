@@ -162,8 +162,9 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _leaders(members: DataFrame, turn: int) -> DataFrame:
     """Per band with unconnected members: some of its members, drawn anew in each band and turn."""
-    # At first the smallest id leads in every band, which gives a group the same leader in most of them.
-    draws = [F.xxhash64("doc_id", "band", F.lit(turn * LEADERS + n)) for n in range(LEADERS)] if turn else [F.col("doc_id")]
+    # At first the member that meets most others leads, the same one in most bands of a group.  Where copies were
+    # edited apart from one text, that is the text itself, often the only one that all of them are close to.
+    draws = [F.xxhash64("doc_id", "band", F.lit(turn * LEADERS + n)) for n in range(LEADERS)] if turn else [-F.col("met")]
     first = [F.min(F.struct(draw.alias("draw"), "doc_id", "part")) for draw in draws]
     found = members.groupBy("band").agg(F.min("part").alias("p"), F.max("part").alias("q"), F.array(*first).alias("l"))
     return (found.where("p <> q").select("band", F.explode("l").alias("l"))
@@ -179,13 +180,14 @@ def near_links(sets: DataFrame, texts: DataFrame) -> DataFrame:
     comparisons for each member instead of all pairs.
     """
     entries = materialize(sets.select("doc_id", F.explode("bands").alias("band")))
-    shared = entries.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
+    shared = entries.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     entries = materialize(entries.join(shared, "band"))
     # Only texts that meet another one anywhere take part in what follows.
-    meeting = entries.select("doc_id").distinct()
-    marks = materialize(sets.select("doc_id", "registers").join(meeting, "doc_id"))
+    meeting = materialize(entries.groupBy("doc_id").agg(F.sum("n").alias("met")))
+    marks = materialize(sets.select("doc_id", "registers").join(meeting, "doc_id", "left_semi"))
     texts = materialize(texts.join(meeting, "doc_id", "left_semi"))
-    members, links, tried, turn = entries.withColumn("part", F.col("doc_id")), None, None, 0
+    members = entries.join(meeting, "doc_id").withColumn("part", F.col("doc_id"))
+    links, tried, turn = None, None, 0
     while True:
         pairs = (members.join(_leaders(members, turn), "band").where(F.col("part") != F.col("of"))
                  .select(F.greatest("doc_id", "leader").alias("a"), F.least("doc_id", "leader").alias("b")).distinct())
