@@ -5,7 +5,9 @@ the smallest hash of the set is kept as a register: its number of leading
 zeros and the bits that follow, sixteen in all.  Texts that agree on all
 registers of a band meet; the agreement of their registers, corrected for
 chance collisions, estimates their similarity; and what may reach the
-threshold is verified on the full sets.
+threshold is verified on the full sets.  First every text is compared with a
+few others of its band, which connects most of a large group; then all pairs
+that share a band and are still unconnected are compared on the full sets.
 """
 
 from __future__ import annotations
@@ -28,11 +30,18 @@ PERCENT = 75
 BANDS, ROWS = 24, 4
 # A register keeps a six-bit count of leading zeros and the ten bits after the first one.
 MANTISSA = 10
-# An estimate from all registers strays from the truth by less than this, but for one pair in thousands.
+# An estimate from all registers strays from the truth by less than this, but for one pair in thousands.  Such a pair
+# stays unconnected, and is then compared on the full sets.
 MARGIN = 0.15
 # Sets of a band with which the unconnected ones are compared in each turn after the first.
 LEADERS = 2
+# Turns with leaders go on while more than one comparison in so many finds a link; all other pairs are left to the blocks.
+WORTHWHILE = 10
 SLICE_BYTES = 2 << 20
+# Unconnected texts meet in blocks of so many shingles; each text counts as TEXT_SIZE more, so a block has 1000 at most.
+BLOCK_SIZE, TEXT_SIZE = 2_000_000, 2_000
+# Shingles whose places in all texts of two blocks are held at once.
+COLUMNS = 2048
 
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 62, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
 _OFFSETS = np.random.default_rng(8).integers(0, 1 << 62, BANDS * ROWS, np.uint64)
@@ -171,15 +180,97 @@ def _leaders(members: DataFrame, turn: int) -> DataFrame:
             .select("band", F.col("l.doc_id").alias("leader"), F.col("l.part").alias("of")))
 
 
+def _shingled(texts: DataFrame) -> DataFrame:
+    schema = pa.schema([("doc_id", pa.int64()), ("shingles", pa.binary())])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingler = Shingler()
+        for part in by_bytes(batches, "text", SLICE_BYTES):
+            yield batch(schema, part.column("doc_id"),
+                        [shingler.shingles(t or b"").tobytes() for t in part.column("text").to_pylist()])
+
+    return texts.select("doc_id", "text").mapInArrow(cut, "doc_id long, shingles binary")
+
+
+def common_shingles(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many shingles each set numbered in `left` shares with each in `right`, another one than itself."""
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = count[column] > 1
+    row, column = row[shared], (np.cumsum(count > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((len(left), len(right)), np.float32)
+    for first in range(0, int((count > 1).sum()), COLUMNS):
+        start, stop = np.searchsorted(column, [first, first + COLUMNS])
+        has = np.zeros((len(sets), int(column[stop - 1]) - first + 1), np.float32)
+        has[row[start:stop], column[start:stop] - first] = 1
+        common += has[left] @ has[right].T
+    return common
+
+
+def _meetings(members: DataFrame) -> DataFrame:
+    """Members of bands with several parts, dealt to pairs of blocks so that any two of different parts meet.
+
+    The largest part of a band is connected already, so its blocks meet those
+    of the other parts only, not each other.
+    """
+    marks = [F.bit_xor(F.xxhash64("doc_id", F.lit(n))).alias(f"mark{n}") for n in range(2)]
+    parts = members.groupBy("band", "part").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("n_shingles") + TEXT_SIZE).alias("size"), *marks)
+    bands = parts.groupBy("band").agg(
+        F.count(F.lit(1)).alias("parts"), F.sum("n").alias("n"), F.sum("size").alias("size"),
+        F.max(F.struct("size", "part")).alias("most"), *[F.bit_xor(f"mark{n}").alias(f"mark{n}") for n in range(2)])
+    # Bands with the same members need one comparison.
+    bands = (bands.where("parts > 1").groupBy("n", "mark0", "mark1")
+             .agg(F.min(F.struct("band", "size", "most")).alias("b")).select("b.*"))
+    large = F.col("size") > BLOCK_SIZE
+    bands = bands.select(
+        "band", F.when(large, F.col("most.part")).alias("main"),
+        F.ceil((F.col("size") - F.when(large, F.col("most.size")).otherwise(0)) / BLOCK_SIZE).alias("open"),
+        F.when(large, F.ceil(F.col("most.size") / BLOCK_SIZE)).otherwise(0).alias("closed"))
+    draw, inside = F.xxhash64("doc_id"), F.col("part").eqNullSafe(F.col("main"))
+    block = F.when(inside, F.col("open") + F.pmod(draw, F.greatest("closed", F.lit(1)))).otherwise(F.pmod(draw, "open"))
+    others = F.col("open") + F.when(inside, 0).otherwise(F.col("closed"))
+    return (members.join(bands, "band").withColumn("block", block)
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), others - 1)))
+            .select("band", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block",
+                    "doc_id", "part"))
+
+
+def _remaining(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links a, b between all parts that hold near texts of one band, found on the full sets; one for two parts at least."""
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+
+    def compare(rows: pa.Table) -> pa.Table:
+        i, j, block, ids, part = (rows.column(c).to_numpy() for c in ("i", "j", "block", "doc_id", "part"))
+        left, right = np.flatnonzero(block == i), np.flatnonzero(block == j)
+        if not len(left) or not len(right):
+            return schema.empty_table()
+        sets = [np.frombuffer(s, np.uint64) for s in rows.column("shingles").to_pylist()]
+        size = np.array([len(s) for s in sets])
+        common = common_shingles(sets, left, right)
+        near = 100 * common >= PERCENT * (size[left][:, None] + size[right] - common)
+        a, b = np.nonzero(near & (part[left][:, None] != part[right]))
+        a, b = left[a], right[b]
+        _, one = np.unique(np.column_stack([part[a], part[b]]), axis=0, return_index=True)
+        return pa.table([pa.array(ids[a[one]]), pa.array(ids[b[one]])], schema=schema)
+
+    meetings = materialize(_meetings(members))
+    sets = _shingled(texts.join(meetings.select("doc_id").distinct(), "doc_id", "left_semi"))
+    return meetings.join(sets, "doc_id").groupBy("band", "i", "j").applyInArrow(compare, "a long, b long")
+
+
 def near_links(sets: DataFrame, texts: DataFrame) -> DataFrame:
     """Verified links a, b that connect the near duplicates among different sets.
 
     In each band that several sets share, all are compared with one of them,
     the leader.  What is not yet connected is compared again with other
-    leaders, until a turn finds no link: so a large group costs a few
-    comparisons for each member instead of all pairs.
+    leaders, as long as that finds many links: so most of a large group costs
+    a few comparisons for each member.  Then all pairs that are still
+    unconnected are compared.
     """
-    entries = materialize(sets.select("doc_id", F.explode("bands").alias("band")))
+    entries = materialize(sets.select("doc_id", "n_shingles", F.explode("bands").alias("band")))
     shared = entries.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     entries = materialize(entries.join(shared, "band"))
     # Only texts that meet another one anywhere take part in what follows.
@@ -199,12 +290,13 @@ def near_links(sets: DataFrame, texts: DataFrame) -> DataFrame:
         found = materialize(_verified(near, texts))
         tried = pairs if tried is None else tried.unionByName(pairs)
         links = found if links is None else links.unionByName(found)
-        if found.isEmpty():
-            return links
-        turn += 1
         parts = connected(links)
         members = (entries.join(parts, entries["doc_id"] == parts["node"], "left")
-                   .select("band", "doc_id", F.coalesce("component", "doc_id").alias("part")))
+                   .select("band", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("part")))
+        if found.count() * WORTHWHILE <= pairs.count():
+            members = materialize(members.distinct())
+            return links.unionByName(materialize(_remaining(members, texts)))
+        turn += 1
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
