@@ -113,11 +113,15 @@ def mix(docs: DataFrame) -> DataFrame:
                     F.transform("demand", lambda d: needed_at(d, F.col("early"), F.col("late"))).alias("times")))
 
 
+def timed_order(docs: DataFrame, time: str = "training_time") -> DataFrame:
+    """The documents as the mix takes them: repeated, with the training time from 0 to 1 of each, and sorted by it."""
+    chosen = mix(docs).where("repeats > 0").select(F.col("doc_id").alias("_mixed"), F.explode("times").alias(time))
+    return docs.join(chosen, F.col("doc_id") == F.col("_mixed")).orderBy(time, "_mixed").drop("_mixed")
+
+
 def mixed_order(docs: DataFrame) -> DataFrame:
-    """The documents as the mix takes them, all columns kept: repeated, and sorted by training time."""
-    chosen = mix(docs).where("repeats > 0").select(F.col("doc_id").alias("_mixed"), F.explode("times").alias("_time"))
-    return (docs.join(chosen, F.col("doc_id") == F.col("_mixed")).orderBy("_time", "_mixed")
-            .drop("_mixed", "_time"))
+    """`timed_order` with the documents' own columns only."""
+    return timed_order(docs, "_time").drop("_time")
 
 
 def mix_report(docs: DataFrame) -> DataFrame:

@@ -29,13 +29,13 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in training order, as often as their source's weight asks for."""
-    return mixing.mixed_order(docs)
+    """Documents with their training time, as often as their source's weight asks for."""
+    return mixing.timed_order(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pieces of tokenised documents with their place in a training sequence."""
-    return packing.pack_documents(docs, queries.word_tokenizer())
+    """Pieces of tokenised documents with their place in a training sequence; sequences follow the training time."""
+    return packing.pack_documents(docs, queries.word_tokenizer(), time="training_time")
 
 
 STAGES = [
