@@ -34,8 +34,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pieces of tokenised documents with their place in a training sequence; sequences follow the training time."""
-    return packing.pack_documents(docs, queries.word_tokenizer(), time="training_time")
+    """Pieces of tokenised documents with their token ids and place in a sequence; sequences follow the training time."""
+    return packing.pack_documents(docs, queries.word_tokenizer(), with_ids=True, time="training_time")
 
 
 STAGES = [
