@@ -14,6 +14,7 @@ from adspark.llm import (
     near_dedup,
     packing,
     passages,
+    personal_data,
     secret_scan,
     sharding,
     toxicity,
@@ -81,3 +82,8 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without passages of 200 bytes that occur elsewhere."""
     return passages.passage_report(documents(spark, folder))
+
+
+def found_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document."""
+    return personal_data.personal_data_report(documents(spark, folder))
