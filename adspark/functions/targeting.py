@@ -11,9 +11,6 @@ TARGET_COUNTRIES = ["USA", "UK", "Germany", "India", "Australia"]
 # First 'Age <digits>-<digits>' in the text; case-sensitive.
 _AGE_RANGE = r"Age (\d+)-(\d+)"
 
-# A token that states an age ('Age 18-35', 'Age'), as opposed to a word such as 'Agencies'.
-_AGE_TOKEN = r"^Age([^A-Za-z]|$)"
-
 
 def target_age_min(text: Column) -> Column:
     """Lower bound of the first age range, null without one."""
@@ -34,15 +31,13 @@ def target_country(text: Column, countries: list[str] = TARGET_COUNTRIES) -> Col
 
 
 def target_interests(text: Column, countries: list[str] = TARGET_COUNTRIES) -> Column:
-    """Comma tokens that are neither a listed country nor an age statement.
+    """Comma tokens that are neither a listed country nor start with 'Age'.
 
-    An age statement is a token starting with 'Age' not followed by a letter
-    ('Age 18-35'); 'Agencies' is an interest.  Tokens are stripped of edge
-    white space and empty ones dropped; text order and repeats are kept.
-    Null text gives an empty list.
+    Tokens are stripped of edge white space and empty ones dropped; text order
+    and repeats are kept.  Null text gives an empty list.
     """
     listed = F.array(*[F.lit(c) for c in countries])
     return F.filter(
         split_tokens(text),
-        lambda t: ~F.array_contains(listed, t) & ~t.rlike(_AGE_TOKEN),
+        lambda t: ~F.array_contains(listed, t) & ~t.startswith("Age"),
     )

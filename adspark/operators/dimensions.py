@@ -29,12 +29,11 @@ def _numbered_names(names: DataFrame, name_col: str, id_col: str) -> DataFrame:
     return number_rows(keyed, ["_len", name_col], id_col).select(id_col, name_col)
 
 
-def name_dimensions(events: DataFrame, profiles: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Advertiser, location and interest names numbered together: (dimension, id, name).
+def delivered_names(events: DataFrame, profiles: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Distinct advertiser, location and interest names of a delivery: (dimension, name).
 
-    Each dimension is numbered from 1 by (length, name).  The impression log,
-    the largest input, is scanned once for both its advertiser and location
-    names, and one numbering job serves all three dimensions.
+    The impression log, the largest input, is scanned once for both its
+    advertiser and location names.
     """
     from_events = events.select(
         F.explode(F.array(
@@ -53,9 +52,30 @@ def name_dimensions(events: DataFrame, profiles: DataFrame, catalog: DataFrame)
             F.transform(target_interests(F.col("targeting_criteria")),
                         lambda t: F.struct(F.lit("interest").alias("dimension"), t.alias("name"))))).alias("n")
     ).select("n.*")
-    names = (from_events.unionByName(from_profiles).unionByName(from_catalog)
-             .where(F.col("name").isNotNull()).distinct().withColumn("_len", F.length("name")))
-    return number_rows(names, ["_len", "name"], "id", group_col="dimension").select("dimension", "id", "name")
+    return (from_events.unionByName(from_profiles).unionByName(from_catalog)
+            .where(F.col("name").isNotNull()).distinct())
+
+
+def _numbered(names: DataFrame) -> DataFrame:
+    return number_rows(names.withColumn("_len", F.length("name")), ["_len", "name"], "id",
+                       group_col="dimension").select("dimension", "id", "name")
+
+
+def name_dimensions(events: DataFrame, profiles: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Advertiser, location and interest names numbered together: (dimension, id, name).
+
+    Each dimension is numbered from 1 by (length, name), all three by one job.
+    """
+    return _numbered(delivered_names(events, profiles, catalog))
+
+
+def new_names(known: DataFrame, names: DataFrame) -> DataFrame:
+    """Ids for the (dimension, name) that `known` (dimension, id, name) lacks, after each dimension's highest id."""
+    highest = known.groupBy("dimension").agg(F.max("id").alias("_highest"))
+    numbered = _numbered(names.join(known, ["dimension", "name"], "left_anti"))
+    # One row per dimension.
+    return numbered.join(F.broadcast(highest), "dimension", "left").select(
+        "dimension", (F.col("id") + F.coalesce("_highest", F.lit(0))).alias("id"), "name")
 
 
 def pick_dimension(names: DataFrame, dimension: str, id_col: str, name_col: str) -> DataFrame:

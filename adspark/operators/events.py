@@ -110,6 +110,15 @@ def _resolve_repeats(rows: DataFrame) -> DataFrame:
     return copies.withColumn("reason", reason).select(*cols)
 
 
+def used_columns(classified: DataFrame) -> DataFrame:
+    """What the fact and the quarantine need of classified rows.
+
+    A rejected row also keeps what was delivered, so that it can be judged
+    again once more is known.
+    """
+    return classified.select(*USED_COLUMNS, F.when(F.col("reason").isNotNull(), F.struct(*RAW_COLUMNS)).alias("delivered"))
+
+
 def fact_rows(classified: DataFrame) -> DataFrame:
     """Accepted rows in the fact's shape: click flag and time typed, denormalised columns dropped."""
     return classified.where(F.col("reason").isNull()).select(
@@ -127,6 +136,12 @@ def rejected_rows(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select("event_id", "campaign_name", "user_id", "reason")
 
 
+def quarantine_rows(classified: DataFrame) -> DataFrame:
+    """Skipped rows as they are stored: `rejected_rows` and the delivered columns."""
+    return classified.where(F.col("reason").isNotNull()).select("event_id", "campaign_name", "user_id", "reason",
+                                                                "delivered")
+
+
 def ad_event_fact(events: DataFrame, campaigns: DataFrame, users: DataFrame) -> DataFrame:
     """The validated impression fact, one row per event_id."""
     return fact_rows(classify_events(events, campaigns, users))

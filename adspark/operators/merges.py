@@ -1,4 +1,4 @@
-"""Incremental loads: insert-missing, upsert and the late impression backfill."""
+"""Incremental loads of profiles: insert-missing and upsert."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adspark.operators.dimensions import clean_gender, valid_profiles
 from adspark.operators.lookup import lookup_join
-from adspark.schemas import FACT_COLUMNS, USER_COLUMNS
+from adspark.schemas import USER_COLUMNS
 
 
 def first_per_key(df: DataFrame, keys: list[str], order: list) -> DataFrame:
@@ -22,30 +22,37 @@ def insert_missing(existing: DataFrame, incoming: DataFrame, keys: list[str], or
     return existing.unionByName(fresh.select(*existing.columns))
 
 
+def replaced_by_key(existing: DataFrame, incoming: DataFrame, keys: list[str]) -> DataFrame:
+    """Existing rows whose key `incoming` lacks, and all incoming rows."""
+    return existing.join(incoming.select(*keys), keys, "left_anti").unionByName(incoming.select(*existing.columns))
+
+
 def upsert_by_key(existing: DataFrame, incoming: DataFrame, keys: list[str], order: list) -> DataFrame:
     """Whole-row replacement by key: the first incoming row in `order` wins, untouched keys stay."""
-    winners = first_per_key(incoming, keys, order)
-    kept = existing.join(winners.select(*keys), keys, "left_anti")
-    return kept.unionByName(winners.select(*existing.columns))
+    return replaced_by_key(existing, first_per_key(incoming, keys, order), keys)
 
 
 def incoming_users(updates: DataFrame, locations: DataFrame) -> DataFrame:
-    """Valid rows of a later profile delivery in the users table's shape, plus received_at."""
+    """Valid rows of a later profile delivery in the users table's shape, plus received_at and the interests text."""
     rows = valid_profiles(updates).select(
         "user_id", "age", clean_gender(F.col("gender")).alias("gender"),
-        F.col("location").alias("location_name"), "signup_date", "received_at")
-    return lookup_join(rows, locations, "location_name", "left").select(*USER_COLUMNS, "received_at")
+        F.col("location").alias("location_name"), "signup_date", "received_at", "interests")
+    return lookup_join(rows, locations, "location_name", "left").select(*USER_COLUMNS, "received_at", "interests")
 
 
 def _tie_order() -> list:
     return [F.col(c).asc_nulls_first() for c in ("age", "gender", "location_id", "signup_date")]
 
 
+def latest_profiles(updates: DataFrame, locations: DataFrame) -> DataFrame:
+    """The latest received valid row of each user in a later delivery, with its interests text."""
+    order = [F.col("received_at").desc()] + _tie_order() + [F.col("interests").asc_nulls_first()]
+    return first_per_key(incoming_users(updates, locations), ["user_id"], order).select(*USER_COLUMNS, "interests")
+
+
 def upsert_user_profiles(users: DataFrame, updates: DataFrame, locations: DataFrame) -> DataFrame:
     """Users table after a later delivery: per user the latest received valid row replaces the old one."""
-    incoming = incoming_users(updates, locations)
-    order = [F.col("received_at").desc()] + _tie_order()
-    return upsert_by_key(users.select(*USER_COLUMNS), incoming, ["user_id"], order).select(*USER_COLUMNS)
+    return replaced_by_key(users.select(*USER_COLUMNS), latest_profiles(updates, locations), ["user_id"])
 
 
 def insert_new_user_profiles(users: DataFrame, updates: DataFrame, locations: DataFrame) -> DataFrame:
@@ -56,17 +63,6 @@ def insert_new_user_profiles(users: DataFrame, updates: DataFrame, locations: Da
                           ["user_id"], order).select(*USER_COLUMNS)
 
 
-def merge_event_backfill(existing_fact: DataFrame, incoming_fact: DataFrame) -> DataFrame:
-    """The fact plus incoming fact rows whose event_id is not loaded yet; loaded events keep their version."""
-    fresh = incoming_fact.join(existing_fact.select("event_id"), "event_id", "left_anti")
-    return existing_fact.select(*FACT_COLUMNS).unionByName(fresh.select(*FACT_COLUMNS))
-
-
-def new_backfill_events(existing_fact: DataFrame, incoming_fact: DataFrame) -> DataFrame:
-    """Incoming fact rows that the merge adds."""
-    return incoming_fact.join(existing_fact.select("event_id"), "event_id", "left_anti")
-
-
 # The same merges stated in DuckDB SQL, as bodies over the model in relational_model.sql.
 _INCOMING_USERS_SQL = """(
 SELECT u.user_id, u.age, CASE WHEN u.gender IN ('Male', 'Female', 'Non-Binary') THEN u.gender END AS gender,

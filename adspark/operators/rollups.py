@@ -35,32 +35,42 @@ def _owned_campaigns(campaigns: DataFrame) -> DataFrame:
     return campaigns.where(F.col("advertiser_id").isNotNull())
 
 
-def campaign_daily_performance(fact: DataFrame) -> DataFrame:
-    """Impressions, clicks and unrounded CTR percent per (campaign_id, event_date)."""
-    per_day = fact.groupBy("campaign_id", F.to_date("event_time").alias("event_date")).agg(
-        F.count(F.lit(1)).alias("impressions"), count_true(F.col("was_clicked")).alias("clicks"))
-    return per_day.withColumn("ctr", ctr_percent_raw(F.col("clicks"), F.col("impressions")))
+def campaign_days(fact: DataFrame) -> DataFrame:
+    """Impressions, clicks and spend per (campaign_id, event_date), from which three rollups follow."""
+    return fact.groupBy("campaign_id", F.to_date("event_time").alias("event_date")).agg(
+        F.count(F.lit(1)).alias("impressions"), count_true(F.col("was_clicked")).alias("clicks"),
+        money_sum(F.col("ad_cost")).alias("spend"))
 
 
-def advertiser_daily_spend(fact: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Spend per (advertiser_id, spend_date); campaigns without an advertiser drop out.
+def campaign_daily_performance(fact: DataFrame, days: DataFrame | None = None) -> DataFrame:
+    """Impressions, clicks and unrounded CTR percent per (campaign_id, event_date).
 
-    The fact is first reduced per (campaign, day), then mapped to advertisers.
+    `days` is `campaign_days(fact)`, if the caller has it; so in the next two.
     """
-    per_campaign = fact.groupBy("campaign_id", F.to_date("event_time").alias("spend_date")).agg(
-        money_sum(F.col("ad_cost")).alias("_spend"))
+    days = campaign_days(fact) if days is None else days
+    return days.select("campaign_id", "event_date", "impressions", "clicks",
+                       ctr_percent_raw(F.col("clicks"), F.col("impressions")).alias("ctr"))
+
+
+def advertiser_daily_spend(fact: DataFrame, campaigns: DataFrame, days: DataFrame | None = None) -> DataFrame:
+    """Spend per (advertiser_id, spend_date); campaigns without an advertiser drop out."""
+    days = campaign_days(fact) if days is None else days
     owners = _owned_campaigns(campaigns).select("campaign_id", "advertiser_id")
-    joined = lookup_join(per_campaign, owners, "campaign_id", "inner")
-    return joined.groupBy("advertiser_id", "spend_date").agg(
-        F.sum("_spend").cast("decimal(20,2)").alias("total_spend"))
+    joined = lookup_join(days, owners, "campaign_id", "inner")
+    return joined.groupBy("advertiser_id", F.col("event_date").alias("spend_date")).agg(
+        F.sum("spend").cast("decimal(20,2)").alias("total_spend"))
+
+
+def latest_impressions(impressions: DataFrame) -> DataFrame:
+    """The row with the greatest event_id of each (user_id, event_time): event_id, campaign_id and ad_clicked."""
+    latest = impressions.groupBy("user_id", "event_time").agg(
+        F.max(F.struct("event_id", "campaign_id", "ad_clicked")).alias("_last"))
+    return latest.select("user_id", "event_time", "_last.*")
 
 
 def user_engagement_history(fact: DataFrame) -> DataFrame:
     """One row per (user_id, event_time): the impression with the greatest event_id at that instant."""
-    latest = fact.groupBy("user_id", "event_time").agg(
-        F.max_by(F.struct("campaign_id", "was_clicked"), F.col("event_id")).alias("_last"))
-    return latest.select("user_id", "event_time", F.col("_last.campaign_id").alias("campaign_id"),
-                         F.col("_last.was_clicked").alias("ad_clicked"))
+    return latest_impressions(fact.withColumnRenamed("was_clicked", "ad_clicked")).drop("event_id")
 
 
 def user_clicks_daily(fact: DataFrame) -> DataFrame:
@@ -69,19 +79,19 @@ def user_clicks_daily(fact: DataFrame) -> DataFrame:
         count_true(F.col("was_clicked")).alias("clicks"))
 
 
-def advertiser_region_spend(fact: DataFrame, campaigns: DataFrame, locations: DataFrame) -> DataFrame:
+def advertiser_region_spend(fact: DataFrame, campaigns: DataFrame, locations: DataFrame,
+                            days: DataFrame | None = None) -> DataFrame:
     """Spend per (campaign target region, spend_date, advertiser_id).
 
     Campaigns without a target location or advertiser drop out; the
     impression's own location is not used.
     """
-    per_campaign = fact.groupBy("campaign_id", F.to_date("event_time").alias("spend_date")).agg(
-        money_sum(F.col("ad_cost")).alias("_spend"))
+    days = campaign_days(fact) if days is None else days
     targets = (_owned_campaigns(campaigns).where(F.col("targeting_location_id").isNotNull())
                .select("campaign_id", "advertiser_id", F.col("targeting_location_id").alias("location_id")))
-    joined = lookup_join(lookup_join(per_campaign, targets, "campaign_id", "inner"), locations, "location_id", "inner")
-    return joined.groupBy(F.col("location_name").alias("region_name"), "spend_date", "advertiser_id").agg(
-        F.sum("_spend").cast("decimal(20,2)").alias("total_spend"))
+    joined = lookup_join(lookup_join(days, targets, "campaign_id", "inner"), locations, "location_id", "inner")
+    return joined.groupBy(F.col("location_name").alias("region_name"), F.col("event_date").alias("spend_date"),
+                          "advertiser_id").agg(F.sum("spend").cast("decimal(20,2)").alias("total_spend"))
 
 
 def daily_campaign_ctr(campaign_daily: DataFrame) -> DataFrame:

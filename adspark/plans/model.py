@@ -110,7 +110,7 @@ class RelationalModel:
     @cached_property
     def classified_events(self) -> DataFrame:
         classified = ev.classify_events(self.raw_events, self.campaigns, self.users)
-        return materialize(classified.select(*ev.USED_COLUMNS)) if self._materialize_events else classified
+        return materialize(ev.used_columns(classified)) if self._materialize_events else classified
 
     @cached_property
     def fact(self) -> DataFrame:

@@ -9,14 +9,11 @@ from pyspark.sql import functions as F
 
 from adspark.operators import documents as docs
 from adspark.operators import reports, rollups
-from adspark.plans.jobs import StoredModel, read_rollup
+from adspark.plans.jobs import Warehouse, read_rollup
 from adspark.sources.readers import read_ad_event_log, read_user_profiles
-from adspark.sources.tables import current_version, replace_tables
+from adspark.sources.store import Change
 from adspark.sources.writers import write_report_csv, write_result_json, write_result_text
 
-DOCUMENTS_FOLDER = "documents"
-
-
 def _written(rows: list[tuple[str, str, DataFrame]]) -> DataFrame:
     """(name, path, rows) per written result, the rows counted from the written files."""
     counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("result"), F.lit(path).alias("path"),
@@ -27,8 +24,8 @@ def _written(rows: list[tuple[str, str, DataFrame]]) -> DataFrame:
 def run_campaign_reports(spark: SparkSession, warehouse: str, out_folder: str,
                          date_from=reports.DEFAULT_FROM, date_to=reports.DEFAULT_TO) -> DataFrame:
     """Run the seven campaign, spend and audience reports and write each as an indexed CSV file."""
-    m = StoredModel(spark, warehouse)
-    fact, campaigns, advertisers = m.table("ad_events"), m.table("campaigns"), m.table("advertisers")
+    m = Warehouse(spark, warehouse)
+    fact, campaigns, advertisers = m.read("ad_events"), m.read("campaigns"), m.read("advertisers")
     results = {
         "campaign_performance_ctr": (reports.top_campaigns_by_ctr(fact, campaigns, advertisers, date_from, date_to),
                                      [F.col("ctr_percent").desc(), "campaign_id"]),
@@ -52,22 +49,20 @@ def run_campaign_reports(spark: SparkSession, warehouse: str, out_folder: str,
 
 
 def load_user_documents(spark: SparkSession, events_path: str, profiles_path: str, warehouse: str,
-                        fmt: str = "parquet") -> str:
-    """Build the engagement documents from the raw deliveries and store them (one committed version)."""
+                        fmt: str = "parquet") -> DataFrame:
+    """Build the engagement documents from the raw deliveries and store them together; returns the users' documents."""
     impressions = docs.engagement_impressions(read_ad_event_log(spark, events_path, fmt),
                                               read_user_profiles(spark, profiles_path, fmt))
     profiles = read_user_profiles(spark, profiles_path, fmt)
-    return replace_tables({"users": docs.user_documents(impressions, profiles),
-                           "sessions": docs.session_documents(impressions)},
-                          f"{warehouse.rstrip('/')}/{DOCUMENTS_FOLDER}")
+    store = Warehouse(spark, warehouse)
+    store.commit(Change(replace={"user_documents": docs.user_documents(impressions, profiles),
+                                 "session_documents": docs.session_documents(impressions)}))
+    return store.table("user_documents")
 
 
 def stored_impressions(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Flat impressions of the newest stored documents."""
-    version = current_version(spark, f"{warehouse.rstrip('/')}/{DOCUMENTS_FOLDER}")
-    if version is None:
-        raise FileNotFoundError(f"no stored documents in {warehouse}")
-    return docs.flatten_session_documents(spark.read.parquet(f"{version}/sessions"))
+    """Flat impressions of the stored documents."""
+    return docs.flatten_session_documents(Warehouse(spark, warehouse).table("session_documents"))
 
 
 def nested_interactions(impressions: DataFrame, user_id=None) -> DataFrame:

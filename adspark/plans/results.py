@@ -17,7 +17,7 @@ from adspark.plans import jobs, reporting
 from adspark.plans.model import Deliveries, RelationalModel, loaded_model, read_backfill, read_profile_updates
 from adspark.session import work_folder
 from adspark.sources import readers, writers
-from adspark.sources.tables import replace_tables
+from adspark.sources.store import Change
 
 
 def _model(spark: SparkSession, folder: str) -> RelationalModel:
@@ -78,12 +78,17 @@ def campaign_interest_bridge(spark: SparkSession, folder: str) -> DataFrame:
     return _model(spark, folder).campaign_interests
 
 
+def _stored_events(spark: SparkSession, folder: str) -> jobs.Warehouse:
+    """The fact and the quarantine beside it, stored together."""
+    return jobs.store_model(_model(spark, folder), work_folder(spark, "warehouse"), ["ad_events", "rejected_ad_events"])
+
+
 def ad_event_fact(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).fact
+    return _stored_events(spark, folder).read("ad_events")
 
 
 def rejected_ad_events(spark: SparkSession, folder: str) -> DataFrame:
-    return _model(spark, folder).rejected
+    return _stored_events(spark, folder).read("rejected_ad_events")
 
 
 def duplicate_event_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -220,8 +225,7 @@ def top_clicked_campaigns_per_user(spark: SparkSession, folder: str) -> DataFram
 def load_user_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Build and store the engagement documents; returns the users' documents read back."""
     d = Deliveries.in_folder(folder)
-    return spark.read.parquet(
-        f"{reporting.load_user_documents(spark, d.events, d.profiles, work_folder(spark, 'warehouse'))}/users")
+    return reporting.load_user_documents(spark, d.events, d.profiles, work_folder(spark, "warehouse"))
 
 
 def run_engagement_queries(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,10 +238,10 @@ def run_engagement_queries(spark: SparkSession, folder: str) -> DataFrame:
 # Rollups ---------------------------------------------------------------------
 
 def _stored_rollup(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Store one rollup by date and return it as read back, so that a date filter skips the other dates."""
-    m, warehouse = _model(spark, folder), work_folder(spark, "warehouse")
-    jobs.store_rollups({name: jobs.compute_rollups(m.fact, m.campaigns, m.locations)[name]}, warehouse)
-    return jobs.read_rollup(spark, warehouse, name)
+    """Store one rollup in its layout and return it as read back, so that a date filter skips the other dates."""
+    m, store = _model(spark, folder), jobs.Warehouse(spark, work_folder(spark, "warehouse"))
+    store.commit(Change(replace={name: jobs.compute_rollups(m.fact, m.campaigns, m.locations)[name]}))
+    return store.read(name)
 
 
 def campaign_daily_performance(spark: SparkSession, folder: str) -> DataFrame:
@@ -281,15 +285,16 @@ def top_advertisers_in_region(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _loaded_warehouse(spark: SparkSession, folder: str) -> str:
+    """A warehouse with the folder's relational model and rollups."""
     warehouse = work_folder(spark, "warehouse")
-    jobs.load_relational_model(spark, Deliveries.in_folder(folder), warehouse).collect()
-    jobs.load_daily_rollups(spark, warehouse).collect()
+    jobs.store_model(_model(spark, folder), warehouse)
+    jobs.load_daily_rollups(spark, warehouse)
     return warehouse
 
 
 def load_daily_rollups(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = work_folder(spark, "warehouse")
-    jobs.load_relational_model(spark, Deliveries.in_folder(folder), warehouse).collect()
+    jobs.store_model(_model(spark, folder), warehouse)
     return jobs.load_daily_rollups(spark, warehouse)
 
 
@@ -307,18 +312,50 @@ def _backfilled_warehouse(spark: SparkSession, folder: str) -> str:
 
 
 def merge_event_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.StoredModel(spark, _backfilled_warehouse(spark, folder)).table("ad_events")
+    return jobs.Warehouse(spark, _backfilled_warehouse(spark, folder)).read("ad_events")
 
 
 def refresh_campaign_daily_after_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.read_rollup(spark, _backfilled_warehouse(spark, folder), "campaign_daily_performance").select(
-        "campaign_id", "event_date", "impressions", "clicks", "ctr")
+    return jobs.read_rollup(spark, _backfilled_warehouse(spark, folder), "campaign_daily_performance")
+
+
+def _updated_profiles(spark: SparkSession, folder: str) -> jobs.Warehouse:
+    warehouse = work_folder(spark, "warehouse")
+    jobs.store_model(_model(spark, folder), warehouse,
+                     ["users", "user_interests", *jobs.NAMED.values()])
+    return jobs.apply_profile_delivery(spark, warehouse, read_profile_updates(spark, Deliveries.in_folder(folder)))
 
 
 def upsert_user_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    m, warehouse = _model(spark, folder), work_folder(spark, "warehouse")
-    replace_tables({"users": m.users, "locations": m.locations}, f"{warehouse}/{jobs.MODEL}")
-    return jobs.apply_profile_updates(spark, warehouse, read_profile_updates(spark, Deliveries.in_folder(folder)))
+    return _updated_profiles(spark, folder).read("users")
+
+
+def apply_profile_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.users_with_interests(_updated_profiles(spark, folder))
+
+
+def replay_rejected_events(spark: SparkSession, folder: str) -> DataFrame:
+    warehouse = _loaded_warehouse(spark, folder)
+    jobs.apply_profile_delivery(spark, warehouse, read_profile_updates(spark, Deliveries.in_folder(folder)))
+    return jobs.replay_rejected_events(spark, warehouse)
+
+
+def run_nightly_update(spark: SparkSession, folder: str) -> DataFrame:
+    d = Deliveries.in_folder(folder)
+    return jobs.run_nightly_update(spark, _loaded_warehouse(spark, folder), read_profile_updates(spark, d),
+                                   read_backfill(spark, d)).read("ad_events")
+
+
+def apply_cost_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.apply_cost_corrections(spark, _loaded_warehouse(spark, folder),
+                                       read_backfill(spark, Deliveries.in_folder(folder)))
+
+
+def erase_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Every user in the later profile delivery asks to be erased."""
+    d, warehouse = Deliveries.in_folder(folder), _loaded_warehouse(spark, folder)
+    reporting.load_user_documents(spark, d.events, d.profiles, warehouse)
+    return jobs.erase_users(spark, warehouse, read_profile_updates(spark, d))
 
 
 def insert_new_user_profiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,10 @@
 """Readers for the raw deliveries.
 
-Each delivery may arrive as Parquet (the default) or as CSV with a header.
+Each delivery may arrive as Parquet (the default) or as CSV files, each with a
+header line.  In CSV an empty field is null and a quoted empty field is empty
+text; quoted text may hold commas, line breaks and doubled quotes, and white
+space at the edges belongs to the value.  A CSV file is read by one task, so
+large deliveries should come in many files.
 The impression log binds its twenty columns by position and ignores the
 header names; profile and catalog deliveries bind by header name and ignore
 extra columns.  Values that do not fit the declared type become null instead
@@ -9,7 +13,9 @@ of failing the read.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,11 +31,16 @@ def _typed(col: Column, data_type: T.DataType) -> Column:
     return col.try_cast(data_type)
 
 
+def _csv(spark: SparkSession) -> DataFrameReader:
+    # Empty fields are read as this text, which no value equals, so that they differ from quoted empty ones.
+    return spark.read.options(header=True, escape='"', multiLine=True, nullValue=uuid.uuid4().hex)
+
+
 def _load(spark: SparkSession, path: str, fmt: str, schema: T.StructType | None) -> DataFrame:
     if fmt == "parquet":
         return spark.read.parquet(path)
     if fmt == "csv":
-        reader = spark.read.option("header", True).option("escape", '"').option("multiLine", False)
+        reader = _csv(spark)
         if schema is not None:
             reader = reader.schema(schema).option("enforceSchema", True)
         return reader.csv(path)
@@ -101,7 +112,7 @@ def bind_event_rows(df: DataFrame) -> DataFrame:
 def _read_by_name(spark: SparkSession, path: str, fmt: str, schema: T.StructType) -> DataFrame:
     if fmt == "csv":
         # Every column is read as text so that a bad value is nulled by try_cast.
-        df = spark.read.option("header", True).option("escape", '"').csv(path)
+        df = _csv(spark).csv(path)
     else:
         df = _load(spark, path, fmt, None)
     missing = [f.name for f in schema.fields if f.name not in df.columns]

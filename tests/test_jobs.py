@@ -13,9 +13,18 @@ from adspark.plans import jobs, model, reporting
 from adspark.plans.model import Deliveries, read_backfill
 from adspark.session import materialize
 from adspark.sources import tables, writers
+from adspark.sources.store import Change, Layout, Store
 from conftest import data_folder
 
 
+def _same(a, b):
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def _stop(*_, **__):
+    raise InterruptedError
+
+
 def test_uncommitted_versions_are_invisible(spark, scratch):
     loc = f"{scratch}/t"
     tables.replace_table(spark.range(3), loc)
@@ -69,10 +78,39 @@ def test_load_is_repeatable_and_counts_add_up(spark, scratch):
     second = jobs.load_relational_model(spark, d, scratch).collect()[0]
     raw = spark.read.parquet(d.events).count()
     assert first == second and first.inserted + first.skipped == raw
-    stored = jobs.StoredModel(spark, scratch)
-    assert sorted(os.path.basename(p) for p in glob.glob(f"{stored.version}/[!_]*")) == sorted(
-        ["advertisers", "locations", "interests", "campaigns", "users", "user_interests", "campaign_interests",
-         "ad_events", "rejected_ad_events"])
+    store = jobs.Warehouse(spark, scratch)
+    assert all(name in store for name in (
+        "advertisers", "locations", "interests", "campaigns", "users", "user_interests", "campaign_interests",
+        "ad_events", "rejected_ad_events"))
+
+
+def test_tables_of_a_store_change_together(spark, scratch, monkeypatch):
+    layouts = {"days": Layout(("day", "kind"), ("k",))}
+    store = Store(spark, f"{scratch}/s", layouts)
+    days = spark.createDataFrame([("a", "x/ y", 1), ("a", "z", 2), ("b", "z", 3)], "day string, kind string, k int")
+    store.commit(Change(replace={"days": days, "plain": spark.range(3)}))
+
+    def rows():
+        now = Store(spark, f"{scratch}/s", layouts)
+        return sorted(tuple(r) for r in now.table("days", ["day", "kind", "k"]).collect()), now.table("plain").count()
+
+    assert rows() == ([("a", "x/ y", 1), ("a", "z", 2), ("b", "z", 3)], 3)
+    change = Change(parts={"days": (days.where("k = 2"), ["a", "b"])}, append={"plain": spark.range(2)})
+    # A run that stops after its files are written changes neither table.
+    monkeypatch.setattr("adspark.sources.store.json.dumps", _stop)
+    with pytest.raises(InterruptedError):
+        store.commit(change)
+    monkeypatch.undo()
+    open(f"{scratch}/s/manifests/2.json", "w").close()
+    assert rows()[1] == 3
+    other = Store(spark, f"{scratch}/s", layouts)
+    other.commit(change, applied="second")
+    assert rows() == ([("a", "z", 2)], 5) and Store(spark, f"{scratch}/s").applied("second")
+    # The first object still holds the older state, so its next commit would undo the other's.
+    with pytest.raises(Exception, match="exists"):
+        store.commit(change)
+    other.commit(Change(parts={"days": (days.limit(0), ["a"])}))
+    assert rows() == ([], 5)
 
 
 def test_changed_file_in_a_delivery_folder_is_noticed(spark, scratch):
@@ -91,49 +129,51 @@ def test_changed_file_in_a_delivery_folder_is_noticed(spark, scratch):
 def test_profile_updates_are_stored_and_repeatable(spark, scratch):
     d = Deliveries.in_folder(data_folder("odd"))
     jobs.load_relational_model(spark, d, scratch).collect()
-    stored, updates = jobs.StoredModel(spark, scratch), model.read_profile_updates(spark, d)
-    old = stored.table("users")
-    expected = merges.upsert_user_profiles(old, updates, stored.table("locations"))
-    once = jobs.apply_profile_updates(spark, scratch, updates)
-    assert once.exceptAll(expected).isEmpty() and expected.exceptAll(once).isEmpty()
-    assert not once.exceptAll(old).isEmpty()
-    twice = jobs.apply_profile_updates(spark, scratch, updates)
-    assert twice.exceptAll(once).isEmpty() and once.exceptAll(twice).isEmpty()
-
-
-def _stop(*_):
-    raise InterruptedError
+    store, updates = jobs.Warehouse(spark, scratch), model.read_profile_updates(spark, d)
+    old = store.read("users")
+    expected = merges.upsert_user_profiles(old, updates, store.read("locations"))
+    once = jobs.apply_profile_delivery(spark, scratch, updates)
+    assert _same(once.read("users"), expected) and not once.read("users").exceptAll(old).isEmpty()
+    # Readers that opened the store before still see the old users.
+    assert _same(store.read("users"), old)
+    twice = jobs.apply_profile_delivery(spark, scratch, updates)
+    for name in ("users", "user_interests", "interests"):
+        assert _same(twice.read(name), once.read(name))
 
 
 def test_backfill_merge_and_refresh(spark, scratch, monkeypatch):
-    folder = data_folder("sf0.001")
-    d = Deliveries.in_folder(folder)
+    d = Deliveries.in_folder(data_folder("sf0.001"))
     jobs.load_relational_model(spark, d, scratch).collect()
     jobs.load_daily_rollups(spark, scratch).collect()
-    before = jobs.read_rollup(spark, scratch, "campaign_daily_performance")
-    before_rows = {(r.campaign_id, r.event_date): tuple(r) for r in before.collect()}
-    backfill = read_backfill(spark, d)
-    loaded = materialize(jobs.StoredModel(spark, scratch).table("ad_events"))
-    # A run that stops once the fact is written leaves the rest to the next one.
-    store = jobs.store_rollups
-    monkeypatch.setattr(jobs, "store_rollups", _stop)
+    before, backfill = jobs.Warehouse(spark, scratch), read_backfill(spark, d)
+    loaded = before.read("ad_events")
+    # A run that stops before its change is complete leaves everything to the next one.
+    monkeypatch.setattr(Store, "commit", _stop)
     with pytest.raises(InterruptedError):
         jobs.apply_event_backfill(spark, scratch, backfill)
-    monkeypatch.setattr(jobs, "store_rollups", store)
+    monkeypatch.undo()
     dates = jobs.apply_event_backfill(spark, scratch, backfill)
-    merged = jobs.StoredModel(spark, scratch).table("ad_events")
-    assert merged.count() == merged.select("event_id").distinct().count()
-    rejected = jobs.StoredModel(spark, scratch).table("rejected_ad_events").count()
-    again = jobs.apply_event_backfill(spark, scratch, backfill)
-    assert jobs.StoredModel(spark, scratch).table("rejected_ad_events").count() == rejected
+    after = jobs.Warehouse(spark, scratch)
+    merged = after.read("ad_events")
+    added = merged.join(loaded, "event_id", "left_anti")
+    assert sorted(r[0] for r in added.selectExpr("to_date(event_time)").distinct().collect()) == dates
+    assert merged.count() == merged.select("event_id").distinct().count() > loaded.count()
     assert loaded.exceptAll(merged).isEmpty()
-    assert again == [] and jobs.StoredModel(spark, scratch).table("ad_events").count() == merged.count()
-    after = {(r.campaign_id, r.event_date): tuple(r)
-             for r in jobs.read_rollup(spark, scratch, "campaign_daily_performance").collect()}
-    expected = rollups.campaign_daily_performance(jobs.StoredModel(spark, scratch).table("ad_events"))
-    assert after == {(r.campaign_id, r.event_date): tuple(r) for r in expected.collect()}
-    untouched = {k: v for k, v in before_rows.items() if k[1] not in dates}
-    assert all(after[k] == v for k, v in untouched.items())
+    rejected = after.read("rejected_ad_events").count() - before.read("rejected_ad_events").count()
+    assert rejected + added.count() == backfill.count()
+    assert jobs.apply_event_backfill(spark, scratch, backfill) == []
+    assert jobs.Warehouse(spark, scratch).number == after.number
+    # Only the dates that gained events are rewritten.
+    for name in ("campaign_daily_performance", "user_clicks_daily", "advertiser_daily_spend"):
+        old, new = before.parts(name), after.parts(name)
+        assert {day for day in new if new[day] != old.get(day)} == {str(day) for day in dates}
+    _rollups_match(after)
+
+
+def _rollups_match(store):
+    """The stored rollups equal those of the stored fact."""
+    for name, df in jobs.compute_rollups(store.read("ad_events"), store.read("campaigns"), store.read("locations")).items():
+        assert _same(store.read(name), df.select(*jobs.COLUMNS[name])), name
 
 
 def test_report_sets_write_every_file(spark, scratch):

@@ -23,13 +23,13 @@ def test_targeting_parse(spark):
     assert got == [
         (18, 35, "USA", ["Gaming"]),
         (None, None, "UK", ["Gaming"]),
-        (20, 30, None, ["Agencies", "France"]),
+        (20, 30, None, ["France"]),
         (None, None, "UK", ["UKULELE"]),
         (None, None, None, []),
         (None, None, None, ["Gaming", "Travel"]),
         (18, 35, None, []),
         (None, None, None, []),
-        (1, 200, None, ["age 5-6", "Agencies"]),
+        (1, 200, None, ["age 5-6"]),
     ]
 
 

@@ -31,6 +31,18 @@ def test_profiles_by_name_with_extra_columns_and_bad_values(spark, scratch):
     assert got.signup_date == dt.date(2024, 1, 2)
 
 
+def test_csv_text_is_kept_exactly(spark, scratch):
+    texts = [None, "", " edge\t", 'a "quote", comma', "line\nbreak", "win\r\nbreak", "bare\rreturn", '"', "\\", "#x", "é\n\n,"]
+    path = f"{scratch}/profiles.csv"
+    with open(path, "w", newline="") as fh:
+        fh.write("interests,location,signup_date,user_id,gender,age\n")
+        for k, text in enumerate(texts):
+            field = "" if text is None else '"' + text.replace('"', '""') + '"'
+            fh.write(f"{field},{field},2024-01-02,{k},,30\n")
+    got = {r.user_id: (r.interests, r.location, r.gender) for r in readers.read_user_profiles(spark, path, "csv").collect()}
+    assert got == {k: (text, text, None) for k, text in enumerate(texts)}
+
+
 def test_parquet_rows_are_kept(spark):
     import os
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
