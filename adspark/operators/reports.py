@@ -178,16 +178,9 @@ def audience_demographics_ctr(fact: DataFrame, users: DataFrame) -> DataFrame:
     return per_group.withColumn("ctr_percent", ctr_percent_half_up(F.col("clicks"), F.col("impressions")))
 
 
-def targeting_match_rate(fact: DataFrame, campaigns: DataFrame, users: DataFrame,
-                         campaign_interests: DataFrame, user_interests: DataFrame) -> DataFrame:
-    """Share of each campaign's impressions that reached users fitting its stated targeting.
-
-    Age bounds, target location and (when the campaign names interests) at
-    least one shared interest must all hold; a null bound or target states
-    nothing, while a null user attribute fails a stated one.  Impressions are
-    first reduced to (campaign, user) pairs, so a heavy viewer costs one row
-    per campaign it saw.
-    """
+def fitting_viewers(fact: DataFrame, campaigns: DataFrame, users: DataFrame, campaign_interests: DataFrame,
+                    user_interests: DataFrame) -> DataFrame:
+    """Each (campaign_id, user_id) with impressions, their number `_n`, and whether the user `fits` the targeting."""
     pairs = fact.groupBy("campaign_id", "user_id").agg(F.count(F.lit(1)).alias("_n"))
     wanted = campaign_interests.groupBy("campaign_id").agg(F.collect_set("interest_id").alias("_wanted"))
     liked = user_interests.groupBy("user_id").agg(F.collect_set("interest_id").alias("_liked"))
@@ -200,10 +193,23 @@ def targeting_match_rate(fact: DataFrame, campaigns: DataFrame, users: DataFrame
               & (F.col("targeting_age_max").isNull() | (F.col("age") <= F.col("targeting_age_max"))))
     loc_ok = F.col("targeting_location_id").isNull() | (F.col("location_id") == F.col("targeting_location_id"))
     interest_ok = F.col("_wanted").isNull() | F.arrays_overlap("_wanted", "_liked")
-    matched = F.coalesce(age_ok & loc_ok & interest_ok, F.lit(False))
-    per_campaign = joined.groupBy("campaign_id").agg(
+    return joined.withColumn("fits", F.coalesce(age_ok & loc_ok & interest_ok, F.lit(False)))
+
+
+def targeting_match_rate(fact: DataFrame, campaigns: DataFrame, users: DataFrame,
+                         campaign_interests: DataFrame, user_interests: DataFrame) -> DataFrame:
+    """Share of each campaign's impressions that reached users fitting its stated targeting.
+
+    Age bounds, target location and (when the campaign names interests) at
+    least one shared interest must all hold; a null bound or target states
+    nothing, while a null user attribute fails a stated one.  Impressions are
+    first reduced to (campaign, user) pairs, so a heavy viewer costs one row
+    per campaign it saw.
+    """
+    pairs = fitting_viewers(fact, campaigns, users, campaign_interests, user_interests)
+    per_campaign = pairs.groupBy("campaign_id").agg(
         F.sum("_n").cast("long").alias("impressions"),
-        F.sum(F.when(matched, F.col("_n")).otherwise(F.lit(0))).cast("long").alias("matched"))
+        F.sum(F.when(F.col("fits"), F.col("_n")).otherwise(F.lit(0))).cast("long").alias("matched"))
     return per_campaign.withColumn("match_rate", F.col("matched").cast("double") / F.col("impressions").cast("double"))
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adspark.operators import approx, click_model, documents, events, merges, quality, reports, rollups, summaries
+from adspark.operators import approx, audience, click_model, documents, events, merges, quality, reports, rollups, summaries
 from adspark.operators.dimensions import parse_campaign_targeting as _parse_targeting
 from adspark.plans import jobs, reporting
 from adspark.plans.model import Deliveries, RelationalModel, loaded_model, read_backfill, read_profile_updates
@@ -194,6 +194,36 @@ def hourly_ctr_profile(spark: SparkSession, folder: str) -> DataFrame:
     return reports.hourly_ctr_profile(_model(spark, folder).fact)
 
 
+# Audiences ---------------------------------------------------------------------
+
+def ctr_by_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    return audience.ctr_by_exposure(_model(spark, folder).fact)
+
+
+def viewer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return audience.viewer_retention(_model(spark, folder).fact)
+
+
+def budget_exhaustion(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return audience.budget_exhaustion(m.fact, m.campaigns)
+
+
+def attribute_click_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return audience.attribute_click_revenue(m.fact, m.campaigns)
+
+
+def advertiser_audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return audience.advertiser_audience_overlap(m.fact, m.campaigns)
+
+
+def campaign_potential_reach(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return audience.campaign_potential_reach(m.fact, m.campaigns, m.users, m.campaign_interests, m.user_interests)
+
+
 def run_campaign_reports(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = work_folder(spark, "warehouse")
     jobs.load_relational_model(spark, Deliveries.in_folder(folder), warehouse).collect()

@@ -6,7 +6,7 @@ table names and is independent of the Spark plans; tests compare the two.
 
 from __future__ import annotations
 
-from adspark.operators import dimensions, documents, events, merges, reports, rollups, summaries
+from adspark.operators import audience, dimensions, documents, events, merges, reports, rollups, summaries
 from adspark.operators.model_sql import with_relational_model
 
 
@@ -41,6 +41,12 @@ def statements() -> dict[str, str]:
         "click_latency_profile": reports.CLICK_LATENCY_PROFILE_SQL,
         "campaign_frequency_profile": reports.CAMPAIGN_FREQUENCY_PROFILE_SQL,
         "hourly_ctr_profile": reports.HOURLY_CTR_PROFILE_SQL,
+        "ctr_by_exposure": audience.CTR_BY_EXPOSURE_SQL,
+        "viewer_retention": audience.VIEWER_RETENTION_SQL,
+        "budget_exhaustion": audience.BUDGET_EXHAUSTION_SQL,
+        "attribute_click_revenue": audience.ATTRIBUTE_CLICK_REVENUE_SQL,
+        "advertiser_audience_overlap": audience.ADVERTISER_AUDIENCE_OVERLAP_SQL,
+        "campaign_potential_reach": audience.CAMPAIGN_POTENTIAL_REACH_SQL,
         "campaign_daily_performance": rollups.CAMPAIGN_DAILY_PERFORMANCE_SQL,
         "advertiser_daily_spend": rollups.ADVERTISER_DAILY_SPEND_SQL,
         "user_engagement_history": rollups.USER_ENGAGEMENT_HISTORY_SQL,
