@@ -2,20 +2,15 @@
 
 Distinct counts use one HyperLogLog sketch per group and quantiles use Greenwald-Khanna
 summaries, both merged map-side, so state per group is bounded whatever the
-group's size.  Heavy viewers are found with a per-partition frequency pass
-that needs no shuffle of the impressions.
+group's size.  Heavy viewers are found with one frequency sketch.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from adspark.operators.lookup import lookup_join
 
 # Size of the distinct-count sketches as a power of two: 2^14 registers stray by
 # less than 1%, and sketches of up to a few thousand values are all but exact.
@@ -48,35 +43,21 @@ def approx_cost_quantiles(fact: DataFrame, accuracy: int = QUANTILE_ACCURACY) ->
         F.col("_q")[1].cast("decimal(10,2)").alias("p95"))
 
 
-_CANDIDATE_SCHEMA = T.StructType([T.StructField("user_id", T.LongType())])
-
-
-def _local_heavy(share: float):
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict = {}
-        total = 0
-        for batch in batches:
-            total += len(batch)
-            for user, n in batch["user_id"].value_counts(dropna=True).items():
-                counts[user] = counts.get(user, 0) + int(n)
-        floor = share * total
-        heavy = [u for u, n in counts.items() if n > floor]
-        yield pd.DataFrame({"user_id": pd.Series(heavy, dtype="int64")})
-    return find
+# A frequency sketch with a map of m entries strays by at most FREQUENCY_ERROR / m of all rows.  It fills 3/4 of the map.
+FREQUENCY_ERROR = 3.5
 
 
 def approx_top_users_by_impressions(fact: DataFrame, share: float = 0.001) -> DataFrame:
-    """Users with more than `share` of all impressions.
+    """Users with more than `share` of all impressions, and none with half of that or less.
 
-    A user above share * N overall is above share * n_p in at least one
-    partition p, so the union of each partition's local heavy users (one
-    pass, no shuffle of impressions) contains every answer.  At most
-    1 / share candidates come from each partition; only their impressions
-    are then counted, and those above share * N are returned.
+    One frequency sketch of bounded size is filled in each task and merged, so
+    no impression moves.  Estimates stray by less than a quarter of `share`
+    of all impressions.
     """
-    viewers = fact.select("user_id").where(F.col("user_id").isNotNull())
-    candidates = viewers.mapInPandas(_local_heavy(share), _CANDIDATE_SCHEMA).distinct()
-    total = F.lit(fact.count())
-    counted = (lookup_join(viewers, candidates, "user_id", "left_semi")
-               .groupBy("user_id").agg(F.count(F.lit(1)).alias("impressions_estimate")))
-    return counted.where(F.col("impressions_estimate") > total * F.lit(share))
+    entries = 1 << math.ceil(math.log2(4 * FREQUENCY_ERROR / share))
+    tracked = entries * 3 // 4
+    top = fact.agg(F.count(F.lit(1)).alias("_all"),
+                   F.call_function("approx_top_k", F.col("user_id"), F.lit(math.ceil(2 / share)), F.lit(tracked)).alias("_top"))
+    return top.select("_all", F.explode("_top").alias("u")).where(
+        F.col("u.item").isNotNull() & (F.col("u.count") > F.col("_all") * F.lit(0.75 * share))).select(
+        F.col("u.item").alias("user_id"), F.col("u.count").alias("impressions_estimate"))
