@@ -7,17 +7,19 @@ by those of four, and so on down to single letters.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adspark.llm.batches import batch, by_bytes
+from adspark.llm.samples import chosen
+from adspark.session import materialize
 
 # Labelled documents that the frequencies are learnt from, about; chosen by a hash of their id.
 TRAINING_DOCUMENTS = 8_000
@@ -29,7 +31,7 @@ SLICE_BYTES = 4 << 20
 REMEMBERED = 300_000
 UNKNOWN = "und"
 
-_LETTERS = re.compile(r"[^\W\d_]+")
+_LETTERS = regex.compile(r"\p{L}+")
 
 
 @dataclass(frozen=True)
@@ -47,10 +49,15 @@ class Model:
 
 
 def train(docs: DataFrame) -> Model:
-    """Learn from `id`, `text` and `lang`; rows without a language or text are left out."""
+    """Learn from `id`, `text` and `lang`; rows without a language or text are left out.
+
+    Each language gets an equal part of the sample, so that rare ones are learnt too.
+    """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    share = TRAINING_DOCUMENTS / max(1, labelled.count())
-    sample = labelled.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(1_000_000 * share))
+    # One row per language.
+    counts = materialize(labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("_rows")))
+    part = TRAINING_DOCUMENTS / max(1, counts.count())
+    sample = labelled.join(F.broadcast(counts), "lang").where(chosen("id", part, F.col("_rows")))
     words = (sample.select("lang", F.explode(F.split(F.lower("text"), "[^\\p{L}]+")).alias("word"))
              .where("word <> ''").groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))).persist()
     marked = F.concat(F.lit("<"), "word", F.lit(">"))

@@ -21,7 +21,7 @@ from adspark.session import materialize
 SLICE_BYTES = 4 << 20
 # A line is removed when more than this share of a host's different texts have it, and more than so many.
 LINE_SHARE = 0.1
-LINE_DOCUMENTS = 20
+LINE_DOCUMENTS = 3
 # A document is rejected when more than this share of its words was in removed lines.
 LOST_SHARE = 0.5
 SYMBOLS = b"#*$%&|<>"

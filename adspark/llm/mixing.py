@@ -104,19 +104,44 @@ def mix(docs: DataFrame) -> DataFrame:
     middle = F.col("before") + F.col("size") / 2
     passes = F.floor((F.col("target") - middle) / F.col("source_size")) + 1
     repeats = F.when(F.col("size") > 0, F.greatest(F.lit(0), F.least(F.lit(MOST_REPEATS), passes))).otherwise(0)
+    chosen = _nearer_to_target(materialize(joined.withColumn("repeats", repeats.cast("int"))))
     demand = F.expr("transform(sequence(1, greatest(repeats, 1)), "
                     "k -> least(1.0D, ((k - 1) * source_size + before + size / 2) / target))")
-    return (joined.withColumn("repeats", repeats.cast("int"))
-            .withColumn("demand", F.when(F.col("repeats") > 0, demand).otherwise(F.array().cast("array<double>")))
+    return (chosen.withColumn("demand", F.when(F.col("repeats") > 0, demand).otherwise(F.array().cast("array<double>")))
             .select("doc_id", "source", "size", "source_size", "target", "repeats",
                     (F.col("repeats") * F.col("size")).cast("long").alias("taken"),
                     F.transform("demand", lambda d: needed_at(d, F.col("early"), F.col("late"))).alias("times")))
 
 
+def _nearer_to_target(chosen: DataFrame) -> DataFrame:
+    """Take one document of each source once more or once less where that brings the source nearer to its target.
+
+    Whole documents can miss a small source's target by half a document; the
+    one whose size comes closest to what is missing or too much makes up for it.
+    """
+    gap = F.first("target") - F.sum(F.col("repeats") * F.col("size"))
+    gaps = chosen.groupBy("source").agg(gap.alias("gap")).withColumnRenamed("source", "_source")
+    # One row per source each.
+    rows = chosen.join(F.broadcast(gaps), F.col("source").eqNullSafe(F.col("_source")))
+    step = F.when(F.col("gap") > 0, 1).otherwise(-1)
+    missed = F.abs(F.col("gap") - step * F.col("size"))
+    able = (F.col("size") > 0) & F.when(F.col("gap") > 0, F.col("repeats") < MOST_REPEATS).otherwise(F.col("repeats") > 0)
+    best = rows.where(able & (missed < F.abs("gap"))).groupBy("source").agg(
+        F.min(F.struct(missed.alias("missed"), "order", "doc_id", step.alias("step"))).alias("best")).select(
+        F.col("source").alias("_source"), "best.order", "best.doc_id", "best.step").toDF("_source", "_order", "_id", "_step")
+    here = F.col("source").eqNullSafe(F.col("_source")) & (F.col("order") == F.col("_order")) & F.col("doc_id").eqNullSafe(F.col("_id"))
+    return (chosen.join(F.broadcast(best), here, "left")
+            .withColumn("repeats", F.col("repeats") + F.coalesce("_step", F.lit(0))).drop("_source", "_order", "_id", "_step"))
+
+
 def timed_order(docs: DataFrame, time: str = "training_time") -> DataFrame:
-    """The documents as the mix takes them: repeated, with the training time from 0 to 1 of each, and sorted by it."""
+    """The documents as the mix takes them: repeated, with the training time from 0 to 1 of each, and sorted by it.
+
+    A column that already has the name `time` is replaced.
+    """
+    docs = docs.drop(time)
     chosen = mix(docs).where("repeats > 0").select(F.col("doc_id").alias("_mixed"), F.explode("times").alias(time))
-    return docs.join(chosen, F.col("doc_id") == F.col("_mixed")).orderBy(time, "_mixed").drop("_mixed")
+    return docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("_mixed"))).orderBy(time, "_mixed").drop("_mixed")
 
 
 def mixed_order(docs: DataFrame) -> DataFrame:
@@ -127,4 +152,5 @@ def mixed_order(docs: DataFrame) -> DataFrame:
 def mix_report(docs: DataFrame) -> DataFrame:
     """`mix`, sorted by the first time each document is used; documents that are not taken come last."""
     return (mix(docs).withColumn("first_time", F.get("times", F.lit(0)))
+            .select("doc_id", "size", "source_size", "target", "taken", "source", "repeats", "times", "first_time")
             .orderBy(F.col("first_time").asc_nulls_last(), "doc_id"))

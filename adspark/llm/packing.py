@@ -34,14 +34,15 @@ SLICE_BYTES = 4 << 20
 class Capacity:
     """Limits of one sequence, and how much each counts when sequences are compared.
 
-    The defaults let tokens alone decide: no sequence of 4096 tokens can hold
-    more pieces or cost more attention than these limits.
+    All three count alike by default, so a piece goes where tokens, pieces and
+    attention are used up most evenly.  The limits on pieces and attention are
+    what 4096 tokens can need at most; smaller ones can take more sequences.
     """
 
     tokens: int = 4096
     pieces: int = 4096
     attention: int = 4096 ** 2
-    weights: tuple[float, float, float] = (1.0, 0.0, 0.0)
+    weights: tuple[float, float, float] = (1.0, 1.0, 1.0)
     score: str = "norm"
 
 

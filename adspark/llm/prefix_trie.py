@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adspark.llm.frequent_keys import join_counted
-from adspark.llm.ordered_groups import OrderedGroups
+from adspark.operators.ordered_groups import OrderedGroups
 from adspark.session import materialize
 
 NODE = ["depth", "p1", "p2"]

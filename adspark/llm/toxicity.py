@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adspark.llm.batches import batch, by_bytes
+from adspark.llm.samples import chosen
 
 # Labelled documents that the models learn from, about; chosen by a hash of their id.
 TRAINING_DOCUMENTS = 8_000
@@ -110,10 +111,9 @@ def train(docs: DataFrame, labels: DataFrame, categories: list[str]) -> list[Lin
     category.  Rows without one of the labels are left out.
     """
     labelled = labels.select("id", *[F.col(c).cast("double") for c in categories]).dropna()
-    share = TRAINING_DOCUMENTS / max(1, labelled.count())
-    chosen = labelled.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(1_000_000 * share))
+    picked = labelled.where(chosen("id", TRAINING_DOCUMENTS, labelled.count()))
     # The sample's size is bounded, so its ids and labels are small enough to send to every task.
-    sample = docs.select("id", F.col("text").cast("binary").alias("text")).join(F.broadcast(chosen), "id")
+    sample = docs.select("id", F.col("text").cast("binary").alias("text")).join(F.broadcast(picked), "id")
     fold = F.pmod(F.xxhash64("id", F.lit("fold")), F.lit(FOLDS)).alias("fold")
     found = pa.list_(pa.int64())
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from adspark.llm import prefix_trie
-from adspark.llm.ordered_groups import OrderedGroups
+from adspark.operators.ordered_groups import OrderedGroups
 
 
 def _expected(talks):
