@@ -15,7 +15,8 @@ from adspark.operators import approx, audience, click_model, documents, events,
 from adspark.operators.dimensions import parse_campaign_targeting as _parse_targeting
 from adspark.plans import jobs, reporting
 from adspark.plans.model import Deliveries, RelationalModel, loaded_model, read_backfill, read_profile_updates
-from adspark.session import work_folder
+from adspark.schemas import FACT_COLUMNS
+from adspark.session import materialize, work_folder
 from adspark.sources import readers, writers
 from adspark.sources.store import Change
 
@@ -462,7 +463,6 @@ def write_result_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def _ingested(spark: SparkSession, folder: str) -> tuple[str, str]:
     from adspark.streaming import ingest
-    from adspark.session import materialize
 
     work = work_folder(spark, "stream")
     m = _model(spark, folder)
@@ -477,18 +477,19 @@ def _ingested(spark: SparkSession, folder: str) -> tuple[str, str]:
 def stream_ingest_ad_events(spark: SparkSession, folder: str) -> DataFrame:
     from adspark.streaming import ingest
 
-    _, changelog = _ingested(spark, folder)
-    return ingest.fact_from_changes(ingest.read_changes(spark, changelog))
+    work, changelog = _ingested(spark, folder)
+    ingest.start_event_tables(spark, changelog, f"{work}/events", f"{work}/checkpoints/events").awaitTermination()
+    return ingest.event_tables(spark, f"{work}/events").table("ad_events", FACT_COLUMNS)
 
 
-def _stream_rollup(spark: SparkSession, folder: str, name: str, partitioned: bool = True) -> DataFrame:
+def _stream_rollup(spark: SparkSession, folder: str, name: str) -> DataFrame:
     from adspark.streaming import aggregates
 
     work, changelog = _ingested(spark, folder)
     start = getattr(aggregates, f"start_{name}")
     query = start(spark, changelog, f"{work}/{name}", f"{work}/checkpoints/{name}")
     query.awaitTermination()
-    return aggregates.read_table(spark, f"{work}/{name}", partitioned)
+    return aggregates.read_table(spark, f"{work}/{name}")
 
 
 def stream_campaign_daily_performance(spark: SparkSession, folder: str) -> DataFrame:
@@ -497,7 +498,7 @@ def stream_campaign_daily_performance(spark: SparkSession, folder: str) -> DataF
 
 
 def stream_device_ctr(spark: SparkSession, folder: str) -> DataFrame:
-    return _stream_rollup(spark, folder, "device_ctr", partitioned=False).select(
+    return _stream_rollup(spark, folder, "device_ctr").select(
         "device", "impressions", "clicks", "ctr_percent")
 
 
@@ -506,5 +507,5 @@ def stream_user_clicks_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_rejection_monitor(spark: SparkSession, folder: str) -> DataFrame:
-    return _stream_rollup(spark, folder, "rejection_monitor", partitioned=False).select(
+    return _stream_rollup(spark, folder, "rejection_monitor").select(
         "reason", "hour_start", "rejections")

@@ -1,17 +1,15 @@
-"""Readers of raw deliveries, stored tables and result writers."""
+"""Readers of raw deliveries, the store of tables that change together, and result writers."""
 
 from adspark.sources.readers import (
     read_ad_event_log,
     read_campaign_catalog,
-    read_table,
     read_user_profile_updates,
     read_user_profiles,
 )
-from adspark.sources.tables import append_table, read_stored, replace_table
+from adspark.sources.store import Change, Layout, Store
 from adspark.sources.writers import write_report_csv, write_result_json, write_result_text
 
 __all__ = [
-    "append_table", "read_ad_event_log", "read_campaign_catalog", "read_stored", "read_table",
-    "read_user_profile_updates", "read_user_profiles", "replace_table", "write_report_csv",
-    "write_result_json", "write_result_text",
+    "Change", "Layout", "Store", "read_ad_event_log", "read_campaign_catalog", "read_user_profile_updates",
+    "read_user_profiles", "write_report_csv", "write_result_json", "write_result_text",
 ]

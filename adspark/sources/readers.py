@@ -134,14 +134,3 @@ def read_user_profile_updates(spark: SparkSession, path: str, fmt: str = "parque
 def read_campaign_catalog(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read a campaign catalog delivery by header name with its declared types."""
     return _read_by_name(spark, path, fmt, schemas.CAMPAIGN_CATALOG)
-
-
-def read_table(spark: SparkSession, path: str, columns: list[str] | None = None,
-               where: Column | str | None = None) -> DataFrame:
-    """Scan a stored Parquet table with an optional projection and filter (both pushed to the scan)."""
-    df = spark.read.parquet(path)
-    if where is not None:
-        df = df.where(where)
-    if columns:
-        df = df.select(*columns)
-    return df

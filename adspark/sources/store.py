@@ -9,7 +9,8 @@ readers that still use them and for the operator's retention policy.
 
 A table may be partitioned.  The values of its first partition column are the
 parts that a change can replace by themselves.  The manifest also lists the
-deliveries that have been applied, so that a job can tell a repeated one.
+deliveries that have been applied, and the last batch of each stream, so that a
+job can tell a repeated one.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from adspark.sources.tables import _fs, clustered
 # Tables written at a time by one change.
 WRITERS = 4
 
+_EMPTY = {"tables": {}, "applied": [], "batches": {}}
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -55,7 +58,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, location: str, layouts: dict[str, Layout] | None = None):
         self.spark, self.location, self.layouts = spark, location.rstrip("/"), layouts or {}
-        self.number, self._manifest = 0, {"tables": {}, "applied": []}
+        self.number, self._manifest = 0, dict(_EMPTY)
         fs, folder, jvm = _fs(spark, f"{self.location}/manifests")
         names = [s.getPath() for s in fs.listStatus(folder)] if fs.exists(folder) else []
         for path in sorted(names, key=lambda p: int(p.getName().removesuffix(".json")), reverse=True):
@@ -76,6 +79,10 @@ class Store:
         """Whether a delivery of this name is part of the tables."""
         return delivery in self._manifest["applied"]
 
+    def last_batch(self, stream: str) -> int:
+        """The last batch of a stream that is part of the tables, -1 before the first."""
+        return self._manifest["batches"].get(stream, -1)
+
     def parts(self, table: str) -> dict[str, list[str]]:
         """The folders of each part of a table, by the value of its first partition column ("" without one)."""
         return self._manifest["tables"][table]["parts"]
@@ -85,8 +92,8 @@ class Store:
         if name not in self:
             raise FileNotFoundError(f"no table {name} in {self.location}")
         schema = T.StructType.fromJson(self._manifest["tables"][name]["schema"])
-        by, base = self._layout(name).partition_by, f"{self.location}/{name}"
-        paths = [f"{base}/{folder}/{by[0]}={part}" if by else f"{base}/{folder}"
+        by, base = self._manifest["tables"][name]["by"], f"{self.location}/{name}"
+        paths = [f"{base}/{folder}/{by}={part}" if by else f"{base}/{folder}"
                  for part, folders in self.parts(name).items() for folder in folders]
         if not paths:
             return self.spark.createDataFrame([], schema).select(*(columns or schema.names))
@@ -111,8 +118,9 @@ class Store:
         fields = [f for f in rows.schema if f.name not in by] + [rows.schema[c] for c in by]
         return T.StructType(fields).jsonValue(), {n.partition("=")[2]: [folder] for n in names if "=" in n}
 
-    def commit(self, change: Change, applied: str | None = None, afresh: bool = False) -> None:
-        """Carry out a change as a whole; `applied` names the delivery that it brings in.
+    def commit(self, change: Change, applied: str | None = None, batch: tuple[str, int] | None = None,
+               afresh: bool = False) -> None:
+        """Carry out a change as a whole; `applied` names the delivery, or `batch` the stream and batch, that it brings in.
 
         With `afresh` no other table and no delivery stays.  When another
         writer commits meanwhile, this commit fails and changes nothing.
@@ -121,19 +129,21 @@ class Store:
             ("parts", n, df) for n, (df, _) in change.parts.items()] + [("append", n, df) for n, df in change.append.items()]
         with ThreadPoolExecutor(WRITERS) as pool:
             written = list(pool.map(lambda job: self._write(*job[1:]), jobs))
-        old = {"tables": {}, "applied": []} if afresh else self._manifest
+        old = _EMPTY if afresh else self._manifest
         tables = {name: {**t, "parts": dict(t["parts"])} for name, t in old["tables"].items()}
         for (kind, name, _), (schema, parts) in zip(jobs, written):
-            table = tables.setdefault(name, {"schema": schema, "parts": {}})
+            by = "".join(self._layout(name).partition_by[:1])
+            table = tables.setdefault(name, {"schema": schema, "by": by, "parts": {}})
             if kind == "replace":
-                table.update(schema=schema, parts=parts)
+                table.update(schema=schema, by=by, parts=parts)
                 continue
             if kind == "parts":
                 for value in change.parts[name][1]:
                     table["parts"].pop(str(value), None)
             for value, folders in parts.items():
                 table["parts"][value] = table["parts"].get(value, []) + folders
-        manifest = {"tables": tables, "applied": old["applied"] + ([applied] if applied else [])}
+        manifest = {"tables": tables, "applied": old["applied"] + ([applied] if applied else []),
+                    "batches": old["batches"] | (dict([batch]) if batch else {})}
         fs, path, _ = _fs(self.spark, f"{self.location}/manifests/{self.number + 1}.json")
         stream = fs.create(path, False)
         stream.write(bytearray(json.dumps(manifest).encode()))

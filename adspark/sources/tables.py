@@ -1,28 +1,9 @@
-"""Stored Parquet tables.
-
-Whole-table replacement is atomic for readers: each replacement writes a new
-version folder under the table location, and a version counts only once its
-`_COMMITTED` marker exists, created after every file is in place.  Several
-tables replaced together (a whole relational load) share one version and one
-marker, so readers see all of them new or all of them old.  A failed run
-leaves at most an uncommitted folder, which readers skip.  Older versions are
-left in place for the operator's retention policy.
-
-Day-keyed rollups instead live in one folder partitioned by date and are
-refreshed with dynamic partition overwrite, which replaces exactly the dates
-present in the written frame.
-"""
+"""How files of stored tables are reached and arranged; `adspark.sources.store` keeps the tables themselves."""
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION_PREFIX = "version="
-_MARKER = "_COMMITTED"
-
 
 def _fs(spark: SparkSession, location: str):
     jvm = spark.sparkContext._jvm
@@ -30,35 +11,6 @@ def _fs(spark: SparkSession, location: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
 
 
-def _committed_versions(spark: SparkSession, location: str) -> list[str]:
-    fs, root, jvm = _fs(spark, location)
-    if not fs.exists(root):
-        return []
-    names = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_VERSION_PREFIX):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), _MARKER)):
-                names.append(name)
-    return sorted(names)
-
-
-def current_version(spark: SparkSession, location: str) -> str | None:
-    """Path of the newest committed version of a stored table, or None."""
-    versions = _committed_versions(spark, location)
-    return f"{location.rstrip('/')}/{versions[-1]}" if versions else None
-
-
-def _new_version(location: str) -> str:
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    return f"{location.rstrip('/')}/{_VERSION_PREFIX}{stamp}-{time.time_ns() % 10**9:09d}-{uuid.uuid4().hex[:8]}"
-
-
-def _commit(spark: SparkSession, version: str) -> None:
-    fs, root, jvm = _fs(spark, version)
-    fs.create(jvm.org.apache.hadoop.fs.Path(root, _MARKER), False).close()
-
-
 def clustered(df: DataFrame, partition_cols: list[str], sort_cols: list | None = None) -> DataFrame:
     """`df` arranged for a write partitioned by `partition_cols`.
 
@@ -69,69 +21,3 @@ def clustered(df: DataFrame, partition_cols: list[str], sort_cols: list | None =
     """
     out = df.hint("rebalance", *partition_cols)
     return out.sortWithinPartitions(*partition_cols, *(sort_cols or []))
-
-
-def replace_table(df: DataFrame, location: str, partition_by: list[str] | None = None) -> str:
-    """Write `df` as the new contents of the table at `location`; returns the version path.
-
-    The previous contents stay readable until the new version is committed.
-    Rerunning with the same input gives a table with the same rows.
-    """
-    target = _new_version(location)
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
-    _commit(df.sparkSession, target)
-    return target
-
-
-def replace_tables(tables: dict[str, DataFrame], location: str,
-                   partition_by: dict[str, list[str]] | None = None) -> str:
-    """Replace several tables at once under one committed version; returns the version path."""
-    partition_by = partition_by or {}
-    target = _new_version(location)
-    spark = None
-    for name, df in tables.items():
-        spark = df.sparkSession
-        parts = partition_by.get(name)
-        if parts:
-            df = clustered(df, parts)
-        writer = df.write.mode("errorifexists")
-        if parts:
-            writer = writer.partitionBy(*parts)
-        writer.parquet(f"{target}/{name}")
-    if spark is not None:
-        _commit(spark, target)
-    return target
-
-
-def append_table(df: DataFrame, location: str) -> str:
-    """Append rows to the current version of a stored table (creating it when absent)."""
-    target = current_version(df.sparkSession, location)
-    if target is None:
-        return replace_table(df, location)
-    df.write.mode("append").parquet(target)
-    return target
-
-
-def read_stored(spark: SparkSession, location: str, table: str | None = None) -> DataFrame:
-    """Read the newest committed version of a stored table (or of `table` in a multi-table store)."""
-    target = current_version(spark, location)
-    if target is None:
-        raise FileNotFoundError(f"no committed table at {location}")
-    return spark.read.parquet(f"{target}/{table}" if table else target)
-
-
-def write_partitioned(df: DataFrame, location: str, partition_cols: list[str],
-                      sort_cols: list | None = None) -> None:
-    """Store `df` partitioned by `partition_cols`, replacing only the partitions it contains.
-
-    Rows are clustered by partition value (see `clustered`) and sorted by
-    `sort_cols` within it (the key order lookups scan in).
-    """
-    out = clustered(df, partition_cols, sort_cols)
-    (out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(location))

@@ -11,8 +11,7 @@ import pytest
 from adspark.operators import merges, rollups
 from adspark.plans import jobs, model, reporting
 from adspark.plans.model import Deliveries, read_backfill
-from adspark.session import materialize
-from adspark.sources import tables, writers
+from adspark.sources import writers
 from adspark.sources.store import Change, Layout, Store
 from conftest import data_folder
 
@@ -25,15 +24,6 @@ def _stop(*_, **__):
     raise InterruptedError
 
 
-def test_uncommitted_versions_are_invisible(spark, scratch):
-    loc = f"{scratch}/t"
-    tables.replace_table(spark.range(3), loc)
-    spark.range(10).write.parquet(f"{loc}/version=99999999T999999-x")  # a crashed run: no commit marker
-    assert tables.read_stored(spark, loc).count() == 3
-    tables.replace_table(spark.range(5), loc)
-    assert tables.read_stored(spark, loc).count() == 5
-
-
 def test_report_csv_has_unnamed_zero_based_index(spark, scratch):
     df = spark.createDataFrame([(2, "b", None), (1, "a", 1.5)], "id int, name string, x double")
     path = f"{scratch}/r.csv"
