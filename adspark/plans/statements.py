@@ -66,6 +66,10 @@ def statements() -> dict[str, str]:
         "ad_fatigue_pairs": documents.AD_FATIGUE_PAIRS_SQL,
         "top_clicked_campaigns_per_user": documents.TOP_CLICKED_CAMPAIGNS_PER_USER_SQL,
         "upsert_user_profiles": merges.UPSERT_USER_PROFILES_SQL,
+        "apply_profile_delivery": merges.APPLY_PROFILE_DELIVERY_SQL,
+        "replay_rejected_events": merges.REPLAY_REJECTED_EVENTS_SQL,
+        "merge_event_backfill": merges.MERGE_EVENT_BACKFILL_SQL,
+        "apply_cost_corrections": merges.APPLY_COST_CORRECTIONS_SQL,
         "insert_new_user_profiles": merges.INSERT_NEW_USER_PROFILES_SQL,
     }
     out = {name: with_relational_model(body) for name, body in bodies.items()}

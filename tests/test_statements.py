@@ -21,8 +21,12 @@ def shared_model(monkeypatch, spark):
     monkeypatch.setattr(results, "_model", cached)
 
 
-@pytest.mark.parametrize("name", sorted(statements()))
-@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+# Jobs that load a whole warehouse first run on one folder only.
+JOBS = {"merge_event_backfill", "replay_rejected_events", "apply_cost_corrections"}
+
+
+@pytest.mark.parametrize("scale, name", [(scale, name) for scale in ("odd", "sf0.01") for name in sorted(statements())
+                                         if scale == "odd" or name not in JOBS])
 def test_matches_statement(spark, name, scale):
     folder = data_folder(scale)
     problems = compare(getattr(results, name)(spark, folder), folder, statements()[name])
