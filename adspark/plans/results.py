@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adspark.operators import approx, audience, click_model, documents, events, merges, quality, reports, rollups, summaries
+from adspark.operators import approx, audience, click_model, documents, events, merges, quality, recommendations, reports, rollups, summaries
 from adspark.operators.dimensions import parse_campaign_targeting as _parse_targeting
 from adspark.plans import jobs, reporting
 from adspark.plans.model import Deliveries, RelationalModel, loaded_model, read_backfill, read_profile_updates
@@ -434,6 +434,11 @@ def click_probability_model(spark: SparkSession, folder: str) -> DataFrame:
     return click_model.click_probability_model(m.fact, m.users)
 
 
+def recommend_campaigns(spark: SparkSession, folder: str) -> DataFrame:
+    m = _model(spark, folder)
+    return recommendations.recommend_campaigns(m.fact, m.users)
+
+
 # Writers (round trips through the written files) -------------------------------
 
 def write_report_csv(spark: SparkSession, folder: str) -> DataFrame:

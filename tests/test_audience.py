@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from adspark.operators import audience
+from adspark.operators import audience, recommendations
 from rows import T0
 
 HOUR, DAY = dt.timedelta(hours=1), dt.timedelta(days=1)
@@ -88,3 +88,22 @@ def test_potential_reach(spark):
                          ("c", 5, 2, T0, None, False, None), ("d", 5, 1, T0, None, False, None)])
     assert _rows(audience.campaign_potential_reach(fact, campaigns, users, named, likes)) == [
         (1, 5, 1), (2, 3, 0), (3, 2, 0), (4, 4, 0), (5, 2, 1), (6, 0, 0), (7, 0, 0)]
+
+
+def test_recommendations_follow_similar_users(spark):
+    """Two made-up tastes: a user who clicked some campaigns of a taste is recommended its others."""
+    rows, n = [], 0
+    for user in range(60):
+        for campaign in range(10):
+            fits = campaign % 2 == user % 2
+            if (user + campaign) % 5:  # Each user has yet to see some campaigns.
+                rows.append((f"e{n}", campaign, user, T0, None, fits, None))
+                n += 1
+    rows += [(f"x{k}", 4, 1000, T0, None, False, None) for k in range(3)]
+    users = spark.createDataFrame([(u,) for u in (*range(60), 1000, 1001)], "user_id long")
+    got = recommendations.recommend_campaigns(_fact(spark, rows), users, k=5).collect()
+    best = {u: [r.campaign_id for r in sorted(got, key=lambda r: r.place) if r.user_id == u] for u in (0, 1, 7, 1000, 1001)}
+    assert all(len(c) == 5 for c in best.values()) and best[1000] == best[1001]
+    for user in (0, 1, 7):
+        assert {c % 2 for c in best[user]} == {user % 2}
+    assert recommendations.recommend_campaigns(_fact(spark, rows).limit(0), users).count() == 0
