@@ -9,9 +9,12 @@ corpus by name would move many times its size; instead:
    bytes inside it, its anchor.  Neighbouring strings share an anchor, and equal
    strings have equal anchors.  Spark sorts these runs of strings by their
    anchor's name; those whose anchor is unique are done.
-2. Runs that are equal as a whole are repeated, and done as well.
+2. Runs that are equal as a whole are repeated, and done as well.  Runs that
+   repeat within a slice of texts are settled there, before anything is sorted.
 3. The rest, at the edges of repeated passages, are compared string by string
-   at the full length with all others of the same anchor.
+   at the full length with all others of the same anchor.  Where an anchor has
+   many different runs, as a passage that a large part of the corpus quotes,
+   Spark counts their strings by name instead, so no task holds the anchor.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adspark.llm.batches import batch, by_bytes, joined
+from adspark.llm.frequent_keys import join_counted
 from adspark.session import materialize, shuffle_partitions
 
 PASSAGE = 200
@@ -31,6 +35,8 @@ ANCHOR = 64
 SLICE_BYTES = 1 << 20
 # Bytes of runs compared at once in the last step; a single anchor's runs stay together.
 COMPARED_BYTES = 4 << 20
+# An anchor with more different runs than this is not compared in one task.
+CROWD = 10_000
 
 
 def _pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -101,17 +107,41 @@ def _rows(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text.alias("text")).withColumn("row", F.xxhash64("doc_id", "text"))
 
 
+def settled(row: np.ndarray, at: np.ndarray, strings: np.ndarray, anchor: np.ndarray,
+            whole: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The runs of a slice of texts, in their order there, with equal ones told once.
+
+    One of equal runs stays, with their number in `copies`.  All of them are
+    repeated, whatever other slices hold, so neighbours among them are joined
+    to stretches; each has a name of its own for an anchor, and two copies.
+    """
+    _, first, same, times = np.unique(whole, return_index=True, return_inverse=True, return_counts=True)
+    repeated = times[same] > 1
+    follows = np.append(False, repeated[1:] & repeated[:-1] & (row[1:] == row[:-1])
+                        & (at[1:] == at[:-1] + strings[:-1]))
+    opens = np.flatnonzero(repeated & ~follows)
+    closes = np.flatnonzero(repeated & ~np.append(follows[1:], False))
+    own = _pair(row[opens].view(np.uint64), at[opens].astype(np.uint64)).view(np.int64)
+    return tuple(np.concatenate(pair) for pair in (
+        (row[first], row[opens]), (at[first], at[opens]),
+        (strings[first], at[closes] + strings[closes] - at[opens]),
+        (anchor[first], own), (whole[first], own), (times, np.full(len(opens), 2))))
+
+
 def _all_runs(rows: DataFrame) -> DataFrame:
     schema = pa.schema([("row", pa.int64()), ("at", pa.int32()), ("strings", pa.int32()), ("anchor", pa.int64()),
-                        ("whole", pa.int64())])
+                        ("whole", pa.int64()), ("copies", pa.int64())])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in by_bytes(batches, "text", SLICE_BYTES):
             text, at, strings, anchor, whole = runs(*joined(part.column("text")))
-            yield batch(schema, part.column("row").take(pa.array(text)), at.astype(np.int32),
-                        strings.astype(np.int32), anchor, whole)
+            if len(text):
+                row = part.column("row").to_numpy()[text]
+                row, at, strings, anchor, whole, copies = settled(row, at, strings, anchor, whole)
+                yield batch(schema, row, at.astype(np.int32), strings.astype(np.int32), anchor, whole, copies)
 
-    return rows.select("row", "text").mapInArrow(find, "row long, at int, strings int, anchor long, whole long")
+    return rows.select("row", "text").mapInArrow(
+        find, "row long, at int, strings int, anchor long, whole long, copies long")
 
 
 def _compared(edges: DataFrame) -> DataFrame:
@@ -156,38 +186,64 @@ def _compared(edges: DataFrame) -> DataFrame:
     return edges.mapInArrow(compare, "row long, start int, stop int")
 
 
+def _counted(edges: DataFrame) -> DataFrame:
+    """What `_compared` returns, with the strings of all runs counted by Spark rather than within each anchor."""
+    schema = pa.schema([("name", pa.int64()), ("row", pa.int64()), ("start", pa.int32()), ("single", pa.bool_())])
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in by_bytes(batches, "bytes", SLICE_BYTES):
+            data, starts = joined(part.column("bytes"))
+            count = part.column("strings").to_numpy().astype(np.int64)
+            run = np.repeat(np.arange(len(count)), count)
+            offset = np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
+            yield batch(schema, names(data)[1][starts[run] + offset].view(np.int64), part.column("row").to_numpy()[run],
+                        (part.column("at").to_numpy()[run] + offset).astype(np.int32),
+                        part.column("single").to_numpy(zero_copy_only=False)[run])
+
+    strings = materialize(edges.mapInArrow(name, "name long, row long, start int, single boolean"))
+    repeated = strings.groupBy("name").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
+    found = join_counted(strings.where("single"), repeated, ["name"], "times")
+    # Neighbouring strings have the same distance between their place in the text and their rank.
+    rank = F.dense_rank().over(Window.partitionBy("row").orderBy("start"))
+    return (found.select("row", "start", (F.col("start") - rank).alias("stretch")).groupBy("row", "stretch")
+            .agg(F.min("start").alias("start"), (F.max("start") + PASSAGE).alias("stop")).drop("stretch"))
+
+
 def repeated_stretches(rows: DataFrame) -> DataFrame:
     """`row`, `start`, `stop`: stretches covered by strings of PASSAGE bytes that occur elsewhere too."""
     anchor, whole = Window.partitionBy("anchor"), Window.partitionBy("anchor", "whole")
     found = (_all_runs(rows).repartition(shuffle_partitions(rows.sparkSession), "anchor")
-             .withColumn("equal", F.count(F.lit(1)).over(whole))
+             .withColumn("equal", F.sum("copies").over(whole))
              .withColumn("nth", F.row_number().over(whole.orderBy("row", "at")))
-             .withColumn("all", F.count(F.lit(1)).over(anchor))
-             .withColumn("fewest", F.min("equal").over(anchor)))
+             .withColumn("all", F.sum("copies").over(anchor))
+             .withColumn("fewest", F.min("equal").over(anchor))
+             .withColumn("different", F.count_if(F.col("nth") == 1).over(anchor)))
     # Of equal runs one stands for all when a different run has the same anchor.
     edge = (F.col("all") > F.col("equal")) & (F.col("fewest") == 1) & (F.col("nth") == 1)
     found = materialize(found.where((F.col("equal") > 1) | edge).select(
-        "row", "at", "strings", "anchor", (F.col("equal") == 1).alias("single"), edge.alias("edge")))
+        "row", "at", "strings", "anchor", (F.col("equal") == 1).alias("single"), edge.alias("edge"),
+        (F.col("different") > CROWD).alias("crowded")))
     equal = found.where(~F.col("single")).select(
         "row", F.col("at").alias("start"), (F.col("at") + F.col("strings") + PASSAGE - 1).alias("stop"))
     wanted = found.where("edge").groupBy("row").agg(
-        F.collect_list(F.struct("at", "strings", "anchor", "single")).alias("edges"))
+        F.collect_list(F.struct("at", "strings", "anchor", "single", "crowded")).alias("edges"))
     schema = pa.schema([("row", pa.int64()), ("at", pa.int32()), ("strings", pa.int32()), ("anchor", pa.int64()),
-                        ("single", pa.bool_()), ("bytes", pa.binary())])
+                        ("single", pa.bool_()), ("crowded", pa.bool_()), ("bytes", pa.binary())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in by_bytes(batches, "text", SLICE_BYTES):
-            out = [(row, e["at"], e["strings"], e["anchor"], e["single"],
+            out = [(row, e["at"], e["strings"], e["anchor"], e["single"], e["crowded"],
                     text[e["at"]:e["at"] + e["strings"] + PASSAGE - 1])
                    for row, text, edges in zip(*(part.column(c).to_pylist() for c in ("row", "text", "edges")))
                    for e in edges]
             yield batch(schema, *map(list, zip(*out)))
 
     # Equal rows of the table have equal edges, which must count once for each row: they are in `equal` already.
-    pieces = (rows.join(wanted, "row").select("doc_id", "text", "row", "edges")
-              .mapInArrow(cut, "row long, at int, strings int, anchor long, single boolean, bytes binary"))
-    edges = pieces.repartition(shuffle_partitions(rows.sparkSession), "anchor").sortWithinPartitions("anchor")
-    return equal.unionByName(_compared(edges))
+    pieces = materialize(rows.join(wanted, "row").select("text", "row", "edges").mapInArrow(
+        cut, "row long, at int, strings int, anchor long, single boolean, crowded boolean, bytes binary"))
+    edges = (pieces.where("not crowded").repartition(shuffle_partitions(rows.sparkSession), "anchor")
+             .sortWithinPartitions("anchor"))
+    return equal.unionByName(_compared(edges)).unionByName(_counted(pieces.where("crowded")))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
