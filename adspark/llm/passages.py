@@ -209,6 +209,25 @@ def _counted(edges: DataFrame) -> DataFrame:
             .agg(F.min("start").alias("start"), (F.max("start") + PASSAGE).alias("stop")).drop("stretch"))
 
 
+def _pieces(rows: DataFrame, edges: DataFrame) -> DataFrame:
+    """The runs of `edges` with their `bytes`."""
+    wanted = edges.groupBy("row").agg(F.collect_list(F.struct("at", "strings", "anchor", "single")).alias("edges"))
+    schema = pa.schema([("row", pa.int64()), ("at", pa.int32()), ("strings", pa.int32()), ("anchor", pa.int64()),
+                        ("single", pa.bool_()), ("bytes", pa.binary())])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in by_bytes(batches, "text", SLICE_BYTES):
+            out = [(row, e["at"], e["strings"], e["anchor"], e["single"],
+                    text[e["at"]:e["at"] + e["strings"] + PASSAGE - 1])
+                   for row, text, edges in zip(*(part.column(c).to_pylist() for c in ("row", "text", "edges")))
+                   for e in edges]
+            yield batch(schema, *map(list, zip(*out)))
+
+    # Equal rows of the table have equal edges, which must count once for each row: they are repeated as a whole already.
+    return (rows.join(wanted, "row").select("doc_id", "text", "row", "edges")
+            .mapInArrow(cut, "row long, at int, strings int, anchor long, single boolean, bytes binary"))
+
+
 def repeated_stretches(rows: DataFrame) -> DataFrame:
     """`row`, `start`, `stop`: stretches covered by strings of PASSAGE bytes that occur elsewhere too."""
     anchor, whole = Window.partitionBy("anchor"), Window.partitionBy("anchor", "whole")
@@ -225,25 +244,12 @@ def repeated_stretches(rows: DataFrame) -> DataFrame:
         (F.col("different") > CROWD).alias("crowded")))
     equal = found.where(~F.col("single")).select(
         "row", F.col("at").alias("start"), (F.col("at") + F.col("strings") + PASSAGE - 1).alias("stop"))
-    wanted = found.where("edge").groupBy("row").agg(
-        F.collect_list(F.struct("at", "strings", "anchor", "single", "crowded")).alias("edges"))
-    schema = pa.schema([("row", pa.int64()), ("at", pa.int32()), ("strings", pa.int32()), ("anchor", pa.int64()),
-                        ("single", pa.bool_()), ("crowded", pa.bool_()), ("bytes", pa.binary())])
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in by_bytes(batches, "text", SLICE_BYTES):
-            out = [(row, e["at"], e["strings"], e["anchor"], e["single"], e["crowded"],
-                    text[e["at"]:e["at"] + e["strings"] + PASSAGE - 1])
-                   for row, text, edges in zip(*(part.column(c).to_pylist() for c in ("row", "text", "edges")))
-                   for e in edges]
-            yield batch(schema, *map(list, zip(*out)))
-
-    # Equal rows of the table have equal edges, which must count once for each row: they are in `equal` already.
-    pieces = materialize(rows.join(wanted, "row").select("text", "row", "edges").mapInArrow(
-        cut, "row long, at int, strings int, anchor long, single boolean, crowded boolean, bytes binary"))
-    edges = (pieces.where("not crowded").repartition(shuffle_partitions(rows.sparkSession), "anchor")
-             .sortWithinPartitions("anchor"))
-    return equal.unionByName(_compared(edges)).unionByName(_counted(pieces.where("crowded")))
+    crowded = found.where("edge and crowded")
+    edges = (_pieces(rows, found.where("edge and not crowded"))
+             .repartition(shuffle_partitions(rows.sparkSession), "anchor").sortWithinPartitions("anchor"))
+    stretches = equal.unionByName(_compared(edges))
+    # Most corpora have no such anchor; then the texts need not be read once more.
+    return stretches if crowded.isEmpty() else stretches.unionByName(_counted(_pieces(rows, crowded)))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
