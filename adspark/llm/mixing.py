@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adspark.llm.running import running_total
@@ -78,17 +78,28 @@ def needed_at(demand, early, late):
     return used / (early + F.sqrt(early * early + (late - early) * used))
 
 
+# What tells the rows of a table of documents apart, ids that repeat or are null included.
+ROW = ["doc_id", "source", "_text", "_copy"]
+
+
+def _told_apart(docs: DataFrame) -> DataFrame:
+    """Add `_copy`, the number of a row among those with its id, source and text; such rows are interchangeable."""
+    same = Window.partitionBy("doc_id", "source", "_text").orderBy("_text")
+    return docs.withColumn("_copy", F.row_number().over(same))
+
+
 def mix(docs: DataFrame) -> DataFrame:
     """Every document with how often the mix takes it and when.
 
     Returns doc_id, source, size (words), source_size, target, repeats, taken
-    (words, repeats counted) and `times`, the training time of each repeat.
+    (words, repeats counted) and `times`, the training time of each repeat,
+    besides the rest of ROW.  Rows that share an id are documents of their own.
     The order within a source comes from a hash of the id, so reruns agree.
     Null and empty texts have no words and are never taken.
     """
     text = F.coalesce("text", F.lit(""))
     words = F.size(F.filter(F.split(text, "[\\x20\\x09-\\x0D]+"), lambda w: w != "")).cast("long")
-    rows = materialize(docs.select("doc_id", "source", words.alias("size"))
+    rows = materialize(_told_apart(docs.select("doc_id", "source", words.alias("size"), F.xxhash64("text").alias("_text")))
                        .withColumn("order", F.xxhash64("doc_id")))
     # One row per source: the mix is configured by source, so the list is short.
     sources = plan(rows.groupBy("source").agg(F.sum("size").alias("size")))
@@ -98,7 +109,7 @@ def mix(docs: DataFrame) -> DataFrame:
         "target": pa.array([s.target for s in sources], pa.float64()),
         "early": pa.array([s.early for s in sources], pa.float64()),
         "late": pa.array([s.late for s in sources], pa.float64())})
-    before = running_total(rows, "source", ["order", "doc_id"], "size", "before")
+    before = running_total(rows, "source", ["order", "doc_id", "_text", "_copy"], "size", "before")
     joined = before.join(F.broadcast(docs.sparkSession.createDataFrame(table)), F.col("source").eqNullSafe(F.col("name")))
     # A document is used in a pass when the middle of it comes before the source's target is reached.
     middle = F.col("before") + F.col("size") / 2
@@ -110,7 +121,7 @@ def mix(docs: DataFrame) -> DataFrame:
     return (chosen.withColumn("demand", F.when(F.col("repeats") > 0, demand).otherwise(F.array().cast("array<double>")))
             .select("doc_id", "source", "size", "source_size", "target", "repeats",
                     (F.col("repeats") * F.col("size")).cast("long").alias("taken"),
-                    F.transform("demand", lambda d: needed_at(d, F.col("early"), F.col("late"))).alias("times")))
+                    F.transform("demand", lambda d: needed_at(d, F.col("early"), F.col("late"))).alias("times"), "_text", "_copy"))
 
 
 def _nearer_to_target(chosen: DataFrame) -> DataFrame:
@@ -127,11 +138,12 @@ def _nearer_to_target(chosen: DataFrame) -> DataFrame:
     missed = F.abs(F.col("gap") - step * F.col("size"))
     able = (F.col("size") > 0) & F.when(F.col("gap") > 0, F.col("repeats") < MOST_REPEATS).otherwise(F.col("repeats") > 0)
     best = rows.where(able & (missed < F.abs("gap"))).groupBy("source").agg(
-        F.min(F.struct(missed.alias("missed"), "order", "doc_id", step.alias("step"))).alias("best")).select(
-        F.col("source").alias("_source"), "best.order", "best.doc_id", "best.step").toDF("_source", "_order", "_id", "_step")
-    here = F.col("source").eqNullSafe(F.col("_source")) & (F.col("order") == F.col("_order")) & F.col("doc_id").eqNullSafe(F.col("_id"))
+        F.min(F.struct(missed.alias("missed"), "order", *ROW, step.alias("step"))).alias("best"))
+    best = best.select(*(F.col(f"best.{name}").alias(f"_best_{name}") for name in ROW), F.col("best.step").alias("_step"))
+    here = [F.col(name).eqNullSafe(F.col(f"_best_{name}")) for name in ROW]
     return (chosen.join(F.broadcast(best), here, "left")
-            .withColumn("repeats", F.col("repeats") + F.coalesce("_step", F.lit(0))).drop("_source", "_order", "_id", "_step"))
+            .withColumn("repeats", F.col("repeats") + F.coalesce("_step", F.lit(0)))
+            .drop("_step", *(f"_best_{name}" for name in ROW)))
 
 
 def timed_order(docs: DataFrame, time: str = "training_time") -> DataFrame:
@@ -140,8 +152,12 @@ def timed_order(docs: DataFrame, time: str = "training_time") -> DataFrame:
     A column that already has the name `time` is replaced.
     """
     docs = docs.drop(time)
-    chosen = mix(docs).where("repeats > 0").select(F.col("doc_id").alias("_mixed"), F.explode("times").alias(time))
-    return docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("_mixed"))).orderBy(time, "_mixed").drop("_mixed")
+    chosen = mix(docs).where("repeats > 0").select(*(F.col(name).alias(f"_mixed_{name}") for name in ROW),
+                                                   F.explode("times").alias(time))
+    here = [F.col(name).eqNullSafe(F.col(f"_mixed_{name}")) for name in ROW]
+    return (_told_apart(docs.withColumn("_text", F.xxhash64("text"))).join(chosen, here)
+            .orderBy(time, *ROW)
+            .drop("_text", "_copy", *(f"_mixed_{name}" for name in ROW)))
 
 
 def mixed_order(docs: DataFrame) -> DataFrame:
