@@ -119,16 +119,16 @@ def used_columns(classified: DataFrame) -> DataFrame:
     return classified.select(*USED_COLUMNS, F.when(F.col("reason").isNotNull(), F.struct(*RAW_COLUMNS)).alias("delivered"))
 
 
-def fact_rows(classified: DataFrame) -> DataFrame:
-    """Accepted rows in the fact's shape: click flag and time typed, denormalised columns dropped."""
+def fact_rows(classified: DataFrame, *more: str) -> DataFrame:
+    """Accepted rows in the fact's shape, and `more` columns: click flag and time typed, denormalised columns dropped."""
     return classified.where(F.col("reason").isNull()).select(
         "event_id", "campaign_id", "user_id", "device",
         F.col("event_timestamp").alias("event_time"),
         "bid_amount", "ad_cost", "ad_revenue",
         click_flag(F.col("was_clicked")).alias("was_clicked"),
         parse_click_time(F.col("click_timestamp").cast("string")).alias("click_time"),
-        "location",
-    ).select(*FACT_COLUMNS)
+        "location", *more,
+    ).select(*FACT_COLUMNS, *more)
 
 
 def rejected_rows(classified: DataFrame) -> DataFrame:

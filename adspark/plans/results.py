@@ -18,7 +18,8 @@ from adspark.plans.model import Deliveries, RelationalModel, loaded_model, read_
 from adspark.schemas import FACT_COLUMNS
 from adspark.session import materialize, work_folder
 from adspark.sources import readers, writers
-from adspark.sources.store import Change
+from adspark.sources.store import Change, Store
+from adspark.streaming import ingest
 
 
 def _model(spark: SparkSession, folder: str) -> RelationalModel:
@@ -462,55 +463,32 @@ def write_result_text(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(path)
 
 
-
-
 # Streams (run until the delivered log is consumed) ---------------------------
 
-def _ingested(spark: SparkSession, folder: str) -> tuple[str, str]:
-    from adspark.streaming import ingest
-
-    work = work_folder(spark, "stream")
-    m = _model(spark, folder)
-    campaigns, users = materialize(m.campaigns), materialize(m.users)
-    changelog = f"{work}/changelog"
-    query = ingest.start_event_ingest(spark, ingest.stream_glob(Deliveries.in_folder(folder).events), campaigns,
-                                      users, changelog, f"{work}/checkpoints/ingest")
-    query.awaitTermination()
-    return work, changelog
+def _ingested(spark: SparkSession, folder: str, *rollups: str) -> Store:
+    work, m = work_folder(spark, "stream"), _model(spark, folder)
+    ingest.start_event_ingest(
+        spark, ingest.stream_glob(Deliveries.in_folder(folder).events), materialize(m.campaigns), materialize(m.users),
+        f"{work}/events", f"{work}/checkpoint", rollups).awaitTermination()
+    return ingest.event_tables(spark, f"{work}/events")
 
 
 def stream_ingest_ad_events(spark: SparkSession, folder: str) -> DataFrame:
-    from adspark.streaming import ingest
-
-    work, changelog = _ingested(spark, folder)
-    ingest.start_event_tables(spark, changelog, f"{work}/events", f"{work}/checkpoints/events").awaitTermination()
-    return ingest.event_tables(spark, f"{work}/events").table("ad_events", FACT_COLUMNS)
-
-
-def _stream_rollup(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    from adspark.streaming import aggregates
-
-    work, changelog = _ingested(spark, folder)
-    start = getattr(aggregates, f"start_{name}")
-    query = start(spark, changelog, f"{work}/{name}", f"{work}/checkpoints/{name}")
-    query.awaitTermination()
-    return aggregates.read_table(spark, f"{work}/{name}")
+    return _ingested(spark, folder).table("ad_events", FACT_COLUMNS)
 
 
 def stream_campaign_daily_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return _stream_rollup(spark, folder, "campaign_daily_performance").select(
-        "campaign_id", "event_date", "impressions", "clicks", "ctr")
+    return _ingested(spark, folder, "campaign_daily_performance").table(
+        "campaign_daily_performance", ["campaign_id", "event_date", "impressions", "clicks", "ctr"])
 
 
 def stream_device_ctr(spark: SparkSession, folder: str) -> DataFrame:
-    return _stream_rollup(spark, folder, "device_ctr").select(
-        "device", "impressions", "clicks", "ctr_percent")
+    return _ingested(spark, folder, "device_ctr").table("device_ctr", ["device", "impressions", "clicks", "ctr_percent"])
 
 
 def stream_user_clicks_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return _stream_rollup(spark, folder, "user_clicks_daily").select("click_date", "user_id", "clicks")
+    return _ingested(spark, folder, "user_clicks_daily").table("user_clicks_daily", ["click_date", "user_id", "clicks"])
 
 
 def stream_rejection_monitor(spark: SparkSession, folder: str) -> DataFrame:
-    return _stream_rollup(spark, folder, "rejection_monitor").select(
-        "reason", "hour_start", "rejections")
+    return _ingested(spark, folder, "rejection_monitor").table("rejection_monitor", ["reason", "hour_start", "rejections"])

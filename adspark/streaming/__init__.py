@@ -1,9 +1,8 @@
-"""Structured Streaming versions of the impression load and its rollups.
+"""Structured Streaming version of the impression load and its rollups.
 
 The impression log is read as an unbounded file stream with the declared
-schema.  `ingest` resolves repeated event ids with a stateful operator keyed
-by event id and writes an exactly-once changelog of fact additions,
-retractions and rejections; `aggregates` maintain rollups from that
-changelog and upsert them by key into stored tables.  Both survive stops and
-restarts from their checkpoints.
+schema.  `ingest` judges every micro-batch and compares its winners with the
+stored ones; `aggregates` adds the changes to stored rollups.  All tables
+change in one commit a micro-batch, so stops and restarts neither lose nor
+repeat rows.
 """
