@@ -4,7 +4,8 @@ Digests are spread over buckets.  Each bucket keeps a cuckoo filter of short
 fingerprints and the stored digests themselves: a digest whose fingerprint is
 absent is new and costs no further look-up, a hit is verified against the
 bucket's stored digests.  Digests can be inserted and deleted; when the filter
-overflows it is rebuilt at twice the size from the stored digests.
+overflows it is rebuilt at twice the size from the stored digests.  A task works
+through its buckets in turn, so its memory does not grow with the table.
 """
 
 from __future__ import annotations
@@ -24,7 +25,10 @@ SLOTS = 4
 # Stands for a null id, and sorts before every other.
 NO_ID = -(1 << 63)
 MAX_KICKS = 200
-DIGEST_BYTES = 32
+# A digest's bucket is given by so many of its first bytes.
+BUCKET_BYTES = 3
+# Buckets share one filter until it holds so many digests, some 200 MB; then the next one starts afresh.
+FULL = 1_000_000
 
 
 class CuckooFilter:
@@ -156,22 +160,31 @@ def live_index(rows: DataFrame, index: DataFrame | None = None, withdrawn: DataF
         for part in batches:
             yield pa.RecordBatch.from_pandas(_combined(part), _ENTRY, preserve_index=False)
 
+    def stored(live: LiveDigests) -> Iterator[pa.RecordBatch]:
+        known = list(live.at.items())
+        for start in range(0, len(known), 50_000):
+            digests, at = zip(*known[start:start + 50_000])
+            at = np.array(at)
+            yield batch(_ENTRY, list(digests), live.keep[at], live.count[at])
+
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket = LiveDigests()
+        live, last = LiveDigests(), None
         for part in batches:
+            if not part.num_rows:
+                continue
+            if live.used >= FULL and part.column("bucket")[0].as_py() != last:
+                yield from stored(live)
+                live = LiveDigests()
+            last = part.column("bucket")[-1].as_py()
             # A batch may hold all three steps: the earlier index, what is withdrawn, and the new rows.
             for step in (0, 1, 2):
                 own = part.filter(pa.array(part.column("step").to_numpy() == step))
                 if own.num_rows and step == 1:
-                    bucket.delete(own.column("digest").to_pylist())
+                    live.delete(own.column("digest").to_pylist())
                 elif own.num_rows:
                     merged = _combined(own)
-                    bucket.insert(merged["digest"].tolist(), merged["keep_id"].to_numpy(), merged["n"].to_numpy())
-        stored = list(bucket.at.items())
-        for start in range(0, len(stored), 50_000):
-            digests, at = zip(*stored[start:start + 50_000])
-            at = np.array(at)
-            yield batch(_ENTRY, list(digests), bucket.keep[at], bucket.count[at])
+                    live.insert(merged["digest"].tolist(), merged["keep_id"].to_numpy(), merged["n"].to_numpy())
+        yield from stored(live)
 
     shape = "digest binary, keep_id bigint, n bigint"
     entries = (rows.select("digest", F.col("id").cast("long").alias("keep_id"), F.lit(1).cast("long").alias("n"))
@@ -181,9 +194,8 @@ def live_index(rows: DataFrame, index: DataFrame | None = None, withdrawn: DataF
     if withdrawn is not None:
         gone = withdrawn.select("digest", F.lit(0).cast("long").alias("keep_id"), F.lit(0).cast("long").alias("n"))
         entries = entries.unionByName(gone.withColumn("step", F.lit(1)))
-    spread = entries.repartition(shuffle_partitions(rows.sparkSession), "digest")
-    if index is not None or withdrawn is not None:
-        spread = spread.sortWithinPartitions("step")
+    spread = (entries.withColumn("bucket", F.substring("digest", 1, BUCKET_BYTES))
+              .repartition(shuffle_partitions(rows.sparkSession), "digest").sortWithinPartitions("bucket", "step"))
     return spread.mapInArrow(resolve, shape)
 
 
