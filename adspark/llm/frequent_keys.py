@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 SHARE = 1000
 
 
-def join_counted(left: DataFrame, right: DataFrame, on: list[str], occurrences: str) -> DataFrame:
-    """Inner join of `left` with `right`, whose keys are unique and whose `occurrences` counts their rows in `left`.
+def join_counted(left: DataFrame, right: DataFrame, on: list[str], occurrences: str, how: str = "inner") -> DataFrame:
+    """Join `left` with `right`, whose keys are unique and whose `occurrences` counts their rows in `left`.
+
+    `how` is inner, or left to keep the rows of `left` without a match.
 
     Frequent keys are fewer than SHARE, so they are broadcast, and their rows
     stay where they are.  The shuffle of the rest holds no key with more than
@@ -19,5 +21,5 @@ def join_counted(left: DataFrame, right: DataFrame, on: list[str], occurrences:
     total = right.agg(F.sum(occurrences)).first()[0] or 0
     frequent = F.col(occurrences) * SHARE > F.lit(total)
     often = F.broadcast(right.where(frequent))
-    seldom = left.join(often.select(*on), on, "left_anti").join(right.where(~frequent), on)
+    seldom = left.join(often.select(*on), on, "left_anti").join(right.where(~frequent), on, how)
     return left.join(often, on).unionByName(seldom)

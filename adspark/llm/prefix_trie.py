@@ -224,8 +224,11 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     parents = counted.where("n_children > 0").select(
         (F.col("depth") + 1).alias("depth"), F.col("p1").alias("q1"), F.col("p2").alias("q2"),
         F.col("conv_id").alias("parent_conv_id"), F.col("n_children").alias("siblings"))
+    # The sketch may prove a prefix single and not the next one, which then has no parent among the grouped nodes.  Both
+    # are in the same one conversation.
     below = join_counted(grouped.where("depth > 0").unionByName(own.where("below_shared").drop("below_shared")),
-                         parents, ["depth", "q1", "q2"], "siblings")
+                         parents, ["depth", "q1", "q2"], "siblings", "left").withColumn(
+        "parent_conv_id", F.coalesce("parent_conv_id", "conv_id"))
     shape = ["conv_id", "depth", "parent_conv_id", *facts[2:]]
     return (below.select(*shape)
             .unionByName(own.where("not below_shared").withColumn("parent_conv_id", F.col("conv_id")).select(*shape))

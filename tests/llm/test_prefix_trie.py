@@ -60,6 +60,20 @@ def test_trie_agrees_with_one_in_memory(spark, monkeypatch, cells):
     assert sorted(map(tuple, got.collect()), key=repr) == _expected(talks)
 
 
+def test_prefixes_that_the_sketch_takes_for_shared_by_mistake_are_kept(spark, monkeypatch):
+    def crowded(prefixes, count=prefix_trie.count_prefixes):
+        # Half of all cells look as if they were met again, so a quarter of the single prefixes is not proven single.
+        sketch = count(prefixes)
+        sketch.repeated |= np.random.default_rng(4).integers(0, 256, len(sketch.repeated), np.uint8)
+        return sketch
+
+    monkeypatch.setattr(prefix_trie, "count_prefixes", crowded)
+    talks = {c: [("user", f"turn {k} of {c if k > 1 else c % 3}") for k in range(c % 9 + 1)] for c in range(90)}
+    frame = spark.createDataFrame([(c, k, *turn) for c, turns in talks.items() for k, turn in enumerate(turns)],
+                                  "conv_id long, turn long, role string, text string")
+    assert sorted(map(tuple, prefix_trie.prefix_trie(frame).collect()), key=repr) == _expected(talks)
+
+
 def test_repeated_turns_and_empty_tables(spark):
     rows = [(1, 1, "user", "a"), (1, 1, "user", "a"), (2, 1, "user", "a")]
     frame = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
