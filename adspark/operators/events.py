@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from adspark.functions.text import click_flag, parse_click_time
 from adspark.operators.lookup import lookup_join
 from adspark.schemas import AD_EVENT_LOG, FACT_COLUMNS
+from adspark.session import materialize
 
 RAW_COLUMNS = [f.name for f in AD_EVENT_LOG.fields]
 
@@ -42,16 +43,22 @@ def campaign_lookup(campaigns: DataFrame) -> DataFrame:
 
 
 def precheck_reason(events: DataFrame, campaigns: DataFrame, users: DataFrame) -> DataFrame:
-    """Raw rows with campaign_id and the first failing row-local rule (null when all pass)."""
-    with_campaign = lookup_join(events, campaign_lookup(campaigns), "campaign_name", "left")
-    known = users.select("user_id", F.lit(True).alias("_known_user"))
-    with_user = lookup_join(with_campaign, known, "user_id", "left")
+    """Raw rows with campaign_id and the first failing row-local rule (null when all pass).
+
+    Lookups are stored first, so that their size is known when the join is
+    planned and impressions need not move for a small one.  Users are looked up
+    by the ids that are not loaded, which are few beside all users.
+    """
+    with_campaign = lookup_join(events, materialize(campaign_lookup(campaigns)), "campaign_name", "left")
+    unknown = materialize(events.select("user_id").where("user_id is not null").distinct().join(
+        users.select("user_id"), "user_id", "left_anti"))
+    with_user = lookup_join(with_campaign, unknown.withColumn("_unknown_user", F.lit(True)), "user_id", "left")
     invalid = (F.col("event_timestamp").isNull() | (F.col("bid_amount") < 0)
                | (F.col("ad_cost") < 0) | (F.col("ad_revenue") < 0))
     reason = (F.when(F.col("campaign_id").isNull(), F.lit("unknown_campaign"))
-              .when(F.col("_known_user").isNull(), F.lit("unknown_user"))
+              .when(F.col("user_id").isNull() | F.col("_unknown_user").isNotNull(), F.lit("unknown_user"))
               .when(F.coalesce(invalid, F.lit(False)), F.lit("invalid_value")))
-    return with_user.withColumn("reason", reason).drop("_known_user")
+    return with_user.withColumn("reason", reason).drop("_unknown_user")
 
 
 def winner_order() -> list:
@@ -62,18 +69,20 @@ def winner_order() -> list:
 def classify_events(events: DataFrame, campaigns: DataFrame, users: DataFrame) -> DataFrame:
     """Every raw row with its campaign_id and `reason` (null when it becomes a fact row).
 
-    Campaign and user checks are lookups (see `lookup_join`).  Repeated ids are found by an aggregate over the event_id column
-    alone, combined map-side, so a hot id is reduced before its shuffle.  Rows
-    of other ids are final after the lookups and move through no row shuffle;
-    only rows of repeated ids are resolved (see `_resolve_repeats`).
+    Campaign and user checks are lookups (see `precheck_reason`).  Repeated ids
+    are found by an aggregate over a hash of the event_id alone, combined
+    map-side, so a hot id is reduced before its shuffle.  Rows of other ids are
+    final after the lookups and move through no row shuffle; only rows of
+    repeated ids, and the few that share a hash, are resolved (see
+    `_resolve_repeats`).
     """
     checked = precheck_reason(events, campaigns, users)
-    repeated = (events.groupBy("event_id").agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") >= 2).select(F.col("event_id").alias("_rid"), F.lit(True).alias("_rep")))
-    # Null-safe, so rows without an event_id compete as one id.
-    marked = lookup_join(checked, repeated, F.col("event_id").eqNullSafe(F.col("_rid")), "left")
-    once = marked.where(F.col("_rep").isNull()).drop("_rid", "_rep")
-    again = marked.where(F.col("_rep").isNotNull()).drop("_rid", "_rep")
+    # Rows without an event_id share a hash too, so they compete as one id.
+    id_hash = F.xxhash64("event_id").alias("_hash")
+    repeated = materialize(events.groupBy(id_hash).agg(F.count(F.lit(1)).alias("_n")).where("_n >= 2").select("_hash"))
+    marked = lookup_join(checked.select("*", id_hash), repeated.withColumn("_rep", F.lit(True)), "_hash", "left")
+    once = marked.where(F.col("_rep").isNull()).drop("_hash", "_rep")
+    again = marked.where(F.col("_rep").isNotNull()).drop("_hash", "_rep")
     return once.unionByName(_resolve_repeats(again))
 
 

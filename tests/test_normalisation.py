@@ -194,3 +194,19 @@ def test_ties_compare_delivered_values(spark):
     campaigns = spark.createDataFrame([(1, "Campaign_1")], "campaign_id int, campaign_name string")
     fact = ad_event_fact(log, campaigns, spark.createDataFrame([(1,)], "user_id long")).collect()
     assert [str(r.click_time) for r in fact] == ["2025-03-10 12:00:00"]
+
+
+def test_impressions_stay_where_they_are_while_users_are_looked_up(spark):
+    """Many loaded users are no reason to move impressions: only the few unknown ids are looked up."""
+    users = spark.range(20_000).withColumnRenamed("id", "user_id")
+    campaigns = spark.createDataFrame([(1, "Campaign_1")], "campaign_id int, campaign_name string")
+    rows = events_df(spark, [event("a", user=5), event("b", user=20_000), event("c", user=None), event("d", campaign="None")])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        judged = events.precheck_reason(rows, campaigns, users)
+        assert "SortMergeJoin" not in judged._jdf.queryExecution().executedPlan().toString()
+        assert {r.event_id: r.reason for r in judged.collect()} == {
+            "a": None, "b": "unknown_user", "c": "unknown_user", "d": "unknown_campaign"}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
