@@ -9,6 +9,7 @@ from adspark.functions.metrics import count_true, ctr_percent_half_up
 from adspark.operators.lookup import lookup_join
 from adspark.operators.ordered_groups import OrderedGroups, sums_between
 from adspark.operators.reports import fitting_viewers
+from adspark.session import materialize
 
 # Ads seen so many days before a click take part in it.
 ATTRIBUTION_DAYS = 7
@@ -119,32 +120,68 @@ def advertiser_audience_overlap(fact: DataFrame, campaigns: DataFrame) -> DataFr
 # Stands for any age or any location in the keys of `campaign_potential_reach`.
 _ANY = -1
 
+# Up to so many interests a campaign's audience is counted from the users who share each combination of them.
+FEW_INTERESTS = 4
+
 
 def _with_any(col: Column) -> Column:
     return F.explode(F.array(col, F.lit(_ANY)))
 
 
+def _cells(people: DataFrame, key: str) -> DataFrame:
+    """`users` summed by age, place and `key`, where age and place may each stand for any.
+
+    Without an age or a location a user counts only where none is stated; null keys never match.
+    """
+    return (people.withColumn("age", _with_any(F.col("age"))).withColumn("place", _with_any(F.col("location_id")))
+            .where("age is not null and place is not null").groupBy("age", "place", key).agg(F.sum("users").alias("users")))
+
+
+def _interested(people: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What counts the people with at least one of the `wanted` interests, by age and place.
+
+    Returns (wanted, part, sign) and (age, place, part, users): the people sought
+    are the sum of sign times users.  For few interests the parts are their
+    combinations, added and subtracted in turn, so that people and lists are
+    never paired.  A longer list is a part by itself, and meets each kind of
+    person who shares an interest with it.
+    """
+    few = wanted.where(F.size("wanted") <= FEW_INTERESTS)
+    combinations = F.expr("aggregate(wanted, array(cast(array() as array<int>)), "
+                          "(found, i) -> concat(found, transform(found, c -> array_append(c, i))))")
+    parts = few.select("wanted", F.explode(combinations).alias("part")).where(F.size("part") > 0).withColumn(
+        "sign", F.when(F.size("part") % 2 == 1, 1).otherwise(-1))
+    needed = materialize(parts.select("part").distinct())
+    kinds = ["age", "location_id", "liked", "users"]
+    holders = people.select(*kinds, F.explode("liked").alias("i")).select(*kinds, F.array("i").alias("part"))
+    counted = holders.join(needed, "part", "left_semi")
+    for _ in range(FEW_INTERESTS - 1):
+        further = F.explode(F.filter("liked", lambda i: i > F.element_at("part", -1)))
+        holders = holders.select(*kinds, "part", further.alias("i")).select(
+            *kinds, F.array_append("part", F.col("i")).alias("part")).join(needed, "part", "left_semi")
+        counted = counted.unionByName(holders)
+    many = wanted.where(F.size("wanted") > FEW_INTERESTS)
+    meeting = many.select(F.col("wanted").alias("part"), F.explode("wanted").alias("i")).join(
+        people.select(*kinds, F.explode("liked").alias("i")), "i").select(*kinds, "part").distinct()
+    held = counted.unionByName(meeting).groupBy("age", "location_id", "part").agg(F.sum("users").alias("users"))
+    return parts.unionByName(many.select("wanted", F.col("wanted").alias("part"), F.lit(1).alias("sign"))), _cells(held, "part")
+
+
 def campaign_potential_reach(fact: DataFrame, campaigns: DataFrame, users: DataFrame, campaign_interests: DataFrame,
                              user_interests: DataFrame) -> DataFrame:
     """How many loaded users fit each campaign's targeting, and how many of those it has reached.
 
     Users and campaigns are never paired.  Users are counted by age, location
-    and the set of their interests that any campaign names; campaigns are
-    looked up by each age in their range, their location and the sets that
-    meet their interests.
+    and combinations of their interests; campaigns are looked up by each age in
+    their range, their location and their interests (see `_interested`).
     """
     def sets(pairs: DataFrame, key: str, out: str) -> DataFrame:
         return pairs.groupBy(key).agg(F.array_sort(F.collect_set("interest_id")).alias(out))
 
     named = lookup_join(user_interests, campaign_interests.select("interest_id").distinct(), "interest_id", "left_semi")
     nothing = F.array().cast("array<int>")
-    people = users.join(sets(named, "user_id", "liked"), "user_id", "left").groupBy(
-        "age", "location_id", F.coalesce("liked", nothing).alias("liked")).agg(F.count(F.lit(1)).alias("users"))
-    # Without an age or a location a user counts only where none is stated; null keys never match.
-    cells = (people.withColumn("age", _with_any(F.col("age"))).withColumn("place", _with_any(F.col("location_id")))
-             .where("age is not null and place is not null"))
-    all_cells = cells.groupBy("age", "place").agg(F.sum("users").alias("users"))
-    by_set = cells.where(F.size("liked") > 0).groupBy("age", "place", "liked").agg(F.sum("users").alias("users"))
+    people = materialize(users.join(sets(named, "user_id", "liked"), "user_id", "left").groupBy(
+        "age", "location_id", F.coalesce("liked", nothing).alias("liked")).agg(F.count(F.lit(1)).alias("users")))
 
     stated = F.col("targeting_age_min").isNotNull() | F.col("targeting_age_max").isNotNull()
     low, high = F.greatest(F.coalesce("targeting_age_min", F.lit(1)), F.lit(1)), F.least(
@@ -154,12 +191,14 @@ def campaign_potential_reach(fact: DataFrame, campaigns: DataFrame, users: DataF
         sets(campaign_interests, "campaign_id", "wanted"), "campaign_id", "left")
     # Campaigns with the same targeting are looked up once.
     target = ["place", "ages", "wanted"]
+    wanted = materialize(wanted)
     targets = wanted.select(*target).distinct().withColumn("age", F.explode("ages"))
-    meeting = (wanted.where("wanted is not null").select("wanted", F.explode("wanted").alias("interest")).distinct()
-               .join(by_set.select("liked", F.explode("liked").alias("interest")).distinct(), "interest")
-               .select("wanted", "liked").distinct())
-    open_to_all = targets.where("wanted is null").join(all_cells, ["age", "place"])
-    choosy = targets.join(meeting, "wanted").join(by_set, ["age", "place", "liked"])
+    open_to_all = targets.where("wanted is null").join(_cells(people.withColumn("all", F.lit(1)), "all"), ["age", "place"])
+    parts, held = _interested(people, materialize(wanted.where("wanted is not null").select("wanted").distinct()))
+    # An audience of one age is counted once for all targets that it belongs to.
+    audiences = targets.where("wanted is not null").select("age", "place", "wanted").distinct().join(parts, "wanted").join(
+        held, ["age", "place", "part"]).groupBy("age", "place", "wanted").agg(F.sum(F.col("sign") * F.col("users")).alias("users"))
+    choosy = targets.join(audiences, ["age", "place", "wanted"])
     eligible = open_to_all.select(*target, "users").unionByName(choosy.select(*target, "users")).groupBy(*target).agg(
         F.sum("users").alias("eligible_users"))
     same = [F.col(f"c.{c}").eqNullSafe(F.col(f"e.{c}")) for c in target]

@@ -1,6 +1,7 @@
 """Audience results on small facts whose answers are worked out by hand."""
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
@@ -90,6 +91,30 @@ def test_potential_reach(spark):
         (1, 5, 1), (2, 3, 0), (3, 2, 0), (4, 4, 0), (5, 2, 1), (6, 0, 0), (7, 0, 0)]
 
 
+def test_potential_reach_by_short_and_long_interest_lists(spark):
+    """Made-up users and campaigns with up to eight of ten interests each, against every user checked by every campaign."""
+    r = random.Random(3)
+    people = {u: (r.choice([None, 20, 21]), r.choice([None, 1]), set(r.sample(range(10), r.randint(0, 8)))) for u in range(150)}
+    wanted = {c: (r.choice([None, 21]), r.choice([None, 1]), set(r.sample(range(10), r.randint(0, 8)))) for c in range(1, 60)}
+    got = audience.campaign_potential_reach(
+        _fact(spark, [("a", 1, 1, T0, None, False, None)]).limit(0),
+        _campaigns(spark, [(c, 1, age, None, place, None) for c, (age, place, _) in wanted.items()]),
+        spark.createDataFrame([(u, age, place) for u, (age, place, _) in people.items()], "user_id long, age int, location_id int"),
+        spark.createDataFrame([(c, i) for c, w in wanted.items() for i in w[2]], "campaign_id int, interest_id int"),
+        spark.createDataFrame([(u, i) for u, p in people.items() for i in p[2]], "user_id long, interest_id int"))
+    assert _rows(got) == [(c, sum((age is None or (a or 0) >= age) and (place is None or p == place) and (not likes or bool(likes & own))
+                                  for a, p, own in people.values()), 0) for c, (age, place, likes) in wanted.items()]
+
+
+def test_interest_lists_and_users_are_not_paired(spark):
+    """All made-up users are of one age and place, so what is counted grows with the combinations that lists name."""
+    lists = [[a, b] for a in range(40) for b in range(a + 1, 40)]
+    people = spark.createDataFrame([(30, 1, one, 1) for one in lists], "age int, location_id int, liked array<int>, users long")
+    parts, held = audience._interested(people, spark.createDataFrame([(one,) for one in lists], "wanted array<int>"))
+    # Beside any age and any place; 780 lists with 780 kinds of users would make some 60,000 pairs.
+    assert (parts.count(), held.count()) == (3 * len(lists), 4 * (len(lists) + 40))
+
+
 def test_recommendations_follow_similar_users(spark):
     """Two made-up tastes: a user who clicked some campaigns of a taste is recommended its others."""
     rows, n = [], 0
