@@ -20,9 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adspark.functions.text import click_flag, parse_click_time
-from adspark.operators.lookup import lookup_join
+from adspark.operators.lookup import lookup_join, missing_keys, stored_lookup
 from adspark.schemas import AD_EVENT_LOG, FACT_COLUMNS
-from adspark.session import materialize
 
 RAW_COLUMNS = [f.name for f in AD_EVENT_LOG.fields]
 
@@ -45,14 +44,12 @@ def campaign_lookup(campaigns: DataFrame) -> DataFrame:
 def precheck_reason(events: DataFrame, campaigns: DataFrame, users: DataFrame) -> DataFrame:
     """Raw rows with campaign_id and the first failing row-local rule (null when all pass).
 
-    Lookups are stored first, so that their size is known when the join is
-    planned and impressions need not move for a small one.  Users are looked up
-    by the ids that are not loaded, which are few beside all users.
+    Lookups are stored first, so that impressions need not move for them (see
+    `stored_lookup`).  Users are looked up by the ids that are not loaded, which
+    are few beside all users.
     """
-    with_campaign = lookup_join(events, materialize(campaign_lookup(campaigns)), "campaign_name", "left")
-    unknown = materialize(events.select("user_id").where("user_id is not null").distinct().join(
-        users.select("user_id"), "user_id", "left_anti"))
-    with_user = lookup_join(with_campaign, unknown.withColumn("_unknown_user", F.lit(True)), "user_id", "left")
+    with_campaign = lookup_join(events, stored_lookup(campaign_lookup(campaigns)), "campaign_name", "left")
+    with_user = lookup_join(with_campaign, missing_keys(events, users, "user_id").withColumn("_unknown_user", F.lit(True)), "user_id", "left")
     invalid = (F.col("event_timestamp").isNull() | (F.col("bid_amount") < 0)
                | (F.col("ad_cost") < 0) | (F.col("ad_revenue") < 0))
     reason = (F.when(F.col("campaign_id").isNull(), F.lit("unknown_campaign"))
@@ -79,7 +76,8 @@ def classify_events(events: DataFrame, campaigns: DataFrame, users: DataFrame) -
     checked = precheck_reason(events, campaigns, users)
     # Rows without an event_id share a hash too, so they compete as one id.
     id_hash = F.xxhash64("event_id").alias("_hash")
-    repeated = materialize(events.groupBy(id_hash).agg(F.count(F.lit(1)).alias("_n")).where("_n >= 2").select("_hash"))
+    repeated = stored_lookup(
+        events.groupBy(id_hash).agg(F.count(F.lit(1)).alias("_n")).where("_n >= 2").select("_hash"))
     marked = lookup_join(checked.select("*", id_hash), repeated.withColumn("_rep", F.lit(True)), "_hash", "left")
     once = marked.where(F.col("_rep").isNull()).drop("_hash", "_rep")
     again = marked.where(F.col("_rep").isNotNull()).drop("_hash", "_rep")

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adspark.operators.lookup import lookup_join
+from adspark.operators.lookup import lookup_join, missing_keys
 from adspark.schemas import GENDERS
 
 VIOLATION_COLUMNS = ["table_name", "rule", "key"]
@@ -45,13 +45,13 @@ def _unique(df: DataFrame, table: str, cols: list[str], rule: str) -> DataFrame:
 
 
 def _with_parent_flags(df: DataFrame, refs: dict[str, tuple[DataFrame, str]]) -> tuple[DataFrame, dict[str, Column]]:
-    """Attach, per foreign key column, whether its parent row exists; returns the frame and FK rules."""
+    """Attach, per foreign key column, whether its parent row is missing; returns the frame and FK rules."""
     rules = {}
     for col, (parent, parent_col) in refs.items():
-        flag = f"_has_{col}"
-        keys = parent.select(F.col(parent_col).alias(col)).distinct().withColumn(flag, F.lit(True))
-        df = lookup_join(df, keys, col, "left")
-        rules[f"foreign_key:{col}"] = F.col(col).isNull() | F.col(flag).isNotNull()
+        flag = f"_lacks_{col}"
+        orphans = missing_keys(df, parent.select(F.col(parent_col).alias(col)), col)
+        df = lookup_join(df, orphans.withColumn(flag, F.lit(True)), col, "left")
+        rules[f"foreign_key:{col}"] = F.col(flag).isNull()
     return df, rules
 
 
@@ -73,7 +73,7 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Every violated rule of the eight relational tables: table_name, rule, key.
 
     Per table: one pass for all row-local rules (not-null, check, enumeration,
-    length and foreign keys, the parents joined as size-checked lookups) and
+    length and foreign keys, looked up by the keys without a parent) and
     one aggregation per primary-key or unique rule.
     """
     adv, loc, intr = tables["advertisers"], tables["locations"], tables["interests"]
