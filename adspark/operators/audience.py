@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adspark.functions.metrics import count_true, ctr_percent_half_up
-from adspark.operators.lookup import lookup_join
+from adspark.operators.lookup import lookup_join, stored_lookup
 from adspark.operators.ordered_groups import OrderedGroups, sums_between
 from adspark.operators.reports import fitting_viewers
 from adspark.session import materialize
@@ -101,17 +101,16 @@ def advertiser_audience_overlap(fact: DataFrame, campaigns: DataFrame) -> DataFr
     """
     owners = campaigns.where("advertiser_id is not null").select("campaign_id", "advertiser_id")
     seen = lookup_join(fact.select("user_id", "campaign_id").distinct(), owners, "campaign_id", "inner")
-    sets = (seen.groupBy("user_id").agg(F.array_sort(F.collect_set("advertiser_id")).alias("seen"))
-            .groupBy("seen").agg(F.count(F.lit(1)).alias("users")))
-    # Each advertiser of a set with itself and with those after it; the first gives the size of its audience.
+    sets = materialize(seen.groupBy("user_id").agg(F.array_sort(F.collect_set("advertiser_id")).alias("seen"))
+                       .groupBy("seen").agg(F.count(F.lit(1)).alias("users")))
+    sizes = stored_lookup(sets.select("users", F.explode("seen").alias("advertiser")).groupBy("advertiser").agg(
+        F.sum("users").alias("audience")))
+    # Each advertiser of a set with those after it.
     pairs = sets.select("users", "seen", F.posexplode("seen").alias("place", "advertiser_a")).select(
-        "users", "advertiser_a", F.explode(F.slice("seen", F.col("place") + 1, F.size("seen"))).alias("advertiser_b"))
-    shared = pairs.groupBy("advertiser_a", "advertiser_b").agg(F.sum("users").alias("shared_users"))
-    alone = shared.where("advertiser_a = advertiser_b")
-    both = shared.where("advertiser_a < advertiser_b")
+        "users", "advertiser_a", F.explode(F.slice("seen", F.col("place") + 2, F.size("seen"))).alias("advertiser_b"))
+    both = pairs.groupBy("advertiser_a", "advertiser_b").agg(F.sum("users").alias("shared_users"))
     for side in ("a", "b"):
-        both = lookup_join(both, alone.select(F.col("advertiser_a").alias(f"advertiser_{side}"),
-                                              F.col("shared_users").alias(f"audience_{side}")), f"advertiser_{side}", "inner")
+        both = lookup_join(both, sizes.toDF(f"advertiser_{side}", f"audience_{side}"), f"advertiser_{side}", "inner")
     either = F.col("audience_a") + F.col("audience_b") - F.col("shared_users")
     return both.select("advertiser_a", "advertiser_b", "shared_users", "audience_a", "audience_b",
                        (F.col("shared_users") / either).alias("overlap"))

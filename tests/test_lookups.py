@@ -1,8 +1,8 @@
-"""Impressions stay where they are while smaller tables are looked up, whatever the session's broadcast limit."""
+"""Impressions and advertiser pairs stay where they are while smaller tables are looked up, whatever the session's broadcast limit."""
 
 import pytest
 
-from adspark.operators import events, quality
+from adspark.operators import audience, events, quality
 from adspark.operators.lookup import missing_keys, stored_lookup
 from adspark.plans.model import RelationalModel
 from adspark.session import materialize
@@ -48,6 +48,13 @@ def test_foreign_keys_are_checked_where_the_rows_are(no_broadcasts):
         ("ad_events", "foreign_key:user_id", "event_id=b")}
 
 
+def test_advertiser_pairs_are_not_moved_for_the_size_of_audiences(no_broadcasts):
+    m = _model(no_broadcasts)
+    shared = audience.advertiser_audience_overlap(m.fact, m.campaigns)
+    assert not _moves_for_joins(shared)
+    assert [tuple(r) for r in shared.collect()] == [(1, 2, 1, 2, 1, 0.5)]
+
+
 def test_large_lookups_are_left_to_the_session(no_broadcasts):
     rows, few = no_broadcasts.range(9), no_broadcasts.range(3)
     assert not _moves_for_joins(rows.join(stored_lookup(few, small_rows=3), "id"))
