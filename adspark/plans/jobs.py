@@ -23,7 +23,7 @@ from adspark.functions.text import split_tokens
 from adspark.operators import dimensions as dims
 from adspark.operators import merges, rollups
 from adspark.operators.events import classify_events, fact_rows, quarantine_rows, used_columns
-from adspark.operators.lookup import lookup_join
+from adspark.operators.lookup import lookup_join, stored_lookup
 from adspark.plans.model import Deliveries, RelationalModel
 from adspark.session import materialize
 from adspark.sources.store import Change, Layout, Store
@@ -345,7 +345,7 @@ def apply_cost_corrections(spark: SparkSession, warehouse: str, delivery: DataFr
     store = Warehouse(spark, warehouse)
     campaigns, same = store.read("campaigns"), ["event_id", "campaign_id", "user_id", "event_time"]
     sent = fact_rows(classify_events(delivery, campaigns, store.read("users"))).where("ad_cost is not null")
-    corrections = materialize(
+    corrections = stored_lookup(
         store.table("ad_events").join(sent.select(*same, F.col("ad_cost").alias("new_cost")), same)
         .where(~F.col("ad_cost").eqNullSafe(F.col("new_cost")))
         .select("event_id", "campaign_id", "event_date", F.col("ad_cost").alias("old_cost"), "new_cost"))
