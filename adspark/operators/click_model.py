@@ -59,7 +59,9 @@ def train_click_model(features: DataFrame, reg: float = 0.01, max_iter: int = 50
     # with it, the few clicks of rare values would be learnt by heart.
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=max_iter,
                             elasticNetParam=0.0, standardization=False)
-    return Pipeline(stages=[hasher, lr]).fit(features.where(~F.col("holdout")))
+    # Each partition sends HASH_WIDTH sums in every iteration, so there are no more partitions than cores.
+    cores = features.sparkSession.sparkContext.defaultParallelism
+    return Pipeline(stages=[hasher, lr]).fit(features.where(~F.col("holdout")).coalesce(cores))
 
 
 def click_probability_model(fact: DataFrame, users: DataFrame) -> DataFrame:
