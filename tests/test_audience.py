@@ -4,6 +4,7 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+import numpy as np
 import pytest
 
 from adspark.operators import audience, recommendations
@@ -132,3 +133,24 @@ def test_recommendations_follow_similar_users(spark):
     for user in (0, 1, 7):
         assert {c % 2 for c in best[user]} == {user % 2}
     assert recommendations.recommend_campaigns(_fact(spark, rows).limit(0), users).count() == 0
+
+
+def test_best_campaigns_by_factors(spark):
+    """Made-up factors in several blocks: every user's k highest products are found."""
+    draw = np.random.default_rng(7)
+    users, campaigns = draw.normal(size=(700, 4)), draw.normal(size=(900, 4)) * draw.exponential(size=(900, 1))
+
+    def frame(vectors):
+        return spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id int, features array<float>")
+
+    kept = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 100)  # Several blocks of both.
+    try:
+        best = recommendations.best_by_factors(frame(users), frame(campaigns), 5)
+        got = {r["viewer"]: [c["campaign_id"] for c in r["recommendations"]] for r in best.collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", kept)
+    products = users.astype(np.float32) @ campaigns.astype(np.float32).T
+    assert got == {i: np.argsort(-row)[:5].tolist() for i, row in enumerate(products)}
+    few = recommendations.best_by_factors(frame(users[:3]), frame(campaigns[:2]), 5).collect()
+    assert [len(r["recommendations"]) for r in few] == [2, 2, 2]
