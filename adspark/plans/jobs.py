@@ -165,17 +165,24 @@ def _values(rows: DataFrame, column: str) -> list:
     return sorted(r[0] for r in rows.select(column).distinct().collect())
 
 
-def _refreshed(store: Warehouse, added: DataFrame, campaigns: DataFrame) -> dict[str, tuple[DataFrame, list]]:
-    """Parts of the stored rollups that change when `added` events join the fact."""
+def _refreshed(store: Warehouse, added: DataFrame, campaigns: DataFrame) -> Change:
+    """How the stored rollups change when `added` events join the fact.
+
+    The history only gains rows, except in buckets where an added impression
+    has the user and time of a stored one; these are merged and rewritten.
+    """
     if ROLLUPS[0] not in store:
-        return {}
+        return Change()
     dates, locations = _values(_by_date(added), "event_date"), store.read("locations")
     fact = store.table("ad_events").where(F.col("event_date").isin(dates)).select(*schemas.FACT_COLUMNS)
     parts = {name: (df, dates) for name, df in
              compute_rollups(fact.unionByName(added), campaigns, locations).items()}
-    buckets = _values(added.select(user_bucket(F.col("user_id")).alias("bucket")), "bucket")
-    earlier = store.table("user_engagement_history").where(F.col("user_bucket").isin(buckets))
-    return parts | {"user_engagement_history": (stored_history(added, earlier), buckets)}
+    history, instant = store.table("user_engagement_history"), ["user_id", "event_time"]
+    buckets = _values(history.join(stored_lookup(added.select(*instant).distinct()), instant, "left_semi"), "user_bucket")
+    merged = user_bucket(F.col("user_id")).isin(buckets)
+    parts["user_engagement_history"] = (
+        stored_history(added.where(merged), history.where(F.col("user_bucket").isin(buckets))), buckets)
+    return Change(parts=parts, append={"user_engagement_history": stored_history(added.where(~merged))})
 
 
 # Later deliveries ------------------------------------------------------------
@@ -183,7 +190,7 @@ def _refreshed(store: Warehouse, added: DataFrame, campaigns: DataFrame) -> dict
 def _judged(store: Warehouse, events: DataFrame, campaigns: DataFrame, users: DataFrame) -> DataFrame:
     """Impressions classified for the stored fact: an event id that it already holds is a repeated one."""
     rows = materialize(classify_events(events, campaigns, users))
-    valid = rows.where("reason is null").select("event_id")
+    valid = stored_lookup(rows.where("reason is null").select("event_id"))
     # The fact is reduced to the delivery's ids before anything else, so that it need not move.
     loaded = store.table("ad_events", ["event_id"]).join(valid, "event_id", "left_semi").withColumn("_loaded", F.lit(True))
     judged = lookup_join(rows, loaded, "event_id", "left").withColumn(
@@ -194,8 +201,9 @@ def _judged(store: Warehouse, events: DataFrame, campaigns: DataFrame, users: Da
 def _with_events(store: Warehouse, judged: DataFrame, campaigns: DataFrame) -> Change:
     """The change that brings accepted rows into the fact and the rollups, and rejected ones into the quarantine."""
     added = fact_rows(judged)
-    return Change(parts=_refreshed(store, added, campaigns),
-                  append={"ad_events": _by_date(added), "rejected_ad_events": quarantine_rows(judged)})
+    change = _refreshed(store, added, campaigns)
+    change.append |= {"ad_events": _by_date(added), "rejected_ad_events": quarantine_rows(judged)}
+    return change
 
 
 def apply_event_backfill(spark: SparkSession, warehouse: str, backfill: DataFrame, delivery: str = "backfill") -> list:

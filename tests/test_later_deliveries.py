@@ -131,3 +131,17 @@ def test_history_of_one_user_reads_one_bucket(spark, warehouse):
     assert [tuple(r) for r in rows.collect()] == [(1, T0, 1, True)]
     read = rows._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(user_bucket" in read and "pmod(" not in read
+
+
+def test_late_impressions_join_the_history_without_rewriting_it(spark, warehouse):
+    """Stored files stay, except in a bucket where a late impression has the user and time of a stored one."""
+    before = jobs.Warehouse(spark, warehouse).parts("user_engagement_history")
+    jobs.apply_event_backfill(spark, warehouse, _events(spark, [event("l1", user=1, ts=LATER)]), "new times")
+    store = jobs.Warehouse(spark, warehouse)
+    after = store.parts("user_engagement_history")
+    assert all(set(folders) <= set(after[bucket]) for bucket, folders in before.items())
+    _rollups_match(store)
+    jobs.apply_event_backfill(spark, warehouse, _events(spark, [event("l2", user=1, ts=T0)]), "a stored time")
+    store = jobs.Warehouse(spark, warehouse)
+    assert store.parts("user_engagement_history") != after and store.read("user_engagement_history").count() == 3
+    _rollups_match(store)
